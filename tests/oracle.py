@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import json
 import math
 import os
 from datetime import datetime, timezone
@@ -58,10 +59,25 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, sql: str, base: str) -> None:
+def _json_norm(rows, cols, json_cols):
+    idx = [cols.index(c) for c in json_cols if c in cols]
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True)
+        out.append(tuple(r))
+    return out
+
+
+def assert_same(df, sql: str, base: str, json_cols: tuple[str, ...] = ("args", "doc")) -> None:
+    """Same rows in any order; JSON text columns compare by their parsed value."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, base)
     assert s_cols == d_cols, (s_cols, d_cols)
+    s_rows = _json_norm(s_rows, s_cols, json_cols)
+    d_rows = _json_norm(d_rows, d_cols, json_cols)
     s = sorted((tuple(_norm(v) for v in r) for r in s_rows), key=_key)
     d = sorted((tuple(_norm(v) for v in r) for r in d_rows), key=_key)
     assert len(s) == len(d), (len(s), len(d))
