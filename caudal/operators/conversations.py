@@ -307,10 +307,3 @@ def append_exchanges(messages: DataFrame, exchanges: DataFrame) -> DataFrame:
     return out.select("conv_id", (F.col("_last") + F.col("_before") + F.col("_i") + 1).cast("bigint").alias("turn"),
                       F.col("_r.role").alias("role"), F.col("_r.text").alias("text"))
 
-
-def summarize_run(outcomes: DataFrame, error_chars: int = 80) -> DataFrame:
-    """Successes, failures and the smallest failure message (cut) per job."""
-    return outcomes.groupBy("job").agg(
-        F.count_if("ok").cast("bigint").alias("n_ok"),
-        F.count_if(~F.col("ok")).cast("bigint").alias("n_failed"),
-        F.min(F.when(~F.col("ok"), F.substring("error", 1, error_chars))).alias("sample_error"))

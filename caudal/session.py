@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # JSON objects with a repeated key keep the last value, as most JSON readers do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -42,6 +44,16 @@ def build_session(app_name: str = "caudal", master: str | None = None,
     return builder.getOrCreate()
 
 
+def use_json_semantics(spark: SparkSession) -> None:
+    """Let variant parsing accept repeated object keys (last one wins) instead of failing.
+
+    Jobs that read loosely written JSON (tool arguments, typed row inserts)
+    call this before building their plans.
+    """
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, made up locally only when unset."""
     sc = spark.sparkContext

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caudal.functions.toolcalls import compact_json, inline_call
-from caudal.operators import conversations as ops
+from caudal.operators import records
 from caudal.plans import conversations, reference_sql
 from tests.oracle import assert_same
 
@@ -50,7 +50,7 @@ def test_summarize_run(spark):
     # Made-up bulk job outcomes.
     df = spark.createDataFrame([("a", "1", True, None), ("a", "2", False, "zz" + "x" * 100), ("a", "3", False, "b"),
                                 ("c", "4", True, None)], "job string, item_id string, ok boolean, error string")
-    got = {r.job: (r.n_ok, r.n_failed, r.sample_error) for r in ops.summarize_run(df).collect()}
+    got = {r.job: (r.n_ok, r.n_failed, r.sample_error) for r in records.summarize_run(df).collect()}
     assert got == {"a": (1, 2, "b"), "c": (1, 0, None)}
 
 
