@@ -1,0 +1,36 @@
+"""A result table kept current by micro-batches, readable as its latest version per key.
+
+Each micro-batch writes the rows it changed into its own folder,
+``<table>/_batch=<id>``, overwriting that folder.  A batch that is replayed
+after a failure therefore rewrites the same folder instead of appending a
+second copy, which makes the sink exactly-once together with the query's
+checkpoint.  Readers take, per key, the row of the highest batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caudal.sources.sinks import path_exists
+
+BATCH_COL = "_batch"
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
+
+
+def read_latest(spark: SparkSession, table: str, keys: list[str], schema: str | None = None,
+                up_to: int | None = None) -> DataFrame:
+    """Latest row per key across all batches written so far (optionally only up to a batch)."""
+    if not path_exists(spark, table):
+        if schema is None:
+            raise FileNotFoundError(table)
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(table)
+    if up_to is not None:
+        df = df.filter(F.col(BATCH_COL) <= up_to)
+    values = [c for c in df.columns if c not in keys and c != BATCH_COL]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_r"))
+    return latest.select(*keys, "_r.*")
