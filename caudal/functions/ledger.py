@@ -27,8 +27,13 @@ def amount_ok(c="amount") -> Column:
 
 
 def is_valid(kind="kind", amount="amount") -> Column:
-    """A ledger row counts when its kind is income or expense and its amount is above 0."""
-    return kind_ok(kind) & amount_ok(amount)
+    """Filter condition: kind is income or expense and amount is above 0 (null fails).
+
+    The amount test is a plain comparison so Parquet receives it as a
+    pushed filter; use ``kind_ok`` / ``amount_ok`` where a null must read
+    as false rather than unknown.
+    """
+    return (col_of(amount) > 0) & norm_kind(kind).isin(*KINDS)
 
 
 def month_of(ts="ts") -> Column:

@@ -22,7 +22,7 @@ def logged_calls(steps: DataFrame, tool: str, fields: list[str]) -> DataFrame:
     """Calls of one tool whose arguments are a JSON object with the given string fields."""
     calls = (steps.filter(F.col("tool") == tool)
              .select("run_id", "step", "ts", "args")
-             .dropDuplicates(["run_id", "step"])
+             .distinct()
              .withColumn("_v", json_object("args")))
     cols = {f: string_field(F.col("_v"), f) for f in fields}
     ok = F.col("_v").isNotNull()

@@ -38,9 +38,8 @@ def band_credit_scores(profiles: DataFrame, bands=finance.CREDIT_BANDS) -> DataF
 def financial_context(ledger: DataFrame, profiles: DataFrame, month: str, k: int = 3) -> DataFrame:
     """Per profile, the month's figures for a chat prompt and a readable text of them."""
     tx = (ledger.filter(in_month(month)).filter(is_valid())
-          .withColumn("kind", norm_kind())
-          .select("tx_id", "user_id", "kind", "amount", "category")
-          .dropDuplicates(["tx_id"])
+          .select("tx_id", "user_id", norm_kind().alias("kind"), "amount", "category")
+          .distinct()
           .withColumn("month", F.lit(month)))
     cat = _signed_sums(tx, ["user_id", "month", "category"])
     sums = cat.groupBy("user_id").agg(money(F.sum("income")).alias("income"),

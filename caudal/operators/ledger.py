@@ -5,8 +5,9 @@ unknown kinds and non-positive amounts.  ``valid_transactions`` is the one
 place those rules live; every view below starts from it.
 
 Plan shape: the raw ledger is filtered and projected at the Parquet scan,
-deduplicated by ``tx_id`` (a uniform hash shuffle, so a user holding a large
-share of rows does not make a hot task), and then aggregated by
+deduplicated with a hash ``distinct`` keyed on the tx_id and the projected
+columns (a uniform shuffle, so a user holding a large share of rows does not
+make a hot task), and then aggregated by
 ``(user_id, month)`` with map-side partial aggregation, which shrinks the
 second shuffle to a few rows per user-month and partition.
 """
@@ -21,13 +22,20 @@ from caudal.functions.ledger import (amount_ok, in_month, is_valid, kind_ok, mon
 from caudal.schemas import MONEY
 
 
-def valid_transactions(ledger: DataFrame) -> DataFrame:
-    """Valid ledger rows, one per ``tx_id``, kind normalised, with their UTC month."""
-    return (ledger
-            .filter(is_valid())
-            .withColumn("kind", norm_kind())
-            .dropDuplicates(["tx_id"])
-            .withColumn("month", month_of("ts")))
+ANALYTIC_COLUMNS = ("user_id", "kind", "amount", "category")
+
+
+def valid_transactions(ledger: DataFrame, columns=ANALYTIC_COLUMNS) -> DataFrame:
+    """Valid ledger rows, one per ``tx_id``: tx_id, month and ``columns`` (kind normalised).
+
+    Re-sent copies of a tx_id are identical rows, so removing them is a
+    ``distinct`` over the projected columns: a hash aggregation with a
+    map-side pre-aggregation, hashed on the whole row, with no sort.
+    """
+    cols = [norm_kind().alias("kind") if c == "kind" else F.col(c) for c in columns]
+    return (ledger.filter(is_valid())
+            .select("tx_id", month_of("ts").alias("month"), *cols)
+            .distinct())
 
 
 def _signed_sums(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,7 +64,7 @@ def monthly_from_categories(cat: DataFrame) -> DataFrame:
 
 def monthly_summary(ledger: DataFrame) -> DataFrame:
     """Income, expenses, balance and sign per user and UTC calendar month."""
-    tx = valid_transactions(ledger).select("user_id", "month", "kind", "amount")
+    tx = valid_transactions(ledger, ("user_id", "kind", "amount"))
     sums = _signed_sums(tx, ["user_id", "month"])
     return (sums.withColumn("balance", money(F.col("income") - F.col("expenses")))
             .withColumn("sign", sign_of("balance")))
@@ -121,9 +129,8 @@ def recent_transactions(ledger: DataFrame, month: str, k: int = 5) -> DataFrame:
     sends at most k rows per map task.
     """
     tx = (ledger.filter(in_month(month)).filter(is_valid())
-          .withColumn("kind", norm_kind())
-          .select("tx_id", "user_id", "ts", "kind", "amount")
-          .dropDuplicates(["tx_id"]))
+          .select("tx_id", "user_id", "ts", norm_kind().alias("kind"), "amount")
+          .distinct())
     w = Window.partitionBy("user_id").orderBy(F.col("ts").desc(), F.col("tx_id").asc())
     return (tx.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
@@ -138,7 +145,8 @@ def quarantine_reason():
 def split_ledger(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows ready to load, quarantined raw rows with a reason)."""
     reason = quarantine_reason()
-    clean = (valid_transactions(ledger)
+    clean = (valid_transactions(ledger, ("user_id", "kind", "amount", "category", "description", "emoji",
+                                         "ts"))
              .select("tx_id", "user_id", "kind", "amount", "category", "description", "emoji",
                      "ts", "month"))
     quarantined = ledger.withColumn("reason", reason).filter(F.col("reason").isNotNull())

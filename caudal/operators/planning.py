@@ -123,8 +123,8 @@ def trailing_spend(ledger: DataFrame, months: int = 3) -> DataFrame:
 
 
 def monthly_balances(ledger: DataFrame) -> DataFrame:
-    tx = valid_transactions(ledger)
-    sums = _signed_sums(tx.select("user_id", "month", "kind", "amount"), ["user_id", "month"])
+    tx = valid_transactions(ledger, ("user_id", "kind", "amount"))
+    sums = _signed_sums(tx, ["user_id", "month"])
     return sums.withColumn("balance", money(F.col("income") - F.col("expenses")))
 
 
