@@ -126,3 +126,96 @@ def archive_pages(steps: DataFrame, pages: DataFrame) -> DataFrame:
     return (pages.join(named, "page_id", "left")
             .withColumn("archived", F.col("archived") | F.coalesce("_hit", F.lit(False)))
             .drop("_hit"))
+
+
+# Page-editing tools and the string arguments each needs.
+COMMAND_TOOLS = {"create_page": ["title", "content"], "append_to_page": ["page_id", "content"],
+                 "update_page": ["page_id", "content"], "delete_page": ["page_id"]}
+
+
+def command_outcomes(steps: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every page-editing call with its status, in call order.
+
+    A call fails with 'bad_arguments' when its arguments are not a JSON
+    object with the tool's string fields, 'page_not_found' when it names no
+    page, and 'page_archived' when the page was archived before it (already,
+    or by an earlier successful delete).  Creates always succeed.
+    """
+    calls = (steps.filter(F.col("tool").isin(*COMMAND_TOOLS))
+             .select("run_id", "step", "ts", "tool", "args").distinct()
+             .withColumn("_v", json_object("args")))
+    fields = {f: string_field(F.col("_v"), f) for f in ["page_id", "title", "content"]}
+    args_ok = F.lit(False)
+    for tool, needed in COMMAND_TOOLS.items():
+        ok = F.col("_v").isNotNull()
+        for f in needed:
+            ok = ok & fields[f].isNotNull()
+        args_ok = F.when(F.col("tool") == tool, ok).otherwise(args_ok)
+    calls = calls.select("run_id", "step", "ts", "tool", args_ok.alias("args_ok"),
+                         *[c.alias(f) for f, c in fields.items()])
+    known = pages.select("page_id", F.col("archived").alias("_was_archived"), F.lit(True).alias("_known"))
+    j = calls.join(known, "page_id", "left")
+    order = F.struct(*CALL_ORDER)
+    is_delete = (F.col("tool") == "delete_page") & F.col("args_ok") & F.coalesce("_known", F.lit(False)) \
+        & ~F.coalesce("_was_archived", F.lit(False))
+    first_delete = F.min(F.when(is_delete, order)).over(Window.partitionBy("page_id"))
+    j = j.withColumn("_first_delete", first_delete)
+    status = (F.when(~F.col("args_ok"), "bad_arguments")
+              .when(F.col("tool") == "create_page", "ok")
+              .when(~F.coalesce("_known", F.lit(False)), "page_not_found")
+              .when(F.col("_was_archived") | (F.col("_first_delete") < order), "page_archived")
+              .otherwise("ok"))
+    return j.select("run_id", "step", "ts", "tool", "page_id", "title", "content", status.alias("status"))
+
+
+def apply_commands(steps: DataFrame, pages: DataFrame, blocks: DataFrame,
+                   parent_id: str = ROOT_PARENT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(outcomes, new kb_pages, new kb_blocks) after applying every successful command in order.
+
+    Per page: appends add bullets and updates replace the top-level
+    paragraphs, so after all commands a page keeps its non-paragraph
+    blocks, every appended bullet and only the last update's paragraph, the
+    new blocks ordered by call.  A successful delete archives the page.
+    """
+    outcomes = command_outcomes(steps, pages)
+    ok = outcomes.filter(F.col("status") == "ok")
+    created = (ok.filter(F.col("tool") == "create_page")
+               .withColumn("page_id", new_page_id("run_id", "step")))
+    new_pages = created.select("page_id", F.lit(parent_id).alias("parent_id"), F.lit(0).cast("bigint").alias("pos"),
+                               "title", F.concat(F.lit("kb://page/"), F.col("page_id")).alias("url"),
+                               F.lit(False).alias("archived"))
+    created_blocks = created.select(
+        _block_id("block", "page_id").alias("block_id"), "page_id",
+        F.lit(None).cast("string").alias("parent_block_id"), _block_id("block", "page_id").alias("root_block_id"),
+        F.lit(0).cast("bigint").alias("pos"), F.lit("paragraph").alias("kind"), _spans("content").alias("spans"),
+        F.create_map().cast("map<string,string>").alias("attrs"))
+    deleted = ok.filter(F.col("tool") == "delete_page").select("page_id").distinct().withColumn("_del", F.lit(True))
+    pages_out = (pages.join(deleted, "page_id", "left")
+                 .withColumn("archived", F.col("archived") | F.coalesce("_del", F.lit(False))).drop("_del")
+                 .unionByName(new_pages))
+
+    edits = ok.filter(F.col("tool").isin("append_to_page", "update_page"))
+    last_update = F.max(F.when(F.col("tool") == "update_page", F.struct(*CALL_ORDER))).over(
+        Window.partitionBy("page_id"))
+    edits = (edits.withColumn("_last_update", last_update)
+             .filter((F.col("tool") == "append_to_page") | (F.struct(*CALL_ORDER) == F.col("_last_update"))))
+    updated_pages = ok.filter(F.col("tool") == "update_page").select("page_id").distinct()
+    removed_roots = (blocks.filter(F.col("parent_block_id").isNull() & (F.col("kind") == "paragraph"))
+                     .join(updated_pages, "page_id", "left_semi").select(F.col("block_id").alias("root_block_id")))
+    top_kept = blocks.filter(F.col("parent_block_id").isNull()).join(
+        removed_roots.withColumnRenamed("root_block_id", "block_id"), "block_id", "left_anti")
+    nested_kept = blocks.filter(F.col("parent_block_id").isNotNull()).join(removed_roots, "root_block_id", "left_anti")
+    tail = blocks.filter(F.col("parent_block_id").isNull()).groupBy("page_id").agg(F.max("pos").alias("_m"))
+    rank = F.row_number().over(Window.partitionBy("page_id").orderBy(*CALL_ORDER))
+    new_blocks = (edits.join(tail, "page_id", "left")
+                  .withColumn("_pos", F.coalesce("_m", F.lit(-1)) + rank)
+                  .select(_block_id("edit", "run_id", "step").alias("block_id"), "page_id",
+                          F.lit(None).cast("string").alias("parent_block_id"),
+                          _block_id("edit", "run_id", "step").alias("root_block_id"),
+                          F.col("_pos").cast("bigint").alias("pos"),
+                          F.when(F.col("tool") == "append_to_page", "bulleted_list_item").otherwise("paragraph")
+                          .alias("kind"), _spans("content").alias("spans"),
+                          F.create_map().cast("map<string,string>").alias("attrs")))
+    blocks_out = (top_kept.select(*blocks.columns).unionByName(nested_kept.select(*blocks.columns))
+                  .unionByName(new_blocks).unionByName(created_blocks))
+    return outcomes.select("run_id", "step", "tool", "page_id", "status"), pages_out, blocks_out

@@ -85,3 +85,15 @@ def replace_paragraphs(spark: SparkSession, base: str, out: str | None = None) -
     result, snapshot = cmd.replace_paragraphs(t.agent_steps, t.kb_pages, t.kb_blocks)
     write_parquet(snapshot, f"{out}/kb_blocks")
     return result
+
+
+def apply_page_commands(spark: SparkSession, base: str, parent_id: str = cmd.ROOT_PARENT,
+                        out: str | None = None) -> DataFrame:
+    """Apply every logged page edit in call order; write pages, blocks and one outcome per command."""
+    t = Tables(spark, base)
+    out = out or new_run_folder(spark, "apply_page_commands")
+    outcomes, new_pages, new_blocks = cmd.apply_commands(t.agent_steps, t.kb_pages, t.kb_blocks, parent_id)
+    write_parquet(outcomes, f"{out}/outcomes")
+    write_parquet(new_pages, f"{out}/kb_pages")
+    write_parquet(new_blocks, f"{out}/kb_blocks")
+    return spark.read.parquet(f"{out}/outcomes")
