@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions import finance
 from caudal.functions.ledger import in_month, is_valid, money, norm_kind
-from caudal.operators.ledger import _ranked_expense_categories, _signed_sums
+from caudal.operators.ledger import _signed_sums, totals_and_top_categories
 
 FACTORS = list(finance.SCORE_WEIGHTS)
 
@@ -42,16 +42,10 @@ def financial_context(ledger: DataFrame, profiles: DataFrame, month: str, k: int
           .distinct()
           .withColumn("month", F.lit(month)))
     cat = _signed_sums(tx, ["user_id", "month", "category"])
-    sums = cat.groupBy("user_id").agg(money(F.sum("income")).alias("income"),
-                                      money(F.sum("expenses")).alias("expenses"))
-    tops = (_ranked_expense_categories(cat, k)
-            .groupBy("user_id")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "category"))).alias("_t"))
-            .select("user_id", F.col("_t.category").alias("top_categories")))
+    figures = totals_and_top_categories(cat, ["user_id"], k)
     zero = F.lit(0).cast("decimal(18,2)")
     base = (profiles.select("user_id", "credit")
-            .join(sums, "user_id", "left")
-            .join(tops, "user_id", "left")
+            .join(figures, "user_id", "left")
             .select("user_id",
                     F.coalesce("income", zero).alias("income"),
                     F.coalesce("expenses", zero).alias("expenses"),

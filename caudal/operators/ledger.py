@@ -54,14 +54,6 @@ def category_month_totals(tx: DataFrame) -> DataFrame:
                         ["user_id", "month", "category"])
 
 
-def monthly_from_categories(cat: DataFrame) -> DataFrame:
-    sums = cat.groupBy("user_id", "month").agg(
-        money(F.sum("income")).alias("income"), money(F.sum("expenses")).alias("expenses"))
-    balance = money(F.col("income") - F.col("expenses"))
-    return (sums.withColumn("balance", balance)
-            .withColumn("sign", sign_of("balance")))
-
-
 def monthly_summary(ledger: DataFrame) -> DataFrame:
     """Income, expenses, balance and sign per user and UTC calendar month."""
     tx = valid_transactions(ledger, ("user_id", "kind", "amount"))
@@ -85,17 +77,33 @@ def top_categories(ledger: DataFrame, k: int = 3) -> DataFrame:
             .select("user_id", "month", F.col("rank").cast("int"), "category", money("total").alias("total")))
 
 
+def totals_and_top_categories(cat: DataFrame, keys: list[str], k: int = 3) -> DataFrame:
+    """Income and expense totals plus the k largest expense categories per ``keys``, in one pass.
+
+    ``cat`` holds per-category sums (``category_month_totals``).  One window
+    over ``keys`` ranks the eligible categories (not null, expenses above 0)
+    ahead of the rest, and the aggregation that follows reuses the window's
+    partitioning, so the category sums cross the network once and the
+    ledger is read once.  Only the top k of each group are collected.
+    """
+    eligible = F.col("category").isNotNull() & (F.col("expenses") > 0)
+    w = Window.partitionBy(*keys).orderBy(eligible.desc(), F.col("expenses").desc(), F.col("category").asc())
+    top = F.when(eligible & (F.col("rank") <= k), F.struct("rank", "category"))
+    return (cat.withColumn("rank", F.row_number().over(w))
+            .groupBy(*keys)
+            .agg(money(F.sum("income")).alias("income"), money(F.sum("expenses")).alias("expenses"),
+                 F.sort_array(F.collect_list(top)).alias("_tops"))
+            .select(*keys, "income", "expenses", F.col("_tops.category").alias("top_categories")))
+
+
 def monthly_report(ledger: DataFrame, k: int = 3) -> DataFrame:
     """Monthly summary plus the k largest expense categories, largest first."""
     cat = category_month_totals(valid_transactions(ledger))
-    summary = monthly_from_categories(cat)
-    tops = (_ranked_expense_categories(cat, k)
-            .groupBy("user_id", "month")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "category"))).alias("_tops"))
-            .select("user_id", "month", F.col("_tops.category").alias("top_categories")))
-    return (summary.join(tops, ["user_id", "month"], "left")
-            .select("user_id", "month", "income", "expenses", "balance", "sign",
-                    F.coalesce("top_categories", F.array().cast("array<string>")).alias("top_categories")))
+    report = totals_and_top_categories(cat, ["user_id", "month"], k)
+    balance = money(F.col("income") - F.col("expenses"))
+    return (report.withColumn("balance", balance)
+            .select("user_id", "month", "income", "expenses", "balance", sign_of("balance").alias("sign"),
+                    "top_categories"))
 
 
 def category_spend(ledger: DataFrame) -> DataFrame:
@@ -156,29 +164,35 @@ def split_ledger(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ledger_quality_report(ledger: DataFrame) -> DataFrame:
     """Raw rows per UTC month and outcome (bad_kind, bad_amount, duplicate, ok), with late counts.
 
-    Copies of a ``tx_id`` are identical, so a valid id contributes one 'ok'
-    row and ``copies - 1`` 'duplicate' rows, all in one month and all late
-    or all on time.
+    One read and two aggregations.  The first collapses valid rows per
+    ``tx_id`` (its row count is the number of copies) and bad rows per
+    (month, reason, late), so its map-side pre-aggregation already shrinks
+    the bad rows to a few per task.  The second counts per (month, reason);
+    a valid id gives one 'ok' row and ``copies - 1`` 'duplicate' rows (copies
+    are identical, so all of them are late or none).
     """
+    reason = quarantine_reason()
     rows = ledger.select(
-        "tx_id",
         month_of("ts").alias("month"),
-        quarantine_reason().alias("reason"),
-        (F.col("written_at") > F.col("ts") + F.expr("INTERVAL 1 DAY")).alias("late"))
-    bad = (rows.filter(F.col("reason").isNotNull())
-           .groupBy("month", F.col("reason").alias("outcome"))
-           .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("late").alias("n_late")))
-    per_id = (rows.filter(F.col("reason").isNull())
-              .groupBy("tx_id", "month", "late").agg(F.count(F.lit(1)).alias("copies")))
-    good = (per_id.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_ok"),
-        F.count_if("late").alias("n_ok_late"),
-        F.sum(F.col("copies") - 1).alias("n_dup"),
-        F.sum(F.when(F.col("late"), F.col("copies") - 1).otherwise(0)).alias("n_dup_late")))
-    ok_rows = good.select("month", F.lit("ok").alias("outcome"), F.col("n_ok").alias("n_rows"),
-                          F.col("n_ok_late").alias("n_late"))
-    dup_rows = good.filter(F.col("n_dup") > 0).select(
-        "month", F.lit("duplicate").alias("outcome"), F.col("n_dup").alias("n_rows"),
-        F.col("n_dup_late").alias("n_late"))
-    return (bad.unionByName(ok_rows).unionByName(dup_rows)
-            .select("month", "outcome", F.col("n_rows").cast("bigint"), F.col("n_late").cast("bigint")))
+        reason.alias("reason"),
+        (F.col("written_at") > F.col("ts") + F.expr("INTERVAL 1 DAY")).alias("late"),
+        F.when(reason.isNull(), F.col("tx_id")).alias("tx_key"))
+    per_key = rows.groupBy("month", "reason", "late", "tx_key").agg(F.count(F.lit(1)).alias("copies"))
+    per_reason = per_key.groupBy("month", "reason").agg(
+        F.sum("copies").alias("n_all"),
+        F.sum(F.when(F.col("late"), F.col("copies")).otherwise(0)).alias("n_all_late"),
+        F.count(F.lit(1)).alias("n_keys"),
+        F.count_if("late").alias("n_keys_late"))
+
+    def outcome(name, n_rows, n_late):
+        return F.struct(name.alias("outcome"), n_rows.cast("bigint").alias("n_rows"),
+                        n_late.cast("bigint").alias("n_late"))
+
+    all_rows = outcome(F.col("reason"), F.col("n_all"), F.col("n_all_late"))
+    ok = outcome(F.lit("ok"), F.col("n_keys"), F.col("n_keys_late"))
+    dup = outcome(F.lit("duplicate"), F.col("n_all") - F.col("n_keys"),
+                  F.col("n_all_late") - F.col("n_keys_late"))
+    outcomes = F.when(F.col("reason").isNull(), F.array(ok, dup)).otherwise(F.array(all_rows))
+    return (per_reason.select("month", F.inline(outcomes))
+            .filter(F.col("n_rows") > 0)
+            .select("month", "outcome", "n_rows", "n_late"))

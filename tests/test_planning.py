@@ -58,3 +58,20 @@ def test_financial_context_covers_every_profile(spark, sf001):
     assert t.count() == Tables(spark, sf001).profiles.count()
     assert t.filter(F.col("context").isNull()).count() == 0
     assert t.filter(F.size(F.split("context", "\n")) != 7).count() == 0
+
+
+def test_financial_context_matches_monthly_report(spark, odd):
+    """The month's figures equal the monthly report's row for that month (zeros when absent)."""
+    month = "2026-06"
+    ctx = planning.financial_context(spark, odd, month)
+    from caudal.operators import ledger as ledger_ops
+    from caudal.sources.tables import Tables
+    report = ledger_ops.monthly_report(Tables(spark, odd).ledger).filter(F.col("month") == month)
+    got = {r.user_id: (r.income, r.expenses, r.balance, list(r.top_categories)) for r in ctx.collect()}
+    want = {r.user_id: (r.income, r.expenses, r.balance, list(r.top_categories)) for r in report.collect()}
+    assert want, "the odd tables hold rows in the month"
+    for user, figures in got.items():
+        if user in want:
+            assert figures == want[user]
+        else:
+            assert figures[:3] == (0, 0, 0) and figures[3] == []
