@@ -10,9 +10,10 @@ page records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caudal.operators.numbering import number_rows
 from caudal.operators.pages import UNTITLED, archive_children
 from caudal.session import checkpoint_root
 
@@ -63,8 +64,8 @@ def read_page_blocks(listings: DataFrame) -> DataFrame:
         F.try_variant_get("e", "$.id", "string").alias("block_id"), "page_id", "parent_block_id",
         "cursor", "i", kind.alias("kind"), spans.alias("spans"),
         F.coalesce(attrs, F.create_map().cast("map<string,string>")).alias("attrs"))
-    pos = F.row_number().over(Window.partitionBy("page_id", "parent_block_id").orderBy("cursor", "i")) - 1
-    flat = rows.withColumn("pos", pos.cast("bigint")).drop("cursor", "i")
+    flat = (number_rows(rows, ["page_id", "parent_block_id"], ["cursor", "i"], "_n")
+            .withColumn("pos", (F.col("_n") - 1).cast("bigint")).drop("cursor", "i", "_n"))
     roots = resolve_roots(flat.select("block_id", "parent_block_id"))
     return (flat.join(roots, "block_id")
             .select("block_id", "page_id", "parent_block_id", "root_block_id", "pos", "kind", "spans", "attrs"))
@@ -72,14 +73,14 @@ def read_page_blocks(listings: DataFrame) -> DataFrame:
 
 def block_listings(blocks: DataFrame, page_size: int = 100) -> DataFrame:
     """The listing documents a page store returns for these blocks, ``page_size`` per cursor."""
-    w = Window.partitionBy("page_id", "parent_block_id").orderBy("pos", "block_id")
     rich = F.transform("spans", lambda s: F.struct(
         s["text"].alias("plain_text"),
         F.struct(s["bold"].alias("bold"), s["code"].alias("code"), s["color"].alias("color")).alias("annotations")))
     head = F.to_json(F.struct(F.col("block_id").alias("id"), F.col("kind").alias("type")))
     body = F.to_json(F.create_map(F.col("kind"), F.struct(rich.alias("rich_text"), F.col("attrs").alias("attrs"))))
     entry = F.concat(F.regexp_replace(head, "}$", ""), F.lit(","), F.substring(body, 2, 1 << 30))
-    numbered = blocks.withColumn("_n", F.row_number().over(w) - 1).withColumn("_e", entry)
+    numbered = (number_rows(blocks, ["page_id", "parent_block_id"], ["pos", "block_id"], "_n")
+                .withColumn("_n", F.col("_n") - 1).withColumn("_e", entry))
     return (numbered.groupBy("page_id", "parent_block_id", F.floor(F.col("_n") / page_size).alias("cursor"))
             .agg(F.array_sort(F.collect_list(F.struct("_n", "_e"))).alias("_l"))
             .select("page_id", "parent_block_id", F.col("cursor").cast("int"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.toolcalls import json_object, string_field
+from caudal.operators.numbering import number_rows
 from caudal.operators.pages import span_text
 
 ROOT_PARENT = "kb-root"
@@ -113,9 +114,9 @@ def replace_paragraphs(steps: DataFrame, pages: DataFrame, blocks: DataFrame) ->
     snapshot = kept.select(*blocks.columns).unionByName(added)
     touched = (snapshot.filter(F.col("parent_block_id").isNull())
                .join(last.select("page_id"), "page_id", "left_semi"))
-    w = Window.partitionBy("page_id").orderBy("pos", "block_id")
-    result = touched.select("page_id", F.row_number().over(w).cast("int").alias("ord"), "kind",
-                            span_text().alias("text"))
+    result = (number_rows(touched.select("page_id", "pos", "block_id", "kind", "spans"), ["page_id"],
+                          ["pos", "block_id"], "_ord")
+              .select("page_id", F.col("_ord").cast("int").alias("ord"), "kind", span_text().alias("text")))
     return result, snapshot
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.text import fold_literal, fold_text, is_blank, ustrip, word_count
 from caudal.functions.toolcalls import compact_json, inline_call, json_object
+from caudal.operators.numbering import number_rows
 
 HISTORY_MESSAGES = 8
 MAX_TURNS = 10
@@ -115,9 +116,10 @@ def list_chats(threads: DataFrame, messages: DataFrame, preview_chars: int = 80)
     stats = m.groupBy("conv_id").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.max_by("text", F.when(F.col("text").isNotNull(), F.col("turn"))).alias("_last"))
-    w = Window.partitionBy("user_id").orderBy(F.col("ts").desc(), F.col("conv_id"))
-    return (threads.join(stats, "conv_id", "left")
-            .select("user_id", F.row_number().over(w).cast("int").alias("rank"), "conv_id", "title", "ts",
+    ranked = number_rows(threads.select("user_id", "conv_id", "title", "ts"), ["user_id"],
+                         [F.col("ts").desc(), F.col("conv_id")], "rank")
+    return (ranked.join(stats, "conv_id", "left")
+            .select("user_id", F.col("rank").cast("int").alias("rank"), "conv_id", "title", "ts",
                     F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"),
                     F.substring("_last", 1, preview_chars).alias("preview")))
 
