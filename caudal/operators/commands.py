@@ -8,7 +8,7 @@ never modified.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.toolcalls import json_object, string_field
@@ -70,9 +70,8 @@ def append_bullets(steps: DataFrame, pages: DataFrame, blocks: DataFrame) -> tup
              .join(pages.select("page_id"), "page_id", "left_semi"))
     last = (blocks.filter(F.col("parent_block_id").isNull())
             .groupBy("page_id").agg(F.max("pos").alias("_last")))
-    w = Window.partitionBy("page_id").orderBy(*CALL_ORDER)
-    placed = (calls.join(last, "page_id", "left")
-              .withColumn("pos", (F.coalesce("_last", F.lit(-1)) + F.row_number().over(w)).cast("bigint")))
+    placed = (number_rows(calls.join(last, "page_id", "left"), ["page_id"], CALL_ORDER, "_rank")
+              .withColumn("pos", (F.coalesce("_last", F.lit(-1)) + F.col("_rank")).cast("bigint")))
     out = placed.select("run_id", "step", "page_id", "pos", F.lit("bulleted_list_item").alias("kind"),
                         F.col("content").alias("text"))
     new_blocks = placed.select(_block_id("append", "run_id", "step").alias("block_id"), "page_id",
@@ -83,17 +82,18 @@ def append_bullets(steps: DataFrame, pages: DataFrame, blocks: DataFrame) -> tup
     return out, blocks.unionByName(new_blocks)
 
 
-def replace_paragraphs(steps: DataFrame, pages: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply update calls: top-level paragraphs (and what hangs below them) go, the last
-    update's text is added as one paragraph at the end.
-
-    Returns (top-level blocks of updated pages in final order, new kb_blocks snapshot).
-    """
+def latest_updates(steps: DataFrame, pages: DataFrame) -> DataFrame:
+    """The last update call of every existing page: page_id, run_id, step, content."""
     calls = (logged_calls(steps, "update_page", ["page_id", "content"])
              .join(pages.select("page_id"), "page_id", "left_semi"))
-    last = (calls.groupBy("page_id")
+    return (calls.groupBy("page_id")
             .agg(F.max_by(F.struct("run_id", "step", "content"), F.struct(*CALL_ORDER)).alias("c"))
             .select("page_id", "c.*"))
+
+
+def replace_with_updates(last: DataFrame, blocks: DataFrame) -> DataFrame:
+    """New kb_blocks: updated pages lose their top-level paragraphs (and what hangs below
+    them) and gain the update's text as one paragraph at the end."""
     removed_roots = (blocks.filter(F.col("parent_block_id").isNull() & (F.col("kind") == "paragraph"))
                      .join(last.select("page_id"), "page_id", "left_semi")
                      .select(F.col("block_id").alias("root_block_id")))
@@ -111,13 +111,23 @@ def replace_paragraphs(steps: DataFrame, pages: DataFrame, blocks: DataFrame) ->
                      (F.coalesce("_m", F.lit(-1)) + 1).cast("bigint").alias("pos"),
                      F.lit("paragraph").alias("kind"), _spans("content").alias("spans"),
                      F.create_map().cast("map<string,string>").alias("attrs")))
-    snapshot = kept.select(*blocks.columns).unionByName(added)
+    return kept.select(*blocks.columns).unionByName(added)
+
+
+def updated_top_blocks(snapshot: DataFrame, last: DataFrame) -> DataFrame:
+    """Top-level blocks of the updated pages in final order: page_id, ord, kind, text."""
     touched = (snapshot.filter(F.col("parent_block_id").isNull())
                .join(last.select("page_id"), "page_id", "left_semi"))
-    result = (number_rows(touched.select("page_id", "pos", "block_id", "kind", "spans"), ["page_id"],
-                          ["pos", "block_id"], "_ord")
-              .select("page_id", F.col("_ord").cast("int").alias("ord"), "kind", span_text().alias("text")))
-    return result, snapshot
+    return (number_rows(touched.select("page_id", "pos", "block_id", "kind", "spans"), ["page_id"],
+                        ["pos", "block_id"], "_ord")
+            .select("page_id", F.col("_ord").cast("int").alias("ord"), "kind", span_text().alias("text")))
+
+
+def replace_paragraphs(steps: DataFrame, pages: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply update calls: (top-level blocks of updated pages in final order, new kb_blocks snapshot)."""
+    last = latest_updates(steps, pages)
+    snapshot = replace_with_updates(last, blocks)
+    return updated_top_blocks(snapshot, last), snapshot
 
 
 def archive_pages(steps: DataFrame, pages: DataFrame) -> DataFrame:
@@ -154,13 +164,21 @@ def command_outcomes(steps: DataFrame, pages: DataFrame) -> DataFrame:
         args_ok = F.when(F.col("tool") == tool, ok).otherwise(args_ok)
     calls = calls.select("run_id", "step", "ts", "tool", args_ok.alias("args_ok"),
                          *[c.alias(f) for f, c in fields.items()])
+    # Calls without a page id (creates, malformed calls) skip the page joins: their null key
+    # would otherwise put all of them into one task.
     known = pages.select("page_id", F.col("archived").alias("_was_archived"), F.lit(True).alias("_known"))
-    j = calls.join(known, "page_id", "left")
+    keyed = calls.filter(F.col("page_id").isNotNull()).join(known, "page_id", "left")
     order = F.struct(*CALL_ORDER)
     is_delete = (F.col("tool") == "delete_page") & F.col("args_ok") & F.coalesce("_known", F.lit(False)) \
         & ~F.coalesce("_was_archived", F.lit(False))
-    first_delete = F.min(F.when(is_delete, order)).over(Window.partitionBy("page_id"))
-    j = j.withColumn("_first_delete", first_delete)
+    first_delete = (keyed.filter(is_delete).groupBy("page_id")
+                    .agg(F.min(order).alias("_first_delete")))
+    keyed = keyed.join(first_delete, "page_id", "left")
+    unkeyed = (calls.filter(F.col("page_id").isNull())
+               .withColumn("_known", F.lit(None).cast("boolean"))
+               .withColumn("_was_archived", F.lit(None).cast("boolean"))
+               .withColumn("_first_delete", F.lit(None).cast(keyed.schema["_first_delete"].dataType)))
+    j = keyed.unionByName(unkeyed)
     status = (F.when(~F.col("args_ok"), "bad_arguments")
               .when(F.col("tool") == "create_page", "ok")
               .when(~F.coalesce("_known", F.lit(False)), "page_not_found")
@@ -171,14 +189,23 @@ def command_outcomes(steps: DataFrame, pages: DataFrame) -> DataFrame:
 
 def apply_commands(steps: DataFrame, pages: DataFrame, blocks: DataFrame,
                    parent_id: str = ROOT_PARENT) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(outcomes, new kb_pages, new kb_blocks) after applying every successful command in order.
+    """(outcomes, new kb_pages, new kb_blocks) after applying every successful command in order."""
+    outcomes = command_outcomes(steps, pages)
+    new_pages, new_blocks = apply_outcomes(outcomes, pages, blocks, parent_id)
+    return outcomes.select("run_id", "step", "tool", "page_id", "status"), new_pages, new_blocks
+
+
+def apply_outcomes(outcomes: DataFrame, pages: DataFrame, blocks: DataFrame,
+                   parent_id: str = ROOT_PARENT) -> tuple[DataFrame, DataFrame]:
+    """(new kb_pages, new kb_blocks) from ``command_outcomes`` rows: the successful ones apply.
 
     Per page: appends add bullets and updates replace the top-level
     paragraphs, so after all commands a page keeps its non-paragraph
     blocks, every appended bullet and only the last update's paragraph, the
     new blocks ordered by call.  A successful delete archives the page.
+    Jobs write the outcomes first and pass the written table here, so the
+    calls are parsed once.
     """
-    outcomes = command_outcomes(steps, pages)
     ok = outcomes.filter(F.col("status") == "ok")
     created = (ok.filter(F.col("tool") == "create_page")
                .withColumn("page_id", new_page_id("run_id", "step")))
@@ -196,20 +223,19 @@ def apply_commands(steps: DataFrame, pages: DataFrame, blocks: DataFrame,
                  .unionByName(new_pages))
 
     edits = ok.filter(F.col("tool").isin("append_to_page", "update_page"))
-    last_update = F.max(F.when(F.col("tool") == "update_page", F.struct(*CALL_ORDER))).over(
-        Window.partitionBy("page_id"))
-    edits = (edits.withColumn("_last_update", last_update)
+    last_update = (edits.filter(F.col("tool") == "update_page").groupBy("page_id")
+                   .agg(F.max(F.struct(*CALL_ORDER)).alias("_last_update")))
+    edits = (edits.join(last_update, "page_id", "left")
              .filter((F.col("tool") == "append_to_page") | (F.struct(*CALL_ORDER) == F.col("_last_update"))))
-    updated_pages = ok.filter(F.col("tool") == "update_page").select("page_id").distinct()
     removed_roots = (blocks.filter(F.col("parent_block_id").isNull() & (F.col("kind") == "paragraph"))
-                     .join(updated_pages, "page_id", "left_semi").select(F.col("block_id").alias("root_block_id")))
+                     .join(last_update.select("page_id"), "page_id", "left_semi")
+                     .select(F.col("block_id").alias("root_block_id")))
     top_kept = blocks.filter(F.col("parent_block_id").isNull()).join(
         removed_roots.withColumnRenamed("root_block_id", "block_id"), "block_id", "left_anti")
     nested_kept = blocks.filter(F.col("parent_block_id").isNotNull()).join(removed_roots, "root_block_id", "left_anti")
     tail = blocks.filter(F.col("parent_block_id").isNull()).groupBy("page_id").agg(F.max("pos").alias("_m"))
-    rank = F.row_number().over(Window.partitionBy("page_id").orderBy(*CALL_ORDER))
-    new_blocks = (edits.join(tail, "page_id", "left")
-                  .withColumn("_pos", F.coalesce("_m", F.lit(-1)) + rank)
+    new_blocks = (number_rows(edits.join(tail, "page_id", "left"), ["page_id"], CALL_ORDER, "_rank")
+                  .withColumn("_pos", F.coalesce("_m", F.lit(-1)) + F.col("_rank"))
                   .select(_block_id("edit", "run_id", "step").alias("block_id"), "page_id",
                           F.lit(None).cast("string").alias("parent_block_id"),
                           _block_id("edit", "run_id", "step").alias("root_block_id"),
@@ -219,4 +245,4 @@ def apply_commands(steps: DataFrame, pages: DataFrame, blocks: DataFrame,
                           F.create_map().cast("map<string,string>").alias("attrs")))
     blocks_out = (top_kept.select(*blocks.columns).unionByName(nested_kept.select(*blocks.columns))
                   .unionByName(new_blocks).unionByName(created_blocks))
-    return outcomes.select("run_id", "step", "tool", "page_id", "status"), pages_out, blocks_out
+    return pages_out, blocks_out

@@ -79,21 +79,31 @@ def append_bullets(spark: SparkSession, base: str, out: str | None = None) -> Da
 
 
 def replace_paragraphs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Apply logged page updates; writes a new kb_blocks snapshot."""
+    """Apply logged page updates; writes the applied updates and a new kb_blocks snapshot.
+
+    The updates are written first and the result is read from the written
+    snapshot, so the calls are parsed and the blocks rewritten once.
+    """
     t = Tables(spark, base)
     out = out or new_run_folder(spark, "replace_paragraphs")
-    result, snapshot = cmd.replace_paragraphs(t.agent_steps, t.kb_pages, t.kb_blocks)
-    write_parquet(snapshot, f"{out}/kb_blocks")
-    return result
+    write_parquet(cmd.latest_updates(t.agent_steps, t.kb_pages), f"{out}/updates")
+    last = spark.read.parquet(f"{out}/updates")
+    write_parquet(cmd.replace_with_updates(last, t.kb_blocks), f"{out}/kb_blocks")
+    return cmd.updated_top_blocks(spark.read.parquet(f"{out}/kb_blocks"), last)
 
 
 def apply_page_commands(spark: SparkSession, base: str, parent_id: str = cmd.ROOT_PARENT,
                         out: str | None = None) -> DataFrame:
-    """Apply every logged page edit in call order; write pages, blocks and one outcome per command."""
+    """Apply every logged page edit in call order; write outcomes, pages and blocks.
+
+    Outcomes (with the parsed arguments) are written first; pages and blocks
+    are built from the written outcomes, so the calls are parsed once.
+    """
     t = Tables(spark, base)
     out = out or new_run_folder(spark, "apply_page_commands")
-    outcomes, new_pages, new_blocks = cmd.apply_commands(t.agent_steps, t.kb_pages, t.kb_blocks, parent_id)
-    write_parquet(outcomes, f"{out}/outcomes")
+    write_parquet(cmd.command_outcomes(t.agent_steps, t.kb_pages), f"{out}/outcomes")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    new_pages, new_blocks = cmd.apply_outcomes(outcomes, t.kb_pages, t.kb_blocks, parent_id)
     write_parquet(new_pages, f"{out}/kb_pages")
     write_parquet(new_blocks, f"{out}/kb_blocks")
-    return spark.read.parquet(f"{out}/outcomes")
+    return outcomes.select("run_id", "step", "tool", "page_id", "status")
