@@ -196,3 +196,37 @@ def ledger_quality_report(ledger: DataFrame) -> DataFrame:
     return (per_reason.select("month", F.inline(outcomes))
             .filter(F.col("n_rows") > 0)
             .select("month", "outcome", "n_rows", "n_late"))
+
+
+# Hour of day given to seed rows that name only a date.
+SEED_DEFAULT_HOUR = 10
+
+
+def seed_transactions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed ledger rows, rejected rows with a reason) from loosely typed seed rows.
+
+    ``rows``: seed_key (unique per seed row), user_id, kind, amount (number
+    or numeric text), description, category, emoji, and the UTC date as
+    year, month, day with an optional hour (10 when null) and optional
+    minute and (fractional) second columns (0 when absent or null).  Each typed row gets ``tx_id``, the first 32 hex digits
+    of a SHA-256 of user and seed key, so a rerun writes the same ids.  Kind
+    and text are kept as given and nothing is de-duplicated: loading a seed
+    twice writes every row twice, like a client that re-sends.  Rows whose
+    amount is not a number or whose date does not exist are rejected.
+    """
+    amount = F.col("amount").cast("string").try_cast(MONEY)
+    hour = F.coalesce(F.col("hour").cast("int"), F.lit(SEED_DEFAULT_HOUR))
+    minute, second = (F.coalesce(F.col(c).cast(t), F.lit(0).cast(t)) if c in rows.columns else F.lit(0).cast(t)
+                      for c, t in (("minute", "int"), ("second", "decimal(8,6)")))
+    ts = F.try_make_timestamp(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"),
+                              hour, minute, second, F.lit("UTC"))
+    typed = rows.select(
+        F.sha2(F.concat_ws(":", F.lit("seed"), "user_id", "seed_key"), 256).substr(1, 32).alias("tx_id"),
+        "user_id", "kind", amount.alias("amount"), "category", "description", "emoji", ts.alias("ts"),
+        "seed_key")
+    reason = (F.when(F.col("amount").isNull(), F.lit("bad_amount"))
+              .when(F.col("ts").isNull(), F.lit("bad_date")))
+    checked = typed.withColumn("reason", reason)
+    good = checked.filter(F.col("reason").isNull()).drop("reason", "seed_key")
+    bad = checked.filter(F.col("reason").isNotNull()).select("seed_key", "user_id", "reason")
+    return good, bad
