@@ -31,9 +31,15 @@ TEXT_TYPES = {"title", "rich_text", "select", "date", "url", "email", "phone_num
 PLAIN_DECIMAL = "^[\\t\\n\\x{0B}\\x{0C}\\r ]*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)[\\t\\n\\x{0B}\\x{0C}\\r ]*$"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark a mapping for broadcast after counting it; larger ones join by shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Mark a table for broadcast when its measured size is at most ``max_bytes``.
+
+    The size is measured, not guessed: one aggregation sums the length of
+    every row written as JSON (an upper estimate of its in-memory size).
+    Larger tables are left to a shuffle join.
+    """
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 # --- profiles ----------------------------------------------------------------------------------

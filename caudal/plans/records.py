@@ -122,7 +122,8 @@ def list_tables(spark: SparkSession, base: str) -> DataFrame:
     tables = rows.select("table_id").distinct().select(
         "table_id", F.lit(None).cast("string").alias("title"),
         F.concat(F.lit("kb://table/"), F.col("table_id")).alias("url"))
-    cols = spark.createDataFrame([(i, name, ctype) for i, (name, ctype) in enumerate(ops.TABLE_COLUMNS)],
-                                 "pos int, name string, type string")
-    table_columns = tables.select("table_id").crossJoin(F.broadcast(cols))
+    # Every typed table has the same declared columns: a literal list attached to each table.
+    cols = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(name).alias("name"), F.lit(ctype).alias("type"))
+                     for i, (name, ctype) in enumerate(ops.TABLE_COLUMNS)])
+    table_columns = tables.select("table_id", F.inline(cols))
     return ops.list_tables(tables, table_columns)

@@ -167,3 +167,15 @@ def test_decimal_salary_round_trip(spark):
     df = spark.createDataFrame([("u", Decimal("1234.56"))], "user_id string, salary decimal(18,2)")
     doc = ops.profile_documents(df).first().doc
     assert json.loads(doc) == {"fields": {"salary": {"doubleValue": 1234.56}}}
+
+
+def test_list_tables_against_plain_python(spark, odd):
+    """The first 20 table ids in order, each with the first ten declared column names and the full count."""
+    from caudal.operators.records import TABLE_COLUMNS
+    from caudal.sources.tables import Tables
+    got = [tuple(r) for r in records.list_tables(spark, odd).collect()]
+    ids = sorted({r.table_id for r in Tables(spark, odd).row_inserts.select("table_id").collect()
+                  if r.table_id is not None})
+    names = [n for n, _ in TABLE_COLUMNS]
+    want = [(i, "Sin título", f"kb://table/{i}", names[:10], len(names)) for i in ids[:20]]
+    assert [g for g in got if g[0] is not None] == want
