@@ -1,10 +1,15 @@
 """Monthly balances kept current from the ledger read as a stream in arrival order.
 
-Plan: valid rows -> ``dropDuplicates(tx_id)`` (state: every id seen, kept
-in the checkpointed state store, so a copy re-sent at any later time is
-still recognised) -> streaming sum by (user_id, month) in update mode ->
-an upsert table of changed user-months per micro-batch.  No watermark is
-used, so rows that arrive months after their ``ts`` still correct their
+Plan: valid rows -> watermark on the arrival time ``written_at`` ->
+``dropDuplicates(tx_id, written_at)`` -> streaming sum by (user_id, month)
+in update mode -> an upsert table of changed user-months per micro-batch.
+
+Re-sent copies are exact copies of a row, arrival time included, so keying
+the de-duplication on (tx_id, written_at) recognises them, and the
+watermark lets the state store forget ids once arrivals have moved past
+them: de-duplication state holds ids of the last ``dedupe_delay`` of
+arrivals, not every id ever seen.  The watermark is on arrival, not on
+``ts``, so rows that arrive months after their ``ts`` still correct their
 month; the aggregation state is one row per user-month.
 """
 
@@ -22,10 +27,16 @@ KEYS = ["user_id", "month"]
 RESULT_SCHEMA = "user_id string, month string, income decimal(18,2), expenses decimal(18,2), balance decimal(18,2)"
 
 
-def monthly_balance_updates(stream: DataFrame) -> DataFrame:
+# How far arrival times may run out of order between files; copies share their arrival time.
+DEDUPE_DELAY = "1 day"
+
+
+def monthly_balance_updates(stream: DataFrame, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
     valid = (stream.filter(is_valid())
-             .select("tx_id", "user_id", norm_kind().alias("kind"), "amount", month_of("ts").alias("month"))
-             .dropDuplicates(["tx_id"]))
+             .select("tx_id", "user_id", norm_kind().alias("kind"), "amount", month_of("ts").alias("month"),
+                     "written_at")
+             .withWatermark("written_at", dedupe_delay)
+             .dropDuplicates(["tx_id", "written_at"]))
     income = F.sum(F.when(F.col("kind") == "income", F.col("amount")).otherwise(F.lit(0)))
     expense = F.sum(F.when(F.col("kind") == "expense", F.col("amount")).otherwise(F.lit(0)))
     return (valid.groupBy(*KEYS)
