@@ -45,20 +45,26 @@ def run_migration(spark: SparkSession, profiles: DataFrame, ledger: DataFrame, t
                   moves: DataFrame, out: str) -> DataFrame:
     """Re-key moved accounts in all three tables, write the snapshots, outcomes and a reconciliation.
 
-    The moved mapping is written first and reused; it is broadcast against
-    the large tables only after its size has been counted.
+    Per-user counts before the move are written once and serve both the
+    outcomes and the reconciliation; counts after the move are taken only
+    for the moved ids.  The moved mapping is broadcast against the large
+    tables only after its size has been measured.
     """
-    before = ops.count_user_records(profiles, ledger, threads)
-    outcomes = ops.migration_outcomes(moves, profiles, before)
-    write_parquet(outcomes, f"{out}/outcomes")
+    write_parquet(ops.count_user_records(profiles, ledger, threads), f"{out}/counts_before")
+    before = spark.read.parquet(f"{out}/counts_before")
+    write_parquet(ops.migration_outcomes(moves, profiles, before), f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
     moved = ops.broadcast_if_small(outcomes.filter(F.col("status") == "moved")
                                    .select("old_user_id", "new_user_id", "new_email", "display_name"))
     write_parquet(ops.rekey_profiles(profiles, moved), f"{out}/profiles")
     write_parquet(ops.rekey(ledger, moved), f"{out}/ledger")
     write_parquet(ops.rekey(threads, moved), f"{out}/chat_threads")
-    after = ops.count_user_records(spark.read.parquet(f"{out}/profiles"), spark.read.parquet(f"{out}/ledger"),
-                                   spark.read.parquet(f"{out}/chat_threads"))
+    new_ids = moved.select(F.col("new_user_id").alias("user_id"))
+
+    def moved_rows(name):
+        return spark.read.parquet(f"{out}/{name}").select("user_id").join(new_ids, "user_id", "left_semi")
+
+    after = ops.count_user_records(moved_rows("profiles"), moved_rows("ledger"), moved_rows("chat_threads"))
     write_parquet(ops.reconcile_moves(before, after, moved), f"{out}/reconciliation")
     return outcomes
 
