@@ -46,18 +46,24 @@ def credit_band(score, bands=CREDIT_BANDS) -> Column:
     return expr
 
 
-def future_value(principal, payment, annual_pct, years) -> Column:
-    """Monthly compounding with end-of-period payments: P(1+r)^n + PMT((1+r)^n - 1)/r.
-
-    r is the annual percent over 1200 and n twelve times the years; at r = 0
-    the value is P + PMT * n.
+def future_value(principal, payment, annual_pct, years, periods_per_year: int = 12,
+                 due: bool = False) -> Column:
+    """Compound growth with a payment every period: P(1+r)^n + PMT((1+r)^n - 1)/r.
+
+    r is the annual percent over 100 * ``periods_per_year`` and n is
+    ``periods_per_year`` times the years; at r = 0 the value is P + PMT * n.
+    Payments fall at the end of each period, or at its start when ``due``
+    (an annuity due, one more period of growth per payment).
     """
     p = col_of(principal).cast("double")
     pmt = col_of(payment).cast("double")
-    r = col_of(annual_pct).cast("double") / 1200
-    n = col_of(years).cast("double") * 12
+    r = col_of(annual_pct).cast("double") / (100 * periods_per_year)
+    n = col_of(years).cast("double") * periods_per_year
     growth = F.pow(1 + r, n)
-    return F.when(r == 0, p + pmt * n).otherwise(p * growth + pmt * (growth - 1) / r)
+    annuity = pmt * (growth - 1) / r
+    if due:
+        annuity = annuity * (1 + r)
+    return F.when(r == 0, p + pmt * n).otherwise(p * growth + annuity)
 
 
 def goal_payment(target, months, annual_pct) -> Column:

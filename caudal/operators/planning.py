@@ -159,12 +159,17 @@ def rank_debts(profiles: DataFrame, extra: float = 1000) -> DataFrame:
                     F.coalesce(F.col("annual_pct") > 15, F.lit(False)).alias("high_rate"))
 
 
-def project_investments(profiles: DataFrame) -> DataFrame:
-    """Final value, contributions, gain and return of every saved plan."""
+def project_investments(profiles: DataFrame, periods_per_year: int = 12, due: bool = False) -> DataFrame:
+    """Final value, contributions, gain and return of every saved plan.
+
+    Defaults: monthly compounding with payments at period end.  Yearly
+    compounding (``periods_per_year=1``) and payments at period start
+    (``due=True``) give the conventions some worked examples use.
+    """
     p = profiles.select("user_id", F.explode("plans").alias("p")).select("user_id", "p.*")
-    fv = finance.future_value("principal", "payment", "annual_pct", "years")
+    fv = finance.future_value("principal", "payment", "annual_pct", "years", periods_per_year, due)
     contributed = (F.col("principal").cast("double")
-                   + F.col("payment").cast("double") * F.col("years").cast("double") * 12)
+                   + F.col("payment").cast("double") * F.col("years").cast("double") * periods_per_year)
     out = p.select("user_id", "plan_id", fv.alias("final_value"), contributed.alias("contributed"))
     out = out.withColumn("gain", F.col("final_value") - F.col("contributed"))
     return out.withColumn("roi", F.when(F.col("contributed") != 0,

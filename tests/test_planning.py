@@ -75,3 +75,20 @@ def test_financial_context_matches_monthly_report(spark, odd):
             assert figures == want[user]
         else:
             assert figures[:3] == (0, 0, 0) and figures[3] == []
+
+
+def _simulated(principal, payment, pct, years, per_year, due):
+    balance, r = principal, pct / 100 / per_year
+    for _ in range(years * per_year):
+        balance = (balance + payment) * (1 + r) if due else balance * (1 + r) + payment
+    return balance
+
+
+@pytest.mark.parametrize("per_year,due", [(12, False), (12, True), (1, False), (1, True), (4, True)])
+def test_future_value_against_period_by_period_growth(spark, per_year, due):
+    rows = [(10000.0, 0.0, 10.0, 10), (0.0, 1000.0, 10.0, 20), (2500.0, 150.0, 7.5, 3), (500.0, 50.0, 0.0, 4)]
+    df = spark.createDataFrame(rows, "principal double, payment double, annual_pct double, years int")
+    got = [r[0] for r in df.select(finance.future_value("principal", "payment", "annual_pct", "years",
+                                                        per_year, due)).collect()]
+    want = [_simulated(*row, per_year, due) for row in rows]
+    assert got == pytest.approx(want, rel=1e-9)
