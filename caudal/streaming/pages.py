@@ -1,9 +1,11 @@
 """Page text kept current as block edits arrive, re-rendering only the pages touched.
 
 Each micro-batch (1) stores its block rows in a block table versioned by
-batch, (2) re-renders just the pages those rows belong to, from the latest
-version of every block of those pages, and (3) upserts their text.  A
-page's text is therefore always the render of its current blocks.
+batch and bucketed by a hash of the page id, (2) re-renders just the pages
+those rows belong to, from the latest version of every block of those
+pages, and (3) upserts their text.  A page's text is therefore always the
+render of its current blocks.  The bucket is a partition column, so step (2)
+reads only the buckets of the touched pages, not every stored block.
 """
 
 from __future__ import annotations
@@ -17,13 +19,24 @@ from caudal.schemas import KB_BLOCKS
 from caudal.streaming.upserts import BATCH_COL, read_latest, write_batch
 
 
+# Hash buckets of the stored block table; a micro-batch reads the buckets of its pages only.
+PAGE_BUCKETS = 64
+BUCKET_COL = "_bucket"
+
+
 def _apply_batch(spark: SparkSession, blocks_table: str, texts: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, blocks_table, batch_id)
-        touched = batch.select("page_id").distinct()
-        stored = (spark.read.parquet(blocks_table).filter(F.col(BATCH_COL) <= batch_id)
+        folder = f"{blocks_table}/{BATCH_COL}={batch_id}"
+        (batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64("page_id"), F.lit(PAGE_BUCKETS)))
+         .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(folder))
+        written = spark.read.parquet(folder)
+        touched = written.select("page_id").distinct()
+        # At most PAGE_BUCKETS small integers.
+        buckets = [r[0] for r in written.select(BUCKET_COL).distinct().collect()]
+        stored = (spark.read.parquet(blocks_table)
+                  .filter((F.col(BATCH_COL) <= batch_id) & F.col(BUCKET_COL).isin(buckets))
                   .join(touched, "page_id", "left_semi"))
-        values = [c for c in stored.columns if c not in ("block_id", BATCH_COL)]
+        values = [c for c in stored.columns if c not in ("block_id", BATCH_COL, BUCKET_COL)]
         page_blocks = (stored.groupBy("block_id")
                        .agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_r"))
                        .select("block_id", "_r.*"))
