@@ -27,8 +27,9 @@ BUCKET_COL = "_bucket"
 def _apply_batch(spark: SparkSession, blocks_table: str, texts: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         folder = f"{blocks_table}/{BATCH_COL}={batch_id}"
-        (batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64("page_id"), F.lit(PAGE_BUCKETS)))
-         .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(folder))
+        # One writer per bucket: at most PAGE_BUCKETS files per micro-batch.
+        bucketed = batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64("page_id"), F.lit(PAGE_BUCKETS)))
+        bucketed.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(folder)
         written = spark.read.parquet(folder)
         touched = written.select("page_id").distinct()
         # At most PAGE_BUCKETS small integers.
