@@ -189,9 +189,10 @@ def savings_goals(profiles: DataFrame) -> DataFrame:
 
 def rate_metrics(profiles: DataFrame, inflation_pct: float = INFLATION_PCT) -> DataFrame:
     """Real rate and rule-of-72 doubling time of every distinct plan and goal rate."""
-    plan_rates = profiles.select(F.explode("plans.annual_pct").alias("annual_pct"))
-    goal_rates = profiles.select(F.explode("goals.annual_pct").alias("annual_pct"))
-    rates = plan_rates.unionByName(goal_rates).filter(F.col("annual_pct").isNotNull()).distinct()
+    none = F.array().cast("array<double>")
+    both = F.concat(F.coalesce(F.col("plans.annual_pct"), none), F.coalesce(F.col("goals.annual_pct"), none))
+    rates = (profiles.select(F.explode(both).alias("annual_pct"))
+             .filter(F.col("annual_pct").isNotNull()).distinct())
     return rates.select("annual_pct", (F.col("annual_pct") - inflation_pct).alias("real_rate"),
                         F.when(F.col("annual_pct") > 0, 72 / F.col("annual_pct")).alias("doubling_years"))
 
