@@ -54,8 +54,12 @@ def _renamed(df: DataFrame, keys: Sequence[str], prefix: str) -> tuple[DataFrame
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "rn",
-                max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """``df`` plus ``name`` (bigint): the row number from 1 within each ``keys`` group in ``order``."""
+                max_group_rows: int | None = None) -> DataFrame:
+    """``df`` plus ``name`` (bigint): the row number from 1 within each ``keys`` group in ``order``.
+
+    ``max_group_rows`` defaults to the module's ``MAX_GROUP_ROWS`` at call time.
+    """
+    max_group_rows = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
     keys = list(keys)
     order = _cols(order)
     plain = Window.partitionBy(*keys).orderBy(*order)

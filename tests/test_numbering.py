@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -43,3 +44,18 @@ def test_two_keys_and_numbers_are_dense(spark):
     for r in per_group.collect():
         assert (r.lo, r.hi, r.d) == (1, r.n, r.n)
     assert got.filter("rn != pos + 1").count() == 0
+
+
+@pytest.mark.parametrize("module,name", [("pages", "build_index_pages"), ("pages", "expand_table_blocks"),
+                                         ("pages", "replace_paragraphs"), ("conversations", "list_chats"),
+                                         ("ingest", "export_block_batches")])
+def test_jobs_on_the_split_path_match_sql(spark, odd, monkeypatch, module, name):
+    """With a threshold of three rows every group is split, and the jobs still match their SQL."""
+    import importlib
+
+    from caudal.operators import numbering
+    from caudal.plans import reference_sql
+    from tests.oracle import assert_same
+    monkeypatch.setattr(numbering, "MAX_GROUP_ROWS", 3)
+    job = getattr(importlib.import_module(f"caudal.plans.{module}"), name)
+    assert_same(job(spark, odd), reference_sql(name), odd)
