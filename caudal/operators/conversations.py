@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.text import fold_literal, fold_text, is_blank, ustrip, word_count
 from caudal.functions.toolcalls import compact_json, inline_call, json_object
-from caudal.operators.numbering import number_rows
+from caudal.operators.numbering import number_rows, sum_before
 
 HISTORY_MESSAGES = 8
 MAX_TURNS = 10
@@ -301,15 +301,12 @@ def append_exchanges(messages: DataFrame, exchanges: DataFrame) -> DataFrame:
     """
     last = distinct_messages(messages).groupBy("conv_id").agg(F.max("turn").alias("_last"))
     ex = exchanges.select("conv_id", "ts", ustrip("message").alias("message"), "outcome", "answer")
-    w = Window.partitionBy("conv_id").orderBy("ts", "message")
     rows = F.when(F.col("outcome") == "answered",
                   F.array(F.struct(F.lit("user").alias("role"), F.col("message").alias("text")),
                           F.struct(F.lit("assistant").alias("role"), F.col("answer").alias("text"))))\
         .otherwise(F.array(F.struct(F.lit("user").alias("role"), F.col("message").alias("text"))))
-    sized = (ex.withColumn("_rows", rows)
-             .withColumn("_n", F.size("_rows"))
-             .withColumn("_before", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                                               F.lit(0))))
+    sized = sum_before(ex.withColumn("_rows", rows).withColumn("_n", F.size("_rows")),
+                       ["conv_id"], ["ts", "message"], "_n", "_before")
     out = (sized.join(last, "conv_id", "left")
            .select("conv_id", "_before", F.coalesce("_last", F.lit(-1)).alias("_last"),
                    F.posexplode("_rows").alias("_i", "_r")))

@@ -26,7 +26,7 @@ numbers to be deterministic; rows that tie completely are interchangeable.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,11 +53,15 @@ def _renamed(df: DataFrame, keys: Sequence[str], prefix: str) -> tuple[DataFrame
     return renamed, cond
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "rn",
-                max_group_rows: int | None = None) -> DataFrame:
-    """``df`` plus ``name`` (bigint): the row number from 1 within each ``keys`` group in ``order``.
+def _ordered_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str,
+                    local: Callable[[Window], Column], per_part: Column, carried: Column,
+                    max_group_rows: int | None) -> DataFrame:
+    """``df`` plus ``name`` = ``local`` over each key's rows in order, with large keys split.
 
-    ``max_group_rows`` defaults to the module's ``MAX_GROUP_ROWS`` at call time.
+    ``local(window)`` gives the value within an ordered window; for rows of a
+    split key it is computed within one range partition and ``carried``
+    (applied to ``_before``, the sum of ``per_part`` over the key's earlier
+    partitions) turns it into the value over the whole key.
     """
     max_group_rows = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
     keys = list(keys)
@@ -68,13 +72,12 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     hot_stats = sizes.filter(F.col("_n") > max_group_rows).agg(
         F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("rows")).first()
     if not hot_stats["keys"]:
-        return df.withColumn(name, F.row_number().over(plain).cast("bigint"))
+        return df.withColumn(name, local(plain))
 
     # At most rows / max_group_rows keys, so broadcasting the list is safe.
     hot, is_hot = _renamed(sizes.filter(F.col("_n") > max_group_rows).select(*keys), keys, "_hot_")
     hot = F.broadcast(hot)
-    cold = (df.join(hot, is_hot, "left_anti")
-            .withColumn(name, F.row_number().over(plain).cast("bigint")))
+    cold = df.join(hot, is_hot, "left_anti").withColumn(name, local(plain))
 
     n_parts = math.ceil(hot_stats["rows"] / max_group_rows) + 1
     checkpoint_root(df.sparkSession)
@@ -82,13 +85,34 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
               .repartitionByRange(n_parts, *[F.col(k) for k in keys], *order)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
-    local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)))
+    in_part = spread.withColumn("_local", local(Window.partitionBy("_part", *keys).orderBy(*order)))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (spread.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    carry = (spread.groupBy("_part", *keys).agg(per_part.alias("_c"))
              .select(F.col("_part").alias("_carry_part"), *keys,
                      F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before")))
     carry, same_key = _renamed(carry, keys, "_carry_")
     # At most (#hot keys x #partitions) rows.
-    numbered = (local.join(F.broadcast(carry), (F.col("_part") == F.col("_carry_part")) & same_key)
-                .select(*df.columns, (F.col("_local") + F.col("_before")).alias(name)))
-    return cold.unionByName(numbered)
+    split = (in_part.join(F.broadcast(carry), (F.col("_part") == F.col("_carry_part")) & same_key)
+             .select(*df.columns, carried.alias(name)))
+    return cold.unionByName(split)
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "rn",
+                max_group_rows: int | None = None) -> DataFrame:
+    """``df`` plus ``name`` (bigint): the row number from 1 within each ``keys`` group in ``order``.
+
+    ``max_group_rows`` defaults to the module's ``MAX_GROUP_ROWS`` at call time.
+    """
+    return _ordered_within(df, keys, order, name,
+                           lambda w: F.row_number().over(w).cast("bigint"),
+                           F.count(F.lit(1)), F.col("_local") + F.col("_before"), max_group_rows)
+
+
+def sum_before(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str, name: str,
+               max_group_rows: int | None = None) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``value`` over the earlier rows of its ``keys`` group (0 for
+    the first row), in ``order``, with large groups split as in ``number_rows``."""
+    def local(w: Window) -> Column:
+        return F.coalesce(F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return _ordered_within(df, keys, order, name, local, F.sum(value),
+                           F.col("_local") + F.col("_before"), max_group_rows)

@@ -62,3 +62,36 @@ def test_prompts_have_system_history_and_message(spark, sf001):
         assert r.messages[0].role == "system" and r.messages[-1].role == "user"
         assert r.tools_enabled == (r.route == "tools")
         assert all(m.role in ("user", "assistant") for m in r.messages[1:-1])
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_append_exchanges_against_plain_python(spark, monkeypatch, split):
+    from datetime import datetime, timedelta
+
+    from caudal.operators import conversations as conv_ops
+    from caudal.operators import numbering
+    if split:
+        monkeypatch.setattr(numbering, "MAX_GROUP_ROWS", 2)
+    # Made-up chat history and resolved exchanges: answered and exhausted runs, padded text,
+    # a conversation with no history and one with many exchanges.
+    history = [("c1", 0, "user", "hola"), ("c1", 1, "assistant", "hola!"), ("c1", 1, "assistant", "hola!"),
+               ("c2", 4, "user", "x")]
+    t0 = datetime(2026, 5, 1)
+    exchanges = [("c1", t0 + timedelta(minutes=i), f" pregunta {i} ", "answered" if i % 3 else "exhausted",
+                  f"respuesta {i}" if i % 3 else None) for i in range(9)]
+    exchanges += [("c3", t0, "nueva", "answered", "ok"), ("c2", t0, "\tq ", "exhausted", None)]
+    msgs = spark.createDataFrame(history, "conv_id string, turn bigint, role string, text string")
+    ex = spark.createDataFrame(exchanges, "conv_id string, ts timestamp, message string, outcome string, "
+                                          "answer string")
+    got = sorted(tuple(r) for r in conv_ops.append_exchanges(msgs, ex).collect())
+    last = {}
+    for c, turn, _, _ in history:
+        last[c] = max(last.get(c, -1), turn)
+    want = []
+    for c, _, message, outcome, answer in sorted(exchanges, key=lambda e: (e[0], e[1], e[2].strip())):
+        nxt = last.get(c, -1) + 1
+        want.append((c, nxt, "user", message.strip()))
+        if outcome == "answered":
+            want.append((c, nxt + 1, "assistant", answer))
+        last[c] = want[-1][1]
+    assert got == sorted(want)

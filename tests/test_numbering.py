@@ -59,3 +59,20 @@ def test_jobs_on_the_split_path_match_sql(spark, odd, monkeypatch, module, name)
     monkeypatch.setattr(numbering, "MAX_GROUP_ROWS", 3)
     job = getattr(importlib.import_module(f"caudal.plans.{module}"), name)
     assert_same(job(spark, odd), reference_sql(name), odd)
+
+
+def test_sum_before_split_equals_plain_window(spark):
+    # Made-up rows: one large group, small groups, a null key and repeated rows.
+    rnd = random.Random(11)
+    rows = [("big", i, rnd.randint(1, 3)) for i in range(300)]
+    rows += [(f"k{i % 4}", i, rnd.randint(1, 3)) for i in range(20)] + [(None, 1, 2), (None, 2, 5)]
+    rows += [("k1", 3, 2), ("k1", 3, 2)]
+    df = spark.createDataFrame(rows, "key string, pos int, n int")
+    from caudal.operators.numbering import sum_before
+    w = Window.partitionBy("key").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
+
+    def key(d):
+        return sorted(tuple(r) for r in d.select("key", "pos", "n", "before").fillna("~", ["key"]).collect())
+    for limit in (7, 1000):
+        assert key(sum_before(df, ["key"], ["pos"], "n", "before", max_group_rows=limit)) == key(want)
