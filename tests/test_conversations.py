@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.toolcalls import compact_json, inline_call
 from caudal.operators import records
-from caudal.plans import conversations, reference_sql
+from caudal.plans import conversations, planning, reference_sql
 from tests.oracle import assert_same
 
 VIEWS = ["prepare_messages", "trim_history", "list_chats", "audit_responses", "build_prompts_routes",
@@ -58,12 +58,35 @@ def test_prompts_have_system_history_and_message(spark, sf001):
     df = conversations.build_chat_prompts(spark, sf001)
     rows = df.collect()
     assert rows
-    for r in rows[:200]:
+    for r in rows:
         assert r.messages[0].role == "system" and r.messages[-1].role == "user"
         assert r.tools_enabled == (r.route == "tools")
         assert all(m.role in ("user", "assistant") for m in r.messages[1:-1])
 
 
+def test_prompts_agree_with_routes_history_and_context(spark, odd):
+    """Route and history turns as in build_prompts_routes, the last message is the prepared prompt,
+    and the personal route carries the user's context (checked on every request)."""
+    from caudal.operators import conversations as conv_ops
+    from caudal.sources.tables import Tables
+    t = Tables(spark, odd)
+    prompts = {r.request_id: r for r in conversations.build_chat_prompts(spark, odd).collect()}
+    routes = {r.request_id: r for r in conversations.build_prompts_routes(spark, odd).collect()}
+    prepared = {r.request_id: r.prompt for r in conv_ops.prepare_messages(t.chat_requests)[0].collect()}
+    contexts = {r.user_id: r.context for r in planning.financial_context(spark, odd).collect()}
+    texts = {(r.conv_id, r.turn): (r.role, r.text or "")
+             for r in conv_ops.distinct_messages(t.chat_messages).collect()}
+    assert prompts and set(prompts) == set(routes) == set(prepared)
+    for rid, p in prompts.items():
+        route = routes[rid]
+        assert p.route == route.route
+        assert [(m.role, m.content) for m in p.messages[1:-1]] == [texts[(p.conv_id, turn)]
+                                                                  for turn in route.history_turns]
+        assert p.messages[-1].content == prepared[rid]
+        if p.route == "personal" and p.user_id in contexts:
+            assert p.messages[0].content.endswith(contexts[p.user_id])
+
+
 @pytest.mark.parametrize("split", [False, True])
 def test_append_exchanges_against_plain_python(spark, monkeypatch, split):
     from datetime import datetime, timedelta
