@@ -33,7 +33,7 @@ def test_view_on_odd_rows(spark, odd, name):
 def test_export_then_import_round_trips(spark, odd):
     profiles = Tables(spark, odd).profiles
     docs = ops.profile_documents(profiles)
-    for r in docs.limit(50).collect():
+    for r in docs.collect():
         parsed = json.loads(r.doc)
         assert set(parsed["fields"]) == set(PROFILES.fieldNames()) - {"user_id"}
     back = ops.read_typed_documents(docs.select("path", "doc"), PROFILES)
