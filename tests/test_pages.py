@@ -66,3 +66,22 @@ def test_fold_example_and_laws(spark):
     once = df.select(fold_text("t").alias("k"))
     assert once.first().k == " ano strae planeacion?"
     assert once.select(fold_text("k")).first()[0] == once.first().k
+
+
+@pytest.mark.parametrize("chars", [1, 5, 6, 7, 12, 13, 40])
+def test_render_heads_equal_prefix_of_full_render(spark, monkeypatch, chars):
+    """Heads equal the first characters of the full text, also when every page is split."""
+    from caudal.operators import numbering
+    from caudal.operators.pages import render_heads, render_lines
+    from caudal.schemas import KB_BLOCKS
+    monkeypatch.setattr(numbering, "MAX_GROUP_ROWS", 2)
+    # Made-up blocks: lines of 5 characters so boundaries fall on newlines, a child line, an empty block.
+    rows = [(f"b{i}", "p1", None, f"b{i}", i, "paragraph", [(f"line{i}", False, False, None)], {})
+            for i in range(6)]
+    rows += [("c1", "p1", "b1", "b1", 0, "bulleted_list_item", [("kid", False, False, None)], {}),
+             ("e1", "p2", None, "e1", 0, "paragraph", [("", False, False, None)], {}),
+             ("x1", "p2", None, "x1", 1, "heading_1", [("Title", False, False, None)], {})]
+    blocks = spark.createDataFrame(rows, KB_BLOCKS)
+    full = {r.page_id: r.text for r in render_lines(blocks).collect()}
+    heads = {r.page_id: r.text for r in render_heads(blocks, chars).collect()}
+    assert heads == {p: t[:chars] for p, t in full.items()}
