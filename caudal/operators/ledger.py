@@ -208,11 +208,12 @@ def seed_transactions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``rows``: seed_key (unique per seed row), user_id, kind, amount (number
     or numeric text), description, category, emoji, and the UTC date as
     year, month, day with an optional hour (10 when null) and optional
-    minute and (fractional) second columns (0 when absent or null).  Each typed row gets ``tx_id``, the first 32 hex digits
-    of a SHA-256 of user and seed key, so a rerun writes the same ids.  Kind
-    and text are kept as given and nothing is de-duplicated: loading a seed
-    twice writes every row twice, like a client that re-sends.  Rows whose
-    amount is not a number or whose date does not exist are rejected.
+    minute and (fractional) second columns (0 when absent or null).  Each
+    typed row gets ``tx_id``, the first 32 hex digits of a SHA-256 of user
+    and seed key, so a rerun writes the same ids.  Kind and text are kept as
+    given and nothing is de-duplicated: loading a seed twice writes every
+    row twice, like a client that re-sends.  Rows whose amount is not a
+    number or whose date does not exist are rejected.
     """
     amount = F.col("amount").cast("string").try_cast(MONEY)
     hour = F.coalesce(F.col("hour").cast("int"), F.lit(SEED_DEFAULT_HOUR))

@@ -80,3 +80,17 @@ def test_ingest_writes_pages_blocks_and_batches(spark, sf001, scratch):
     assert blocks.filter("kind = 'callout' AND pos = 0").count() == n_docs
     assert batches.agg(F.sum("n_blocks")).first()[0] == blocks.count()
     assert batches.agg(F.max("n_blocks")).first()[0] <= 5
+
+
+def test_scan_takes_files_and_skips_missing_paths(spark, tmp_path):
+    from caudal.operators import ingest as ingest_ops
+    folder = tmp_path / "docs"
+    folder.mkdir()
+    # Made-up files: a PDF name in upper case holding two form-feed pages, and a text file.
+    (folder / "a.PDF").write_bytes(b"uno\fdos")
+    (folder / "b.txt").write_bytes(b"x")
+    single = ingest_ops.scan_document_files(spark, [str(folder / "a.PDF"), str(tmp_path / "missing.pdf")])
+    assert [(r.name, r.n_bytes) for r in single.collect()] == [("a.PDF", 7)]
+    assert ingest_ops.scan_document_files(spark, str(tmp_path / "missing")).count() == 0
+    loaded = ingest_ops.load_document_files(spark, [str(folder), str(tmp_path / "gone")])
+    assert ingest_ops.extract_file_pages(loaded).count() == 2
