@@ -142,8 +142,14 @@ def cashflow_streaks(ledger: DataFrame) -> DataFrame:
     return m.select("user_id", "month", "sign", streak.cast("int").alias("streak"))
 
 
-def rank_debts(profiles: DataFrame, extra: float = 1000) -> DataFrame:
-    """Avalanche (rate first) and snowball (balance first) order; the first gets the extra payment."""
+def rank_debts(profiles: DataFrame, extra: float = 1000, method: str = "avalanche") -> DataFrame:
+    """Avalanche (rate first) and snowball (balance first) order of each user's debts.
+
+    Every debt gets its minimum payment; the first debt of ``method``
+    ('avalanche' or 'snowball') also gets ``extra``.
+    """
+    if method not in ("avalanche", "snowball"):
+        raise ValueError(f"unknown method {method!r}: use 'avalanche' or 'snowball'")
     d = profiles.select("user_id", F.explode("debts").alias("d")).select("user_id", "d.*")
     by_user = Window.partitionBy("user_id")
     avalanche = F.row_number().over(by_user.orderBy(
@@ -153,7 +159,7 @@ def rank_debts(profiles: DataFrame, extra: float = 1000) -> DataFrame:
         F.col("balance").asc_nulls_last(), F.col("annual_pct").desc_nulls_last(),
         F.col("debt_id").asc_nulls_last()))
     d = d.withColumn("avalanche", avalanche.cast("int")).withColumn("snowball", snowball.cast("int"))
-    bonus = F.when(F.col("avalanche") == 1, F.lit(extra)).otherwise(F.lit(0)).cast("decimal(18,2)")
+    bonus = F.when(F.col(method) == 1, F.lit(extra)).otherwise(F.lit(0)).cast("decimal(18,2)")
     return d.select("user_id", "debt_id", "avalanche", "snowball",
                     money(F.col("minimum") + bonus).alias("payment"),
                     F.coalesce(F.col("annual_pct") > 15, F.lit(False)).alias("high_rate"))

@@ -47,8 +47,8 @@ def cashflow_streaks(spark: SparkSession, base: str) -> DataFrame:
     return pl.cashflow_streaks(Tables(spark, base).ledger)
 
 
-def rank_debts(spark: SparkSession, base: str, extra: float = 1000) -> DataFrame:
-    return pl.rank_debts(Tables(spark, base).profiles, extra)
+def rank_debts(spark: SparkSession, base: str, extra: float = 1000, method: str = "avalanche") -> DataFrame:
+    return pl.rank_debts(Tables(spark, base).profiles, extra, method)
 
 
 def project_investments(spark: SparkSession, base: str) -> DataFrame:

@@ -92,3 +92,21 @@ def test_future_value_against_period_by_period_growth(spark, per_year, due):
                                                         per_year, due)).collect()]
     want = [_simulated(*row, per_year, due) for row in rows]
     assert got == pytest.approx(want, rel=1e-9)
+
+
+def test_rank_debts_extra_goes_to_first_of_method(spark):
+    from caudal.operators import planning as pl
+    # Made-up debts: a costly small one, a cheap large one, and one without a minimum.
+    debts = [("d1", "a", Decimal("500.00"), 30.0, Decimal("50.00")),
+             ("d2", "b", Decimal("9000.00"), 8.0, Decimal("200.00")),
+             ("d3", "c", Decimal("100.00"), 12.0, None)]
+    profiles = spark.createDataFrame(
+        [("u1", debts)],
+        "user_id string, debts array<struct<debt_id:string, lender:string, balance:decimal(18,2), "
+        "annual_pct:double, minimum:decimal(18,2)>>")
+    avalanche = {r.debt_id: r.payment for r in pl.rank_debts(profiles, 100).collect()}
+    snowball = {r.debt_id: r.payment for r in pl.rank_debts(profiles, 100, "snowball").collect()}
+    assert avalanche == {"d1": Decimal("150.00"), "d2": Decimal("200.00"), "d3": None}
+    assert snowball == {"d1": Decimal("50.00"), "d2": Decimal("200.00"), "d3": None}
+    with pytest.raises(ValueError):
+        pl.rank_debts(profiles, 100, "biggest")
