@@ -2,7 +2,9 @@
 
 The state per conversation is at most n messages keyed by turn, so a
 message that arrives late slots into place and a re-sent copy of a turn is
-ignored.  The per-conversation merge runs in ``applyInPandasWithState``;
+ignored.  Each arriving chunk is cut to its n highest turns before merging,
+so a conversation that receives many messages at once still holds only
+about n of them in memory.  The per-conversation merge runs in ``applyInPandasWithState``;
 everything before it (role filter, projection) stays in the JVM.
 """
 
@@ -31,8 +33,13 @@ def _merger(n: int):
             turns, roles, texts = state.get
             held = {int(t): (r, x) for t, r, x in zip(turns, roles, texts)}
         for pdf in batches:
-            for t, r, x in zip(pdf["turn"], pdf["role"], pdf["text"]):
+            # Only a chunk's n highest turns can matter (first copy of a turn wins), and a turn
+            # that falls out of the n highest never returns, so memory stays at about n rows.
+            top = pdf.drop_duplicates("turn", keep="first").nlargest(n, "turn", keep="first")
+            for t, r, x in zip(top["turn"], top["role"], top["text"]):
                 held.setdefault(int(t), (r, None if pd.isna(x) else x))
+            if len(held) > n:
+                held = {t: held[t] for t in sorted(held)[-n:]}
         keep = sorted(held)[-n:]
         state.update(([int(t) for t in keep], [held[t][0] for t in keep], [held[t][1] for t in keep]))
         msgs = [{"turn": t, "role": held[t][0], "text": held[t][1]} for t in keep]

@@ -32,3 +32,29 @@ def test_dedupe_state_is_bounded_and_copies_count_once(spark, scratch):
     assert dedupe_rows and dedupe_rows[0] < 200
     got = ledger_stream.read_monthly_balances(spark, results).collect()
     assert sum(r.income for r in got) == total
+
+
+def test_history_keeps_last_turns_of_a_busy_conversation(spark, scratch):
+    from caudal.schemas import CHAT_MESSAGES
+    from caudal.streaming import history
+    # Made-up messages: one busy conversation over three files with exact copies and late
+    # turns, a quiet one, and system messages that never enter the history.
+    files = [[("busy", t, "user" if t % 2 else "assistant", f"m{t}") for t in range(0, 400, 3)],
+             [("busy", t, "user", f"m{t}") for t in range(1, 400, 7)] + [("quiet", 0, "user", "hola")],
+             [("busy", 398, "user", "m398"), ("busy", 399, "system", "s"),
+              ("busy", 5, "assistant", "m5"), ("quiet", 1, "assistant", None)]]
+    source = f"{scratch}/msgs"
+    seen = {}
+    at = datetime(2026, 1, 1)
+    for rows in files:
+        spark.createDataFrame([r + (at, at) for r in rows], CHAT_MESSAGES).coalesce(1) \
+            .write.mode("append").parquet(source)
+        for conv, turn, role, text in rows:
+            if role in ("user", "assistant"):
+                seen.setdefault(conv, {}).setdefault(turn, (role, text))
+    query = history.start_chat_history(spark, source, f"{scratch}/res", f"{scratch}/ckpt", n=8)
+    query.awaitTermination()
+    got = {r.conv_id: [(m.turn, m.role, m.text) for m in r.messages]
+           for r in history.read_chat_history(spark, f"{scratch}/res").collect()}
+    want = {c: [(t, *turns[t]) for t in sorted(turns)[-8:]] for c, turns in seen.items()}
+    assert got == want
