@@ -48,7 +48,8 @@ def test_two_keys_and_numbers_are_dense(spark):
 
 @pytest.mark.parametrize("module,name", [("pages", "build_index_pages"), ("pages", "expand_table_blocks"),
                                          ("pages", "replace_paragraphs"), ("conversations", "list_chats"),
-                                         ("ingest", "export_block_batches")])
+                                         ("ingest", "export_block_batches"), ("ingest", "preview_documents"),
+                                         ("pages", "search_pages")])
 def test_jobs_on_the_split_path_match_sql(spark, odd, monkeypatch, module, name):
     """With a threshold of three rows every group is split, and the jobs still match their SQL."""
     import importlib
