@@ -91,7 +91,8 @@ def _ordered_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
              .select(F.col("_part").alias("_carry_part"), *keys,
                      F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before")))
     carry, same_key = _renamed(carry, keys, "_carry_")
-    # At most (#hot keys x #partitions) rows.
+    # Ranges are contiguous, so a key spans consecutive partitions and the (partition, key)
+    # pairs number at most #partitions + #hot keys: small enough to broadcast.
     split = (in_part.join(F.broadcast(carry), (F.col("_part") == F.col("_carry_part")) & same_key)
              .select(*df.columns, carried.alias(name)))
     return cold.unionByName(split)
