@@ -34,12 +34,13 @@ def resolve_roots(blocks: DataFrame, max_rounds: int = 64) -> DataFrame:
             return state.select("block_id", F.col("top").alias("root_block_id"))
         other = state.select(F.col("block_id").alias("top"), F.col("top").alias("next"),
                              F.col("done").alias("next_done"))
-        state = (state.join(other, "top", "left")
-                 .select("block_id",
-                         F.when(F.col("done") | F.col("next").isNull(), F.col("top")).otherwise(F.col("next"))
-                         .alias("top"),
-                         (F.col("done") | F.col("next").isNull() | F.col("next_done")).alias("done"))
-                 .checkpoint())
+        # Only unfinished blocks look up their ancestor; finished ones pass through, so the
+        # blocks of one large tree, which share their root, never meet in one join task.
+        advanced = (state.filter(~F.col("done")).join(other, "top", "left")
+                    .select("block_id",
+                            F.when(F.col("next").isNull(), F.col("top")).otherwise(F.col("next")).alias("top"),
+                            (F.col("next").isNull() | F.col("next_done")).alias("done")))
+        state = state.filter(F.col("done")).unionByName(advanced).checkpoint()
     raise ValueError("block parent chains did not end; they may contain a cycle")
 
 
