@@ -85,3 +85,28 @@ def test_render_heads_equal_prefix_of_full_render(spark, monkeypatch, chars):
     full = {r.page_id: r.text for r in render_lines(blocks).collect()}
     heads = {r.page_id: r.text for r in render_heads(blocks, chars).collect()}
     assert heads == {p: t[:chars] for p, t in full.items()}
+
+
+@pytest.mark.parametrize("extra", [[], [("q7", "Be\nBe")]])
+def test_dual_search_against_plain_python(spark, odd, extra):
+    """Line-by-line content matching (and the whole-text path a newline query takes) equals
+    matching the folded rendered text of every page."""
+    from caudal.functions.text import fold_literal
+    from caudal.operators import pages as page_ops
+    from caudal.plans.pages import SEARCH_QUERIES
+    from caudal.sources.tables import Tables
+    t = Tables(spark, odd)
+    queries = SEARCH_QUERIES + extra
+    got = sorted(tuple(r) for r in page_ops.search_pages_dual(t.kb_pages, t.kb_blocks, queries).collect())
+    texts = {r.page_id: r.text for r in page_ops.render_pages(t.kb_pages, t.kb_blocks).collect()}
+    live = [(r.page_id, r.title) for r in t.kb_pages.filter("NOT archived").collect()]
+    want = []
+    for qid, q in queries:
+        fq = fold_literal(q)
+        if not fq:
+            continue
+        title = sorted(p for p, ti in live if ti is not None and fq in fold_literal(ti))
+        content = sorted(p for p, _ in live if p not in title and fq in fold_literal(texts.get(p, "")))
+        ranked = [(p, "title") for p in title] + [(p, "content") for p in content]
+        want += [(qid, i + 1, p, m) for i, (p, m) in enumerate(ranked[:8])]
+    assert got == sorted(want)
