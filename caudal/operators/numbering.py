@@ -1,4 +1,5 @@
-"""Row numbers within groups that stay balanced when one group holds a large share of the rows.
+"""Row numbers and running sums within groups that stay balanced when one group holds a large
+share of the rows.
 
 ``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends every row of a
 key to one task, so a key holding a third of a table becomes one task
@@ -15,9 +16,12 @@ bounded tasks:
    ``ceil(hot rows / max_group_rows) + 1`` partitions, so a hot key spans many
    partitions of bounded size.  That table is checkpointed, which pins each
    row's partition id, so a lost executor cannot renumber rows differently.
-4. Inside each (partition, key) the window numbers rows locally; the count
-   of the key's rows in earlier partitions (a prefix sum over at most
-   #partitions rows per hot key) is added.
+4. Inside each (partition, key) the window numbers (or sums) rows locally;
+   the count (or sum) of the key's rows in earlier partitions, a prefix sum
+   over at most #partitions rows per hot key, is added.
+
+``sum_before`` uses the same steps for the sum of a column over the earlier
+rows of a group (offsets of text pieces, turns taken by earlier exchanges).
 
 The order must be total within a key (end it with a unique column) for the
 numbers to be deterministic; rows that tie completely are interchangeable.
