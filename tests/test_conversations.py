@@ -118,3 +118,14 @@ def test_append_exchanges_against_plain_python(spark, monkeypatch, split):
             want.append((c, nxt + 1, "assistant", answer))
         last[c] = want[-1][1]
     assert got == sorted(want)
+
+
+def test_audit_limits_per_conversation(spark):
+    from caudal.operators import conversations as conv_ops
+    # Made-up answers of 90 words in two conversations; one has the shorter limit of 80.
+    text = " ".join(["palabra"] * 90)
+    msgs = spark.createDataFrame([("c1", 1, "assistant", text), ("c2", 1, "assistant", text)],
+                                 "conv_id string, turn bigint, role string, text string")
+    limits = spark.createDataFrame([("c2", 80)], "conv_id string, limit int")
+    got = {r.conv_id: (r.n_words, r.too_long) for r in conv_ops.audit_responses(msgs, limits=limits).collect()}
+    assert got == {"c1": (90, False), "c2": (90, True)}
