@@ -21,17 +21,22 @@ def _unit(c: Column) -> Column:
     return F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0))
 
 
-def credit_score(credit="credit") -> Column:
+def credit_score(credit="credit", weights: dict[str, float] | None = None) -> Column:
     """Score on 400-850 from five factors each clamped to [0, 1]; null if any is missing.
 
     Factors: payment history / 100, 1 - utilization / 100, age in years / 20,
-    credit types / 5 and 1 - new applications / 6.
+    credit types / 5 and 1 - new applications / 6, weighted by ``weights``
+    (default ``SCORE_WEIGHTS``, keyed by factor).
     """
+    weights = weights or SCORE_WEIGHTS
     c = col_of(credit)
     h, u, a, t, p = (c[f] for f in SCORE_WEIGHTS)
-    total = (F.lit(0.35) * _unit(h / 100) + F.lit(0.30) * _unit(1 - u / 100)
-             + F.lit(0.15) * _unit(a / 20) + F.lit(0.10) * _unit(t / 5)
-             + F.lit(0.10) * _unit(1 - p / 6))
+    factors = {"payment_history": _unit(h / 100), "utilization": _unit(1 - u / 100),
+               "age_years": _unit(a / 20), "types": _unit(t / 5), "applications": _unit(1 - p / 6)}
+    total = None
+    for name in SCORE_WEIGHTS:
+        term = F.lit(weights[name]) * factors[name]
+        total = term if total is None else total + term
     complete = c.isNotNull() & h.isNotNull() & u.isNotNull() & a.isNotNull() & t.isNotNull() & p.isNotNull()
     return F.when(complete, F.round(F.lit(SCORE_MIN) + F.lit(SCORE_SPAN) * total).cast("int"))
 

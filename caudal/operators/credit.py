@@ -25,8 +25,9 @@ def credit_factors(profiles: DataFrame) -> DataFrame:
                                               & (F.col("value") > UTILIZATION_WARNING_PCT), F.lit(False))))
 
 
-def credit_score(profiles: DataFrame) -> DataFrame:
-    return profiles.select("user_id", finance.credit_score("credit").alias("score"))
+def credit_score(profiles: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """Score of every profile; ``weights`` overrides the factor weights."""
+    return profiles.select("user_id", finance.credit_score("credit", weights).alias("score"))
 
 
 def band_credit_scores(profiles: DataFrame, bands=finance.CREDIT_BANDS) -> DataFrame:

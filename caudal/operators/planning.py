@@ -221,15 +221,27 @@ def compare_instruments(profiles: DataFrame, instruments=None) -> DataFrame:
             .withColumn("rank", F.rank().over(w).cast("int")))
 
 
-def retirement_contributions(profiles: DataFrame, as_of: str = "2026-12-31") -> DataFrame:
-    """Employer, worker and state shares of salary, and the fund for the worker's age."""
+def retirement_contributions(profiles: DataFrame, as_of: str = "2026-12-31", shares=None,
+                             funds=None) -> DataFrame:
+    """Employer, worker and state shares of salary, and the fund for the worker's age.
+
+    ``shares`` maps employer, worker and state to a decimal fraction of
+    salary (text, default ``RETIREMENT_SHARES``); ``funds`` lists
+    (inclusive upper age or None, fund) from the youngest up (default
+    ``RETIREMENT_FUNDS``).
+    """
+    shares = shares or RETIREMENT_SHARES
+    funds = funds or RETIREMENT_FUNDS
     age = finance.whole_years_between(F.col("birth_date"), as_of)
     fund = None
-    for upper, name in RETIREMENT_FUNDS:
+    for upper, name in funds:
         cond = F.col("birth_date").isNotNull() if upper is None else age <= upper
         fund = F.when(cond, name) if fund is None else fund.when(cond, name)
-    shares = {k: money(F.round(F.col("salary") * F.lit(v).cast("decimal(10,6)"), 2))
-              for k, v in RETIREMENT_SHARES.items()}
+    amounts = {k: money(F.round(F.col("salary") * F.lit(v).cast("decimal(10,6)"), 2))
+               for k, v in shares.items()}
     out = profiles.filter(F.col("salary").isNotNull()).select(
-        "user_id", fund.alias("fund"), *[c.alias(k) for k, c in shares.items()])
-    return out.withColumn("total", money(F.col("employer") + F.col("worker") + F.col("state")))
+        "user_id", fund.alias("fund"), *[c.alias(k) for k, c in amounts.items()])
+    total = None
+    for k in amounts:
+        total = F.col(k) if total is None else total + F.col(k)
+    return out.withColumn("total", money(total))

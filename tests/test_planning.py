@@ -110,3 +110,23 @@ def test_rank_debts_extra_goes_to_first_of_method(spark):
     assert snowball == {"d1": Decimal("50.00"), "d2": Decimal("200.00"), "d3": None}
     with pytest.raises(ValueError):
         pl.rank_debts(profiles, 100, "biggest")
+
+
+def test_score_weights_and_retirement_parameters(spark):
+    from datetime import date
+
+    from caudal.operators import credit
+    from caudal.operators import planning as pl
+    # Made-up profile: perfect history only, everything else at its worst.
+    profiles = spark.createDataFrame(
+        [("u1", (100.0, 100.0, 0.0, 0.0, 6.0), Decimal("1000.00"), date(1990, 6, 1))],
+        "user_id string, credit struct<payment_history:double, utilization:double, age_years:double, "
+        "types:double, applications:double>, salary decimal(18,2), birth_date date")
+    assert credit.credit_score(profiles).first().score == round(400 + 450 * 0.35)
+    only_history = {"payment_history": 1.0, "utilization": 0.0, "age_years": 0.0, "types": 0.0,
+                    "applications": 0.0}
+    assert credit.credit_score(profiles, only_history).first().score == 850
+    r = pl.retirement_contributions(profiles, "2026-12-31", {"employer": "0.1", "worker": "0.05"},
+                                    [(40, "young"), (None, "old")]).first()
+    assert (r.fund, r.employer, r.worker, r.total) == ("young", Decimal("100.00"), Decimal("50.00"),
+                                                       Decimal("150.00"))
