@@ -34,7 +34,9 @@ def _apply_batch(spark: SparkSession, blocks_table: str, texts: str):
         touched = written.select("page_id").distinct()
         # At most PAGE_BUCKETS small integers.
         buckets = [r[0] for r in written.select(BUCKET_COL).distinct().collect()]
-        stored = (spark.read.parquet(blocks_table)
+        # A glob over the touched buckets only: files of other buckets are not even listed.
+        touched_paths = f"{blocks_table}/{BATCH_COL}=*/{BUCKET_COL}={{{','.join(str(b) for b in buckets)}}}"
+        stored = (spark.read.option("basePath", blocks_table).parquet(touched_paths)
                   .filter((F.col(BATCH_COL) <= batch_id) & F.col(BUCKET_COL).isin(buckets))
                   .join(touched, "page_id", "left_semi"))
         values = [c for c in stored.columns if c not in ("block_id", BATCH_COL, BUCKET_COL)]
