@@ -84,9 +84,14 @@ def budget_split(ledger: DataFrame, buckets=None, targets=None) -> DataFrame:
             .withColumn("gap", money(F.col("target") - F.col("actual"))))
 
 
-def emergency_fund(ledger: DataFrame, profiles: DataFrame, fixed_words=None) -> DataFrame:
-    """Average monthly fixed spending over a user's active months, times 3/6 (6/12 self-employed)."""
+def emergency_fund(ledger: DataFrame, profiles: DataFrame, fixed_words=None, fund_months=None) -> DataFrame:
+    """Average monthly fixed spending over a user's active months, times 3/6 (6/12 self-employed).
+
+    ``fund_months`` maps self-employed (True/False) to the (minimum,
+    recommended) number of months; default ``FUND_MONTHS``.
+    """
     fixed_words = fixed_words or FIXED_WORDS
+    fund_months = fund_months or FUND_MONTHS
     tx = valid_transactions(ledger)
     is_fixed = (F.col("kind") == "expense") & _ends_with_any(F.col("category"), fixed_words)
     per_month = tx.groupBy("user_id", "month").agg(
@@ -94,8 +99,8 @@ def emergency_fund(ledger: DataFrame, profiles: DataFrame, fixed_words=None) ->
     per_user = per_month.groupBy("user_id").agg(
         (F.sum("fixed").cast("double") / F.count(F.lit(1))).alias("monthly_fixed"))
     se = F.coalesce(F.col("self_employed"), F.lit(False))
-    lo_e, hi_e = FUND_MONTHS[False]
-    lo_s, hi_s = FUND_MONTHS[True]
+    lo_e, hi_e = fund_months[False]
+    lo_s, hi_s = fund_months[True]
     return (per_user.join(profiles.select("user_id", "self_employed"), "user_id", "left")
             .select("user_id", "monthly_fixed",
                     (F.when(se, lo_s).otherwise(lo_e) * F.col("monthly_fixed")).alias("minimum"),
