@@ -179,3 +179,23 @@ def test_list_tables_against_plain_python(spark, odd):
     names = [n for n, _ in TABLE_COLUMNS]
     want = [(i, "Sin título", f"kb://table/{i}", names[:10], len(names)) for i in ids[:20]]
     assert [g for g in got if g[0] is not None] == want
+
+
+def test_broadcast_only_after_measuring_bytes(spark):
+    import contextlib
+    import io
+    # Made-up mapping and table; automatic broadcasting is off so only the explicit mark counts.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mapping = spark.createDataFrame([("a", "x"), ("b", "y")], "user_id string, new_id string")
+        big = spark.range(1000).selectExpr("CAST(id % 3 AS STRING) AS user_id")
+
+        def plan(m):
+            out = io.StringIO()
+            with contextlib.redirect_stdout(out):
+                big.join(m, "user_id", "left").explain()
+            return out.getvalue()
+        assert "BroadcastHashJoin" in plan(ops.broadcast_if_small(mapping))
+        assert "BroadcastHashJoin" not in plan(ops.broadcast_if_small(mapping, max_bytes=1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
