@@ -20,6 +20,7 @@ from caudal.session import new_run_folder
 # Python objects made from one slice of texts take about ten times its bytes.
 SLICE_BYTES = 4 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0xD1342543DE82EF95)
 
 
 def lower_words(text: bytes | None) -> list[bytes]:
@@ -44,10 +45,11 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
         return hashes
     width = min(width, len(hashes))
     count = len(hashes) - width + 1
-    total = np.full(count, width, np.uint64)
-    for k in range(width):
-        total = mix(total + hashes[k:k + count])
-    return total
+    total = hashes[:count].copy()
+    for k in range(1, width):
+        total *= _STEP
+        total += hashes[k:k + count]
+    return mix(total + np.uint64(width))
 
 
 def text_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list]:
