@@ -15,8 +15,12 @@ mix: neither partitions nor the order of rows matter.
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from caudal.llm.texts import written
 
@@ -139,6 +143,41 @@ def cycled_weights(docs: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0))
             .withColumn("weight", F.get(F.array(*map(F.lit, cycle)), (place % len(cycle)).cast("int"))))
 
 
+def take_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """The words of some rising spans, with the white space of the text between them."""
+    starts = [m.start() for m in re.finditer(WORD, text)]
+    ends = [*starts, len(text)]
+    return "".join(text[ends[start] if start else 0:ends[stop]] for start, stop in spans)
+
+
+def mix_documents(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, max_repeats: int = 2,
+                  seed: int = 0) -> DataFrame:
+    """The mixed documents, with all columns of ``docs`` (doc_id, source, text and others).
+
+    A document that the mix takes twice gives two rows, and a row's text holds only the words taken.
+    Repeated rows count once.  Documents without words are never taken.
+    """
+    key = F.struct(docs["doc_id"], docs["source"], F.xxhash64(docs["text"]).alias("text"))
+    sized = written(docs.select(key.alias("key"), "source", count_words(docs["text"]).alias("size")).distinct(),
+                    "mix-sizes")
+    taken = (mix_sources(sized, weights, total_share, max_repeats, seed=seed)
+             .select(F.col("key").alias("_key"), "spans").where(F.size("spans") > 0))
+
+    @arrow_udf("array<string>")
+    def parts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = []
+        for text, cuts in zip(texts, spans.to_pylist(), strict=True):
+            rows.append([take_words(text.as_py(), [(s["start"], s["stop"]) for s in cuts if s["copies"] >= turn])
+                         for turn in range(1, 1 + max(s["copies"] for s in cuts))])
+        return pa.array(rows, pa.list_(pa.string()))
+
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return (packed.join(taken, F.col("key") == F.col("_key")).withColumn("_copy", copy).where("_copy = 1")
+            .select("doc", F.explode(parts.asNondeterministic()("doc.text", "spans")).alias("_text"))
+            .select(F.col("doc").withField("text", F.col("_text")).alias("doc")).select("doc.*"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 150% of the documents takes from each, with weights 5, 2, 1 by source."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -256,6 +256,20 @@ def group_copies(docs: DataFrame, like: Similarity = Similarity(), block: int =
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def drop_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
+    """``docs`` with one document of each group, that with the smallest doc_id, and all columns.
+
+    Repeated rows are copies.  Documents without words stay.
+    """
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text"))
+    groups = group_copies(docs.select(key.alias("doc_id"), "text"), like)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return (packed.join(first, F.col("key") == F.col("_first")).withColumn("_copy", copy)
+            .where("_copy = 1").select("doc.*"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with at least 85% of their four-word shingles in common."""
     return group_copies(spark.read.parquet(f"{folder}/documents.parquet"), Similarity(4, 85))

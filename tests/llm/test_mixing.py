@@ -4,7 +4,8 @@ import heapq
 
 import pytest
 
-from caudal.llm.mixing import cycled_weights, mix_sources, shard_quotas, source_targets
+from caudal.llm.mixing import (cycled_weights, mix_documents, mix_sources, shard_quotas, source_targets,
+                               take_words)
 
 
 def _apportion(votes: dict[str, float], seats: int) -> dict[str, int]:
@@ -48,3 +49,20 @@ def test_mix_follows_targets_with_odd_rows(spark):
     for (_, target), words in taken.items():
         assert sum(words) == pytest.approx(target, abs=150)
     assert not mix_sources(docs.limit(0), cycled_weights(docs)).collect()
+
+
+def test_mixed_documents_hold_the_words_taken(spark):
+    rows = [(i, "ab"[i % 2], " ".join(f"{i}-{k}" for k in range(50)), i) for i in range(80)]
+    rows += [(500, None, None, 0), (501, "a", "", 0), rows[0]]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size int")
+    mixed = mix_documents(docs, cycled_weights(docs))
+    found = mixed.collect()
+    assert mixed.columns == docs.columns
+    words = {s: sum(len(r.text.split()) for r in found if r.source == s) for s in "ab"}
+    assert words == pytest.approx({"a": 4000, "b": 2000}, abs=64)
+    assert all(w.startswith(f"{r.doc_id}-") for r in found for w in r.text.split())
+
+
+def test_taken_words_keep_their_white_space():
+    assert take_words(" a b\n c ", [(0, 3)]) == " a b\n c "
+    assert take_words("a b\n c d", [(1, 2), (3, 4)]) == "b\n d"

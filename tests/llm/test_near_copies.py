@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from caudal.llm.graphs import components
-from caudal.llm.near_copies import Similarity, group_copies, signatures
+from caudal.llm.near_copies import Similarity, drop_copies, group_copies, signatures
 
 
 def _brute(rows: list[tuple[int, str | None]], width: int, percent: int) -> dict[int, tuple[int, int]]:
@@ -57,6 +57,8 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
     found = sorted((r.component_id or 0, r.n_shingles) for r in group_copies(docs).collect())
     assert found == [(0, 0), (3, 36), (3, 36), (3, 36), (3, 37), (3, 37)]
     assert not group_copies(docs.limit(0)).collect()
+    kept = sorted(drop_copies(docs).collect(), key=str)
+    assert {r.text for r in kept} == {None, text}
 
 
 def test_similar_sets_share_a_signature():
