@@ -32,7 +32,8 @@ def components(edges: DataFrame) -> DataFrame:
     Turns between moving larger and smaller neighbours until every node hangs on its root, which takes
     about the logarithm of the longest path in rounds.  Nodes are integers; loops are ignored.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    edges = written(edges.distinct(), "component-edges")
     state = None
     while True:
         edges = written(_to_smallest(_to_smallest(edges, True), False), "components")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from caudal.llm.texts import written
+from caudal.llm.texts import join_texts, written
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 4_000_000
@@ -158,10 +158,11 @@ def mix_documents(docs: DataFrame, weights: DataFrame, total_share: float = 1.5,
     Repeated rows count once.  Documents without words are never taken.
     """
     key = F.struct(docs["doc_id"], docs["source"], F.xxhash64(docs["text"]).alias("text"))
-    sized = written(docs.select(key.alias("key"), "source", count_words(docs["text"]).alias("size")).distinct(),
-                    "mix-sizes")
-    taken = (mix_sources(sized, weights, total_share, max_repeats, seed=seed)
-             .select(F.col("key").alias("_key"), "spans").where(F.size("spans") > 0))
+    sized = written(docs.select(key.alias("key"), "source", count_words(docs["text"]).alias("size"))
+                    .groupBy("key", "source", "size").agg(F.count("*").alias("rows")), "mix-sizes")
+    mixed = mix_sources(sized.drop("rows"), weights, total_share, max_repeats, seed=seed)
+    taken = (mixed.select(F.col("key").alias("_mixed"), "spans").where(F.size("spans") > 0)
+             .join(sized.select("key", "rows"), F.col("_mixed") == F.col("key")).drop("_mixed"))
 
     @arrow_udf("array<string>")
     def parts(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -171,9 +172,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, total_share: float = 1.5,
                          for turn in range(1, 1 + max(s["copies"] for s in cuts))])
         return pa.array(rows, pa.list_(pa.string()))
 
-    packed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return (packed.join(taken, F.col("key") == F.col("_key")).withColumn("_copy", copy).where("_copy = 1")
+    return (join_texts(docs, key, written(taken, "mix-taken"))
             .select("doc", F.explode(parts.asNondeterministic()("doc.text", "spans")).alias("_text"))
             .select(F.col("doc").withField("text", F.col("_text")).alias("doc")).select("doc.*"))
 

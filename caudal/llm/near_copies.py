@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from caudal.llm.graphs import components
-from caudal.llm.texts import hash_windows, hash_words, list_array, lower_words, mix, text_slices, written
+from caudal.llm.texts import (hash_windows, hash_words, join_texts, list_array, lower_words, mix,
+                              text_slices, written)
+from caudal.operators.records import broadcast_if_small
 
 # Nodes of a group that one task compares with each other.
 BLOCK_NODES = 2_048
@@ -240,7 +242,7 @@ def group_copies(docs: DataFrame, like: Similarity = Similarity(), block: int =
              pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "elements"])
 
     sets = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")))
+            .join(broadcast_if_small(chosen), F.col("doc_id").eqNullSafe(F.col("first_id")))
             .select("root", F.col("node").alias("_node"), elements_of.asNondeterministic()("text").alias("set"))
             .where(F.col("_node") == F.col("set.node"))
             .groupBy(F.col("root").alias("key"), F.col("_node").alias("node"))
@@ -263,11 +265,9 @@ def drop_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """
     key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text"))
     groups = group_copies(docs.select(key.alias("doc_id"), "text"), like)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    packed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return (packed.join(first, F.col("key") == F.col("_first")).withColumn("_copy", copy)
-            .where("_copy = 1").select("doc.*"))
+    first = (groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("key"))
+             .agg(F.count("*").alias("rows")))
+    return join_texts(docs, key, written(first, "copies-kept")).select("doc.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from caudal.llm.texts import hash_windows, hash_words, list_array, lower_words, text_slices, written
+from caudal.operators.records import broadcast_if_small
 
 SEED_WORDS = 5
 SEED_WINDOW = 16
@@ -183,7 +184,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0.8
 
     texts = docs.select(_key(docs).alias("key"), F.col("text").cast("binary").alias("text"))
     wishes = wanted("key", "at", 0).unionByName(wanted("other_key", "other", 1))
-    cuts = (wishes.join(texts, F.col("_key") == F.col("key")).select("id", "side", "start", "stop", "key", "text")
+    cuts = (texts.join(broadcast_if_small(wishes), F.col("_key") == F.col("key")).select("id", "side", "start", "stop", "key", "text")
             .mapInArrow(cut, "id bigint, side int, start int, words binary")
             .groupBy(F.col("id").alias("_id")).agg(*[F.max(F.when(F.col("side") == s, F.struct("start", "words"))).alias(n)
                                                      for s, n in enumerate(("one", "other"))]))
@@ -233,7 +234,7 @@ def drop_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0.8)
                          for t, part in zip(texts, spans, strict=True)], pa.string())
 
     packed = docs.select(F.struct(*docs.columns).alias("doc"), _key(docs).alias("key"))
-    joined = packed.join(written(spans, "passage-spans"), F.col("key") == F.col("_key"), "left")
+    joined = packed.join(broadcast_if_small(written(spans, "passage-spans")), F.col("key") == F.col("_key"), "left")
     left = without.asNondeterministic()(F.col("doc.text").cast("binary"), "_spans")
     same = joined.where("_spans is null").select("doc.*")
     cut = (joined.where("_spans is not null").select("doc", left.alias("_left"))

@@ -12,9 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from caudal.operators.records import broadcast_if_small
 from caudal.session import new_run_folder
 
 # Python objects made from one slice of texts take about ten times its bytes.
@@ -79,3 +81,16 @@ def written(df: DataFrame, job: str) -> DataFrame:
     folder = new_run_folder(df.sparkSession, job)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def join_texts(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+    """Rows (doc, key and the columns of ``chosen``) for the documents whose key is in ``chosen``.
+
+    ``chosen`` has a column key, unique, and rows, the number of documents with it; of these one is taken.
+    While ``chosen`` is small, texts stay where they are read; only repeated rows move to find one of them.
+    """
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key"))
+    joined = packed.join(broadcast_if_small(chosen.withColumnRenamed("key", "_key")), F.col("key") == F.col("_key"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    repeated = joined.where("rows > 1").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+    return joined.where("rows = 1").unionByName(repeated).drop("_key", "rows")
