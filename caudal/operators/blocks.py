@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators.numbering import number_rows
 from caudal.operators.pages import UNTITLED, archive_children
-from caudal.session import checkpoint_root
+from caudal.session import checkpoint_root, use_json_semantics
 
 # Defaults filled into blocks whose specification leaves them out.
 DEFAULT_CODE_LANGUAGE = "plain text"
@@ -50,6 +50,7 @@ def read_page_blocks(listings: DataFrame) -> DataFrame:
     A parent's children may come in several listings (cursor order); the
     position of a block is its place across them.
     """
+    use_json_semantics(listings.sparkSession)
     body = F.try_parse_json("body")
     items = F.try_variant_get(body, "$.results", "array<variant>")
     exploded = listings.select("page_id", "parent_block_id", "cursor", F.posexplode(items).alias("i", "e"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from caudal.functions.text import fold_literal, fold_text, is_blank, ustrip, word_count
 from caudal.functions.toolcalls import compact_json, inline_call, json_object
 from caudal.operators.numbering import number_rows, sum_before
+from caudal.session import use_json_semantics
 
 HISTORY_MESSAGES = 8
 MAX_TURNS = 10
@@ -23,7 +24,7 @@ HISTORY_ROLES = ["user", "assistant"]
 # Answer-style prefixes put before the user's message, by request mode.
 MODE_PREFIXES = {
     "detailed": "Responde de forma detallada, paso a paso y con ejemplos.\n\n",
-    "data_only": "Responde solo con los datos y cifras pedidos, sin explicaciones.\n\n",
+    "data_only": "Quiero una lista breve de importes y fechas; omite todo comentario.\n\n",
 }
 
 # Tools the agent may call, with their required arguments (which are also the only allowed ones).
@@ -57,11 +58,13 @@ STEP_COLUMNS = ("run_id", "step", "content", "tool", "args", "error")
 def distinct_messages(messages: DataFrame, columns=MESSAGE_COLUMNS) -> DataFrame:
     """One row per (conv_id, turn): copies are identical, so a hash ``distinct`` of the
     needed columns removes them without sorting."""
+    use_json_semantics(messages.sparkSession)
     return messages.select(*columns).distinct()
 
 
 def distinct_steps(steps: DataFrame, columns=STEP_COLUMNS) -> DataFrame:
     """One row per (run_id, step), likewise."""
+    use_json_semantics(steps.sparkSession)
     return steps.select(*columns).distinct()
 
 
@@ -177,7 +180,7 @@ def build_chat_prompts(requests: DataFrame, messages: DataFrame, contexts: DataF
     hist = history_windows(messages, n)
     route = route_of()
     system = F.when(route == "personal",
-                    F.concat(F.lit(SYSTEM_TEXTS["personal"]), F.lit("\n\n--- DATOS DEL USUARIO ---\n"),
+                    F.concat(F.lit(SYSTEM_TEXTS["personal"]), F.lit("\n\nResumen de sus cuentas:\n"),
                              F.coalesce(F.col("_ctx"), ustrip("context"))))\
         .otherwise(F.lit(SYSTEM_TEXTS["tools"]))
     history = F.transform(F.coalesce("messages", F.array().cast("array<struct<turn:bigint,role:string,text:string>>")),
@@ -253,7 +256,7 @@ def call_status(tool="tool", args="args", registry: dict[str, list[str]] | None
 
 
 def validate_tool_calls(steps: DataFrame, registry: dict[str, list[str]] | None = None) -> DataFrame:
-    s = distinct_steps(steps).filter(F.col("tool").isNotNull())
+    s = distinct_steps(steps, ("run_id", "step", "tool", "args")).filter(F.col("tool").isNotNull())
     return s.select("run_id", "step", "tool", call_status(registry=registry).alias("status"))
 
 
@@ -267,7 +270,7 @@ def resolve_runs(steps: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     ``max_turns`` steps matter, so at most that many rows per run reach the
     per-run aggregation.
     """
-    s = distinct_steps(steps).select("run_id", "step", "tool", F.coalesce("content", F.lit("")).alias("content"))
+    s = distinct_steps(steps, ("run_id", "step", "tool", "content")).select("run_id", "step", "tool", F.coalesce("content", F.lit("")).alias("content"))
     is_call = F.col("tool").isNotNull() | inline_call("content")["tool"].isNotNull()
     w = Window.partitionBy("run_id").orderBy("step")
     first = (s.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_turns)

@@ -294,8 +294,8 @@ def coerce_typed_rows(rows: DataFrame, columns: list[tuple[str, str]] | None = N
         *[F.when(accepted, c).alias(n) for n, c in outs])
 
 
-def list_tables(tables: DataFrame, table_columns: DataFrame, limit: int = 20, shown: int = 10) -> DataFrame:
-    """Up to ``limit`` tables with their first ``shown`` column names and full column count."""
+def list_tables(tables: DataFrame, table_columns: DataFrame, shown: int = 10) -> DataFrame:
+    """All tables with their first ``shown`` column names and full column count."""
     cols = (table_columns.groupBy("table_id")
             .agg(F.array_sort(F.collect_list(F.struct("pos", "name"))).alias("_c")))
     title = F.when(F.col("title").isNull() | (F.col("title") == ""), F.lit("Sin título")).otherwise(F.col("title"))
@@ -303,5 +303,5 @@ def list_tables(tables: DataFrame, table_columns: DataFrame, limit: int = 20, sh
             .select("table_id", title.alias("title"), "url",
                     F.slice(F.coalesce(F.col("_c.name"), F.array().cast("array<string>")), 1, shown).alias("columns"),
                     F.coalesce(F.size("_c"), F.lit(0)).cast("int").alias("n_columns"))
-            .orderBy("table_id").limit(limit))
+            .orderBy("table_id"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.schemas import TABLES
+from caudal.session import use_json_semantics
 
 
 def table_path(base: str, name: str) -> str:
@@ -27,6 +28,7 @@ class Tables:
     """Lazy access to the raw tables of one folder: ``Tables(spark, base).ledger``."""
 
     def __init__(self, spark: SparkSession, base: str):
+        use_json_semantics(spark)
         self.spark = spark
         self.base = base
 

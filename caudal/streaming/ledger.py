@@ -1,16 +1,9 @@
 """Monthly balances kept current from the ledger read as a stream in arrival order.
 
-Plan: valid rows -> watermark on the arrival time ``written_at`` ->
-``dropDuplicates(tx_id, written_at)`` -> streaming sum by (user_id, month)
-in update mode -> an upsert table of changed user-months per micro-batch.
-
-Re-sent copies are exact copies of a row, arrival time included, so keying
-the de-duplication on (tx_id, written_at) recognises them, and the
-watermark lets the state store forget ids once arrivals have moved past
-them: de-duplication state holds ids of the last ``dedupe_delay`` of
-arrivals, not every id ever seen.  The watermark is on arrival, not on
-``ts``, so rows that arrive months after their ``ts`` still correct their
-month; the aggregation state is one row per user-month.
+Each micro-batch stores its valid rows in a table bucketed by user, and computes the user-months that it
+touched again from all their stored rows, each tx_id once.  However late a row arrives, it corrects its
+month; a copy changes nothing.  A batch reads only the buckets of its own users, and a batch that is
+replayed after a failure writes the same folders again.
 """
 
 from __future__ import annotations
@@ -21,36 +14,55 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caudal.functions.ledger import is_valid, money, month_of, norm_kind
 from caudal.schemas import LEDGER
-from caudal.streaming.upserts import read_latest, write_batch
+from caudal.streaming.upserts import BATCH_COL, read_latest, write_batch
 
 KEYS = ["user_id", "month"]
+# Hash buckets of the stored rows; a micro-batch reads the buckets of its users only.
+USER_BUCKETS = 64
+BUCKET_COL = "_bucket"
 RESULT_SCHEMA = "user_id string, month string, income decimal(18,2), expenses decimal(18,2), balance decimal(18,2)"
 
 
-# How far arrival times may run out of order between files; copies share their arrival time.
-DEDUPE_DELAY = "1 day"
-
-
-def monthly_balance_updates(stream: DataFrame, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    valid = (stream.filter(is_valid())
-             .select("tx_id", "user_id", norm_kind().alias("kind"), "amount", month_of("ts").alias("month"),
-                     "written_at")
-             .withWatermark("written_at", dedupe_delay)
-             .dropDuplicates(["tx_id", "written_at"]))
+def balances(rows: DataFrame) -> DataFrame:
+    """Income, expenses and balance per user and month of rows (tx_id, user_id, month, kind, amount)."""
     income = F.sum(F.when(F.col("kind") == "income", F.col("amount")).otherwise(F.lit(0)))
     expense = F.sum(F.when(F.col("kind") == "expense", F.col("amount")).otherwise(F.lit(0)))
-    return (valid.groupBy(*KEYS)
+    return (rows.distinct().groupBy(*KEYS)
             .agg(money(income).alias("income"), money(expense).alias("expenses"))
             .withColumn("balance", money(F.col("income") - F.col("expenses"))))
 
 
+def _apply_batch(spark: SparkSession, rows_table: str, results: str):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{rows_table}/{BATCH_COL}={batch_id}"
+        valid = batch.filter(is_valid()).select("tx_id", "user_id", month_of("ts").alias("month"),
+                                                norm_kind().alias("kind"), "amount",
+                                                F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).alias(BUCKET_COL))
+        valid.distinct().write.mode("overwrite").partitionBy(BUCKET_COL).parquet(folder)
+        # At most USER_BUCKETS small integers.
+        buckets = [r[0] for r in valid.select(BUCKET_COL).distinct().collect()]
+        if not buckets:
+            return
+        paths = f"{rows_table}/{BATCH_COL}=*/{BUCKET_COL}={{{','.join(map(str, buckets))}}}"
+        stored = (spark.read.option("basePath", rows_table).parquet(paths)
+                  .filter(F.col(BATCH_COL) <= batch_id))
+        touched = stored.filter(F.col(BATCH_COL) == batch_id).select(
+            F.col("user_id").alias("_user"), F.col("month").alias("_month")).distinct()
+        same = F.col("user_id").eqNullSafe(F.col("_user")) & F.col("month").eqNullSafe(F.col("_month"))
+        write_batch(balances(stored.join(touched, same, "left_semi").drop(BATCH_COL, BUCKET_COL)), results, batch_id)
+    return run
+
+
 def start_monthly_balances(spark: SparkSession, source: str, results: str, checkpoint: str,
                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream over the Parquet files arriving in ``source``."""
+    """Start the stream over the Parquet files arriving in ``source``.
+
+    The valid rows are stored beside the results, in ``<results>-rows``.
+    """
     stream = (spark.readStream.schema(LEDGER).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    writer = (monthly_balance_updates(stream).writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, results, batch_id))
+    writer = (stream.writeStream
+              .foreachBatch(_apply_batch(spark, f"{results.rstrip('/')}-rows", results))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

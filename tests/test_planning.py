@@ -39,17 +39,17 @@ def test_worked_examples(spark):
 
 
 def test_score_examples(spark):
-    # Invented credit profiles: history, utilization, age, types, applications.
-    rows = [("u1", (90.0, 45.0, 3.0, 2.0, 1.0)), ("u2", (95.0, 65.0, 4.0, 1.0, 2.0)),
-            ("u3", (95.0, 28.0, 7.0, 2.0, 0.0)), ("u4", (98.0, 15.0, 5.0, 3.0, 0.0)),
-            ("u5", (65.0, 80.0, 1.0, 1.0, 4.0)), ("u6", None)]
+    # Made-up profiles (history, utilization, age, types, applications), scored by hand.
+    rows = [("full", (100.0, 0.0, 20.0, 5.0, 0.0)), ("beyond", (120.0, -10.0, 30.0, 7.0, -1.0)),
+            ("middle", (80.0, 50.0, 10.0, 2.0, 3.0)), ("low", (40.0, 90.0, 2.0, 1.0, 6.0)),
+            ("half", (60.0, 60.0, 8.0, 3.0, 3.0)), ("none", None), ("part", (80.0, None, 10.0, 2.0, 3.0))]
     df = spark.createDataFrame(rows, "user_id string, credit struct<payment_history:double, utilization:double,"
                                      " age_years:double, types:double, applications:double>")
     out = {r.user_id: (r.score, r.band) for r in df.select(
         "user_id", finance.credit_score("credit").alias("score")).withColumn(
         "band", finance.credit_band("score")).collect()}
-    assert out == {"u1": (682, "650-699"), "u2": (649, "580-649"), "u3": (733, "700-749"),
-                   "u4": (758, "750-850"), "u5": (557, "400-579"), "u6": (None, None)}
+    assert out == {"full": (850, "750-850"), "beyond": (850, "750-850"), "middle": (668, "650-699"),
+                   "low": (492, "400-579"), "half": (625, "580-649"), "none": (None, None), "part": (None, None)}
 
 
 def test_financial_context_covers_every_profile(spark, sf001):

@@ -170,17 +170,23 @@ def test_decimal_salary_round_trip(spark):
 
 
 def test_list_tables_against_plain_python(spark, odd):
-    """The first 20 table ids in order, each with the first ten declared column names and the full count."""
+    """All table ids in order, each with the first ten declared column names and the full count."""
     from caudal.operators.records import TABLE_COLUMNS
     from caudal.sources.tables import Tables
     got = [tuple(r) for r in records.list_tables(spark, odd).collect()]
     ids = sorted({r.table_id for r in Tables(spark, odd).row_inserts.select("table_id").collect()
                   if r.table_id is not None})
     names = [n for n, _ in TABLE_COLUMNS]
-    want = [(i, "Sin título", f"kb://table/{i}", names[:10], len(names)) for i in ids[:20]]
+    want = [(i, "Sin título", f"kb://table/{i}", names[:10], len(names)) for i in ids]
     assert [g for g in got if g[0] is not None] == want
 
 
+def test_list_tables_has_no_limit(spark):
+    tables = spark.createDataFrame([(f"t{i:02}", None, "u") for i in range(25)], "table_id string, title string, url string")
+    columns = spark.createDataFrame([("t03", 0, "Name")], "table_id string, pos int, name string")
+    assert [r.n_columns for r in ops.list_tables(tables, columns).collect()] == [0, 0, 0, 1] + [0] * 21
+
+
 def test_broadcast_only_after_measuring_bytes(spark):
     import contextlib
     import io

@@ -1,4 +1,4 @@
-"""The ledger stream forgets de-duplication ids once arrivals have moved past them."""
+"""Streams count every row once, however late it arrives, and keep bounded histories."""
 
 from __future__ import annotations
 
@@ -9,29 +9,23 @@ from caudal.schemas import LEDGER
 from caudal.streaming import ledger as ledger_stream
 
 
-def test_dedupe_state_is_bounded_and_copies_count_once(spark, scratch):
-    # Made-up arrivals: ten days, twenty rows a day, every fifth row re-sent as an exact copy.
-    start = datetime(2026, 1, 1)
+def test_late_rows_and_copies_across_restarts(spark, scratch):
+    """Made-up arrivals: a row a week late, a copy in a later file, and a restart between the files."""
+    start = datetime(2026, 3, 20)
     source, results, checkpoint = f"{scratch}/src", f"{scratch}/res", f"{scratch}/ckpt"
-    total = Decimal(0)
-    for day in range(10):
-        rows = []
-        for i in range(20):
-            arrived = start + timedelta(days=day, minutes=i)
-            row = (f"t{day}-{i}", "u1", "income", Decimal("1.00"), None, None, None,
-                   arrived - timedelta(days=40), arrived)
-            rows.append(row)
-            if i % 5 == 0:
-                rows.append(row)
-            total += Decimal("1.00")
+
+    def row(tx: str, day: int, kind: str = "income") -> tuple:
+        at = start + timedelta(days=day)
+        return (tx, "u1", kind, Decimal("1.00"), None, None, None, start, at)
+
+    files = [[row("a", 0), row("b", 9), row("b", 9)], [row("c", 10), row("a", 0)], [row("late", 2), row("no", 3, "gift")],
+             [row("no", 3, "gift")]]
+    for rows in files:
         spark.createDataFrame(rows, LEDGER).coalesce(1).write.mode("append").parquet(source)
-    query = ledger_stream.start_monthly_balances(spark, source, results, checkpoint)
-    query.awaitTermination()
-    dedupe_rows = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]
-                   if op["operatorName"].startswith("dedupe")]
-    assert dedupe_rows and dedupe_rows[0] < 200
+        ledger_stream.start_monthly_balances(spark, source, results, checkpoint).awaitTermination()
+    ledger_stream.start_monthly_balances(spark, source, results, checkpoint).awaitTermination()
     got = ledger_stream.read_monthly_balances(spark, results).collect()
-    assert sum(r.income for r in got) == total
+    assert [tuple(r) for r in got] == [("u1", "2026-03", Decimal("4.00"), Decimal("0.00"), Decimal("4.00"))]
 
 
 def test_history_keeps_last_turns_of_a_busy_conversation(spark, scratch):
