@@ -35,7 +35,7 @@ from caudal.llm.texts import list_array, text_slices
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 512
 # Kept units and chunks per Python worker; beyond that the memory starts anew.
-MAX_UNITS = 400_000
+MAX_UNITS = 1_000_000
 MAX_CHUNK_BYTES = 48 << 20
 # Characters that the rolling hash sees, and the mean distance between its cuts.
 HASH_CHARS = 8
@@ -60,6 +60,7 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = load_tokenizer(path)
+        self.tokens = {k: token for token, k in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.units: dict[str, bytes] = {}
         self.chunks: dict[bytes, tuple[str, bytes, str]] = {}
         self.chunk_bytes = 0
@@ -78,7 +79,9 @@ class Encoder:
             return []
         if not self.splits_at_white_space(text):
             return [self._library(text)]
-        units = UNIT.findall(text)
+        return self._of_units(UNIT.findall(text))
+
+    def _of_units(self, units: list[str]) -> list[bytes]:
         try:
             return list(map(self.units.__getitem__, units))
         except KeyError:
@@ -148,7 +151,7 @@ class Encoder:
             units = UNIT.findall(text)
             # White space at the end belongs to a word of the next chunk.
             found = (text, b"", "") if len(units) < 3 else (
-                units[0], b"".join(self.parts("".join(units[1:-1]))), units[-1])
+                units[0], b"".join(self._of_units(units[1:-1])), units[-1])
             if self.chunk_bytes > MAX_CHUNK_BYTES:
                 self.chunks.clear()
                 self.chunk_bytes = 0
@@ -168,11 +171,18 @@ class Encoder:
             head, inner, tail = self._content_chunk(text[start:cut])
             join += head
             if tail:
-                parts += self.parts(join)
+                parts += self._of_units(UNIT.findall(join))
                 parts.append(inner)
                 join = tail
             start = cut
-        return np.frombuffer(b"".join(parts + self.parts(join)), np.int32)
+        return np.frombuffer(b"".join(parts + self._of_units(UNIT.findall(join))), np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids, special tokens included, as the library gives it."""
+        if self.tokenizer.decoder is None:
+            # Without a decoder the library puts spaces between the tokens.
+            return " ".join(map(self.tokens.__getitem__, ids.tolist()))
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
 def content_cuts(text: str) -> list[int]:
@@ -233,7 +243,7 @@ def encoded(docs: DataFrame, text: Column, path: str) -> Column:
     def codes(texts: pa.Array) -> pa.Array:
         encoder = _encoder(name)
         ids = [encoder.encode(t) for part in text_slices(texts) for t in part]
-        decoded = [encoder.tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in ids]
+        decoded = [encoder.decode(x) for x in ids]
         return pa.StructArray.from_arrays([list_array(ids, np.int32), pa.array(decoded, pa.string())],
                                           ["ids", "decoded"])
 

@@ -32,6 +32,7 @@ def test_units_and_chunks_match_the_library(name):
     for text in _texts():
         expected = whole.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text).tolist() == expected
+        assert encoder.decode(encoder.encode(text)) == whole.decode(expected, skip_special_tokens=False)
         assert encoder.count(text) == len(expected)
 
 
