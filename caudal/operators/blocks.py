@@ -21,7 +21,9 @@ from caudal.session import checkpoint_root, use_json_semantics
 DEFAULT_CODE_LANGUAGE = "plain text"
 DEFAULT_CALLOUT_ICON = "💡"
 
-RICH_TEXT = "array<struct<plain_text:string,annotations:struct<bold:boolean,code:boolean,color:string>>>"
+RICH_TEXT = ("array<struct<plain_text:string,text:struct<content:string>,"
+             "annotations:struct<bold:boolean,code:boolean,color:string>>>")
+SPANS = "array<struct<text:string,bold:boolean,code:boolean,color:string>>"
 
 
 def resolve_roots(blocks: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -44,28 +46,57 @@ def resolve_roots(blocks: DataFrame, max_rounds: int = 64) -> DataFrame:
     raise ValueError("block parent chains did not end; they may contain a cycle")
 
 
+def _span_text(span: Column) -> Column:
+    """A span's text: listings give ``plain_text``, blocks as they are sent only ``text.content``."""
+    return F.coalesce(span["plain_text"], span["text"]["content"])
+
+
+def _quoted(text: Column) -> Column:
+    listed = F.to_json(F.array(text))
+    return listed.substr(F.lit(2), F.length(listed) - 2)
+
+
+def _payload_attrs(payload: str) -> Column:
+    """Attributes of a block from its payload.
+
+    An icon becomes its emoji or address and a table row's cells a JSON list
+    of their texts; every other field but the texts and nested blocks stays
+    under its name.
+    """
+    fields = F.coalesce(F.try_variant_get(payload, "$", "map<string,variant>"),
+                        F.create_map().cast("map<string,variant>"))
+    plain = F.transform_values(
+        F.map_filter(fields, lambda k, v: ~k.isin("rich_text", "children", "icon", "cells")),
+        lambda k, v: F.try_variant_get(v, "$", "string"))
+    cells = F.transform(F.try_variant_get(payload, "$.cells", f"array<{RICH_TEXT}>"),
+                        lambda cell: _quoted(F.array_join(F.transform(cell, _span_text), "")))
+    shaped = F.create_map(
+        F.lit("icon"), F.coalesce(F.try_variant_get(payload, "$.icon.emoji", "string"),
+                                  F.try_variant_get(payload, "$.icon.external.url", "string")),
+        F.lit("cells"), F.concat(F.lit("["), F.array_join(cells, ", "), F.lit("]")))
+    return F.map_filter(F.map_concat(plain, shaped), lambda k, v: v.isNotNull())
+
+
 def read_page_blocks(listings: DataFrame) -> DataFrame:
     """Flatten listings (page_id, parent_block_id, cursor, body JSON) into ordered block rows.
 
     A parent's children may come in several listings (cursor order); the
-    position of a block is its place across them.
+    position of a block is its place across them.  Code languages, icons,
+    table cells and child-page titles become attributes.
     """
     use_json_semantics(listings.sparkSession)
     body = F.try_parse_json("body")
     items = F.try_variant_get(body, "$.results", "array<variant>")
-    exploded = listings.select("page_id", "parent_block_id", "cursor", F.posexplode(items).alias("i", "e"))
-    entry = F.try_variant_get("e", "$", "map<string,variant>")
-    kind = F.try_variant_get("e", "$.type", "string")
-    payload = F.try_element_at(entry, kind)
+    exploded = (listings.select("page_id", "parent_block_id", "cursor", F.posexplode(items).alias("i", "e"))
+                .withColumn("kind", F.try_variant_get("e", "$.type", "string"))
+                .withColumn("payload", F.try_element_at(F.try_variant_get("e", "$", "map<string,variant>"), "kind")))
     spans = F.transform(
-        F.coalesce(F.try_variant_get(payload, "$.rich_text", RICH_TEXT), F.array().cast(RICH_TEXT)),
-        lambda s: F.struct(s["plain_text"].alias("text"), s["annotations"]["bold"].alias("bold"),
+        F.coalesce(F.try_variant_get("payload", "$.rich_text", RICH_TEXT), F.array().cast(RICH_TEXT)),
+        lambda s: F.struct(_span_text(s).alias("text"), s["annotations"]["bold"].alias("bold"),
                            s["annotations"]["code"].alias("code"), s["annotations"]["color"].alias("color")))
-    attrs = F.try_variant_get(payload, "$.attrs", "map<string,string>")
     rows = exploded.select(
         F.try_variant_get("e", "$.id", "string").alias("block_id"), "page_id", "parent_block_id",
-        "cursor", "i", kind.alias("kind"), spans.alias("spans"),
-        F.coalesce(attrs, F.create_map().cast("map<string,string>")).alias("attrs"))
+        "cursor", "i", "kind", spans.alias("spans"), _payload_attrs("payload").alias("attrs"))
     flat = (number_rows(rows, ["page_id", "parent_block_id"], ["cursor", "i"], "_n")
             .withColumn("pos", (F.col("_n") - 1).cast("bigint")).drop("cursor", "i", "_n"))
     roots = resolve_roots(flat.select("block_id", "parent_block_id"))
@@ -74,12 +105,25 @@ def read_page_blocks(listings: DataFrame) -> DataFrame:
 
 
 def block_listings(blocks: DataFrame, page_size: int = 100) -> DataFrame:
-    """The listing documents a page store returns for these blocks, ``page_size`` per cursor."""
+    """The listing documents a page store returns for these blocks, ``page_size`` per cursor.
+
+    Attributes that the store's payloads have no field for are left out.
+    """
     rich = F.transform("spans", lambda s: F.struct(
         s["text"].alias("plain_text"),
         F.struct(s["bold"].alias("bold"), s["code"].alias("code"), s["color"].alias("color")).alias("annotations")))
+    attrs = F.col("attrs")
+    icon = F.when(attrs["icon"].isNotNull(), F.struct(F.lit("emoji").alias("type"), attrs["icon"].alias("emoji")))
+    cells = F.transform(F.from_json(attrs["cells"], "array<string>"),
+                        lambda c: F.array(F.struct(c.alias("plain_text"))))
+    # Fields without a value are not written.
+    payload = F.struct(
+        rich.alias("rich_text"), attrs["language"].alias("language"), icon.alias("icon"),
+        attrs["title"].alias("title"), cells.alias("cells"), attrs["table_width"].cast("int").alias("table_width"),
+        attrs["has_column_header"].cast("boolean").alias("has_column_header"),
+        attrs["has_row_header"].cast("boolean").alias("has_row_header"))
     head = F.to_json(F.struct(F.col("block_id").alias("id"), F.col("kind").alias("type")))
-    body = F.to_json(F.create_map(F.col("kind"), F.struct(rich.alias("rich_text"), F.col("attrs").alias("attrs"))))
+    body = F.to_json(F.create_map(F.col("kind"), payload))
     entry = F.concat(F.regexp_replace(head, "}$", ""), F.lit(","), F.substring(body, 2, 1 << 30))
     numbered = (number_rows(blocks, ["page_id", "parent_block_id"], ["pos", "block_id"], "_n")
                 .withColumn("_n", F.col("_n") - 1).withColumn("_e", entry))
@@ -109,6 +153,7 @@ def _id(*parts) -> Column:
 def build_rich_pages(specs: DataFrame, parent_id: str) -> tuple[DataFrame, DataFrame]:
     """Pages and blocks from specifications (spec_id, pos, title, blocks).
 
+    A block has a kind, formatted spans, attributes and, for tables, rows.
     Ids are hashed from the specification id and block position, so a
     rebuild gives the same ids.  Table blocks get one ``table_row`` child per
     row, their width taken from the first row.
@@ -127,9 +172,7 @@ def build_rich_pages(specs: DataFrame, parent_id: str) -> tuple[DataFrame, DataF
     width = F.create_map(F.lit("table_width"),
                          F.coalesce(F.size(F.try_element_at("b.rows", F.lit(1))), F.lit(0)).cast("string"))
     table_attrs = F.when(kind == "table", _overlay(attrs, width))
-    spans = F.when(F.col("b.text").isNull(), F.array().cast("array<struct<text:string,bold:boolean,code:boolean,color:string>>")) \
-        .otherwise(F.array(F.struct(F.col("b.text").alias("text"), F.lit(None).cast("boolean").alias("bold"),
-                                    F.lit(None).cast("boolean").alias("code"), F.lit(None).cast("string").alias("color"))))
+    spans = F.coalesce("b.spans", F.array().cast(SPANS))
     block_id = _id(F.col("page_id"), F.col("bpos").cast("string"))
     top = b.select(block_id.alias("block_id"), "page_id", F.lit(None).cast("string").alias("parent_block_id"),
                    block_id.alias("root_block_id"), F.col("bpos").cast("bigint").alias("pos"), kind.alias("kind"),
@@ -139,7 +182,7 @@ def build_rich_pages(specs: DataFrame, parent_id: str) -> tuple[DataFrame, DataF
             .select(_id(F.col("table_id"), F.lit("row"), F.col("rpos").cast("string")).alias("block_id"), "page_id",
                     F.col("table_id").alias("parent_block_id"), F.col("table_id").alias("root_block_id"),
                     F.col("rpos").cast("bigint").alias("pos"), F.lit("table_row").alias("kind"),
-                    F.array().cast("array<struct<text:string,bold:boolean,code:boolean,color:string>>").alias("spans"),
+                    F.array().cast(SPANS).alias("spans"),
                     F.create_map(F.lit("cells"), F.to_json("cells")).alias("attrs")))
     return pages, top.unionByName(rows)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.functions.text import fold_literal, fold_text, is_blank, ustrip, word_count
+from caudal.functions.text import fold_literal, fold_text, is_blank, ustrip, utc_month, word_count
 from caudal.functions.toolcalls import compact_json, inline_call, json_object
 from caudal.operators.numbering import number_rows, sum_before
 from caudal.session import use_json_semantics
@@ -93,9 +93,10 @@ def prepare_messages(requests: DataFrame, prefixes: dict[str, str] | None = None
 
 # --- history ---------------------------------------------------------------------------------
 
-def last_messages(messages: DataFrame, n: int = HISTORY_MESSAGES, roles: list[str] | None = None) -> DataFrame:
+def last_messages(messages: DataFrame, n: int = HISTORY_MESSAGES, roles: list[str] | None = None,
+                  columns=MESSAGE_COLUMNS) -> DataFrame:
     """Each conversation's last n distinct messages (optionally of some roles only)."""
-    m = distinct_messages(messages)
+    m = distinct_messages(messages, columns)
     if roles:
         m = m.filter(F.col("role").isin(*roles))
     w = Window.partitionBy("conv_id").orderBy(F.col("turn").desc())
@@ -158,7 +159,7 @@ def route_of(context="context") -> Column:
 def build_prompt_routes(requests: DataFrame, messages: DataFrame, n: int = HISTORY_MESSAGES) -> DataFrame:
     """Route of each non-blank request and the turns of the history that goes with it."""
     ok, _ = prepare_messages(requests)
-    hist = (last_messages(messages, n, HISTORY_ROLES)
+    hist = (last_messages(messages, n, HISTORY_ROLES, ("conv_id", "turn", "role"))
             .groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("history_turns")))
     route = route_of()
     return (ok.join(hist, "conv_id", "left")
@@ -167,14 +168,20 @@ def build_prompt_routes(requests: DataFrame, messages: DataFrame, n: int = HISTO
                     "message"))
 
 
+def context_months(requests: DataFrame) -> DataFrame:
+    """(user_id, month) of the requests whose prompts carry personal figures."""
+    return (requests.filter(~is_blank("message") & (route_of() == "personal"))
+            .select("user_id", utc_month("ts").alias("month")).distinct())
+
+
 def build_chat_prompts(requests: DataFrame, messages: DataFrame, contexts: DataFrame,
                        n: int = HISTORY_MESSAGES) -> DataFrame:
     """Model-ready message lists: system text, history, then the prefixed user message.
 
-    The personal route appends the user's financial context (from
-    ``contexts``: user_id, context), computed from the ledger rather than
-    taken from the client, to the system text once; the tool route gets the
-    tool-using system text and no figures.
+    The personal route appends the user's financial context in the month of
+    the request (from ``contexts``: user_id, month, context), computed from
+    the ledger rather than taken from the client, to the system text once;
+    the tool route gets the tool-using system text and no figures.
     """
     ok, _ = prepare_messages(requests)
     hist = history_windows(messages, n)
@@ -189,8 +196,8 @@ def build_chat_prompts(requests: DataFrame, messages: DataFrame, contexts: DataF
         F.array(F.struct(F.lit("system").alias("role"), system.alias("content"))),
         history,
         F.array(F.struct(F.lit("user").alias("role"), F.col("prompt").alias("content"))))
-    return (ok.join(hist, "conv_id", "left")
-            .join(contexts.select("user_id", F.col("context").alias("_ctx")), "user_id", "left")
+    return (ok.withColumn("month", utc_month("ts")).join(hist, "conv_id", "left")
+            .join(contexts.select("user_id", "month", F.col("context").alias("_ctx")), ["user_id", "month"], "left")
             .select("request_id", "conv_id", "user_id", route.alias("route"),
                     F.when(route == "personal", ROUTE_MODELS["personal"]).otherwise(ROUTE_MODELS["tools"]).alias("model"),
                     (route == "tools").alias("tools_enabled"), full.alias("messages")))
@@ -200,7 +207,7 @@ def build_chat_prompts(requests: DataFrame, messages: DataFrame, contexts: DataF
 
 def parse_tool_calls(steps: DataFrame, messages: DataFrame) -> DataFrame:
     """Inline calls found in step contents and assistant messages: id, source, tool, args."""
-    s = (distinct_steps(steps)
+    s = (distinct_steps(steps, ("run_id", "step", "content"))
          .filter(F.col("content").contains("<function="))
          .select(F.concat_ws(":", "run_id", F.col("step").cast("string")).alias("id"),
                  F.lit("step").alias("source"), F.col("content").alias("text")))
@@ -232,7 +239,7 @@ def recovery_status(error="error") -> Column:
 
 
 def recover_failed_calls(steps: DataFrame) -> DataFrame:
-    s = distinct_steps(steps).filter(F.col("error").isNotNull())
+    s = distinct_steps(steps, ("run_id", "step", "error")).filter(F.col("error").isNotNull())
     return s.select("run_id", "step", recovery_status().alias("r")).select("run_id", "step", "r.*")
 
 
@@ -313,7 +320,7 @@ def append_exchanges(messages: DataFrame, exchanges: DataFrame) -> DataFrame:
     (ts, message) order.  An exhausted run adds the user message only.
     Returns only the appended rows (conv_id, turn, role, text).
     """
-    last = distinct_messages(messages).groupBy("conv_id").agg(F.max("turn").alias("_last"))
+    last = messages.groupBy("conv_id").agg(F.max("turn").alias("_last"))
     ex = exchanges.select("conv_id", "ts", ustrip("message").alias("message"), "outcome", "answer")
     rows = F.when(F.col("outcome") == "answered",
                   F.array(F.struct(F.lit("user").alias("role"), F.col("message").alias("text")),
@@ -327,3 +334,7 @@ def append_exchanges(messages: DataFrame, exchanges: DataFrame) -> DataFrame:
     return out.select("conv_id", (F.col("_last") + F.col("_before") + F.col("_i") + 1).cast("bigint").alias("turn"),
                       F.col("_r.role").alias("role"), F.col("_r.text").alias("text"))
 
+
+def extended_history(messages: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Every conversation's messages, each once, followed by its exchanges (see ``append_exchanges``)."""
+    return distinct_messages(messages).unionByName(append_exchanges(messages, exchanges))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from caudal.functions import finance
 from caudal.functions.ledger import in_month, is_valid, money, norm_kind
-from caudal.operators.ledger import _signed_sums, totals_and_top_categories
+from caudal.operators.ledger import (_signed_sums, category_month_totals, totals_and_top_categories,
+                                     valid_transactions)
 
 FACTORS = list(finance.SCORE_WEIGHTS)
 
@@ -44,10 +45,23 @@ def financial_context(ledger: DataFrame, profiles: DataFrame, month: str, k: int
           .withColumn("month", F.lit(month)))
     cat = _signed_sums(tx, ["user_id", "month", "category"])
     figures = totals_and_top_categories(cat, ["user_id"], k)
+    return _described(profiles.select("user_id", "credit").join(figures, "user_id", "left")
+                      .withColumn("month", F.lit(month))).drop("month")
+
+
+def monthly_contexts(ledger: DataFrame, profiles: DataFrame, wanted: DataFrame, k: int = 3) -> DataFrame:
+    """The same figures and text for each wanted (user_id, month) of a user with a profile."""
+    figures = totals_and_top_categories(category_month_totals(valid_transactions(ledger)), ["user_id", "month"], k)
+    return _described(wanted.select("user_id", "month").distinct()
+                      .join(profiles.select("user_id", "credit"), "user_id")
+                      .join(figures, ["user_id", "month"], "left"))
+
+
+def _described(figures: DataFrame) -> DataFrame:
+    """Figures of a user and month, completed with the credit profile and a readable text."""
     zero = F.lit(0).cast("decimal(18,2)")
-    base = (profiles.select("user_id", "credit")
-            .join(figures, "user_id", "left")
-            .select("user_id",
+    base = (figures
+            .select("user_id", "month",
                     F.coalesce("income", zero).alias("income"),
                     F.coalesce("expenses", zero).alias("expenses"),
                     F.coalesce("top_categories", F.array().cast("array<string>")).alias("top_categories"),
@@ -61,8 +75,8 @@ def financial_context(ledger: DataFrame, profiles: DataFrame, month: str, k: int
 
     context = F.concat_ws(
         "\n",
-        F.concat(F.lit(f"Ingresos {month}: $"), fmt("income")),
-        F.concat(F.lit(f"Gastos {month}: $"), fmt("expenses")),
+        F.concat(F.lit("Ingresos "), F.col("month"), F.lit(": $"), fmt("income")),
+        F.concat(F.lit("Gastos "), F.col("month"), F.lit(": $"), fmt("expenses")),
         F.concat(F.lit("Balance: $"), fmt("balance")),
         F.concat(F.lit("Categorías principales: "),
                  F.when(F.size("top_categories") > 0, F.array_join("top_categories", ", "))
@@ -72,5 +86,5 @@ def financial_context(ledger: DataFrame, profiles: DataFrame, month: str, k: int
                  F.coalesce(F.concat(F.format_number("utilization", 1), F.lit("%")), F.lit("n/d"))),
         F.concat(F.lit("Historial de pagos: "),
                  F.coalesce(F.concat(F.format_number("payment_history", 1), F.lit("%")), F.lit("n/d"))))
-    return base.select("user_id", "income", "expenses", "balance", "top_categories", "score",
+    return base.select("user_id", "month", "income", "expenses", "balance", "top_categories", "score",
                        "utilization", "payment_history", context.alias("context"))

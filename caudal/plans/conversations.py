@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.operators import conversations as ops
-from caudal.operators.credit import financial_context
+from caudal.operators.credit import monthly_contexts
 from caudal.session import new_run_folder
 from caudal.sources.sinks import write_parquet
 from caudal.sources.tables import Tables
@@ -37,10 +37,10 @@ def build_prompts_routes(spark: SparkSession, base: str) -> DataFrame:
     return ops.build_prompt_routes(t.chat_requests, t.chat_messages)
 
 
-def build_chat_prompts(spark: SparkSession, base: str, month: str = "2026-06") -> DataFrame:
-    """Prompts with history and each user's financial context for ``month``."""
+def build_chat_prompts(spark: SparkSession, base: str) -> DataFrame:
+    """Prompts with history and the user's financial context in the month of the request."""
     t = Tables(spark, base)
-    contexts = financial_context(t.ledger, t.profiles, month).select("user_id", "context")
+    contexts = monthly_contexts(t.ledger, t.profiles, ops.context_months(t.chat_requests))
     return ops.build_chat_prompts(t.chat_requests, t.chat_messages, contexts)
 
 
@@ -66,3 +66,10 @@ def agent_log_report(spark: SparkSession, base: str, out: str | None = None) ->
     out = out or new_run_folder(spark, "agent_log_report")
     write_parquet(ops.agent_log_report(Tables(spark, base).agent_steps), out)
     return spark.read.parquet(out)
+
+
+def append_exchanges(messages: DataFrame, exchanges: DataFrame, out: str | None = None) -> DataFrame:
+    """Write a new snapshot of the chat history that ends with the exchanges, and return it."""
+    out = out or new_run_folder(messages.sparkSession, "append_exchanges")
+    write_parquet(ops.extended_history(messages, exchanges), out)
+    return messages.sparkSession.read.parquet(out)

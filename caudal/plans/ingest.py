@@ -44,7 +44,7 @@ def run_ingest(spark: SparkSession, file_pages: DataFrame, out: str, parent_id:
     write_parquet(pages, f"{out}/kb_pages")
     write_parquet(blocks, f"{out}/kb_blocks")
     written = spark.read.parquet(f"{out}/kb_blocks")
-    write_json_lines(ops.export_block_batches(written, batch), f"{out}/block_batches")
+    write_json_lines(ops.upload_batches(written, batch), f"{out}/block_batches")
     return chunks
 
 

@@ -73,7 +73,9 @@ def test_prompts_agree_with_routes_history_and_context(spark, odd):
     prompts = {r.request_id: r for r in conversations.build_chat_prompts(spark, odd).collect()}
     routes = {r.request_id: r for r in conversations.build_prompts_routes(spark, odd).collect()}
     prepared = {r.request_id: r.prompt for r in conv_ops.prepare_messages(t.chat_requests)[0].collect()}
-    contexts = {r.user_id: r.context for r in planning.financial_context(spark, odd).collect()}
+    months = {r.request_id: r.ts.strftime("%Y-%m") for r in t.chat_requests.dropna(subset=["ts"]).collect()}
+    contexts = {(r.user_id, month): r.context for month in set(months.values())
+                for r in planning.financial_context(spark, odd, month).collect()}
     texts = {(r.conv_id, r.turn): (r.role, r.text or "")
              for r in conv_ops.distinct_messages(t.chat_messages).collect()}
     assert prompts and set(prompts) == set(routes) == set(prepared)
@@ -83,8 +85,9 @@ def test_prompts_agree_with_routes_history_and_context(spark, odd):
         assert [(m.role, m.content) for m in p.messages[1:-1]] == [texts[(p.conv_id, turn)]
                                                                   for turn in route.history_turns]
         assert p.messages[-1].content == prepared[rid]
-        if p.route == "personal" and p.user_id in contexts:
-            assert p.messages[0].content.endswith(contexts[p.user_id])
+        key = (p.user_id, months.get(rid))
+        if p.route == "personal" and key in contexts:
+            assert p.messages[0].content.endswith(contexts[key])
 
 
 @pytest.mark.parametrize("split", [False, True])
@@ -118,6 +121,8 @@ def test_append_exchanges_against_plain_python(spark, monkeypatch, split):
             want.append((c, nxt + 1, "assistant", answer))
         last[c] = want[-1][1]
     assert got == sorted(want)
+    history_after = conv_ops.extended_history(msgs, ex).collect()
+    assert sorted(map(tuple, history_after)) == sorted({*history, *want})
 
 
 def test_audit_limits_per_conversation(spark):

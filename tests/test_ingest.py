@@ -80,6 +80,11 @@ def test_ingest_writes_pages_blocks_and_batches(spark, sf001, scratch):
     assert blocks.filter("kind = 'callout' AND pos = 0").count() == n_docs
     assert batches.agg(F.sum("n_blocks")).first()[0] == blocks.count()
     assert batches.agg(F.max("n_blocks")).first()[0] <= 5
+    # The batches hold whole blocks in document order.
+    sent = batches.select("page_id", "batch_no", F.posexplode("blocks").alias("i", "b")).select(
+        "page_id", (F.col("batch_no") * 5 + F.col("i")).alias("pos"), "b.block_id", "b.kind", "b.spans.text")
+    stored = blocks.select("page_id", "pos", "block_id", "kind", "spans.text")
+    assert sent.exceptAll(stored).count() == 0 and stored.exceptAll(sent).count() == 0
 
 
 def test_scan_takes_files_and_skips_missing_paths(spark, tmp_path):

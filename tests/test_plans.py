@@ -37,6 +37,12 @@ def test_ledger_is_read_once(spark, sf001, build):
     assert _scans(_plan(build(Tables(spark, sf001))), "ledger") == 1
 
 
+def test_ingest_reads_the_pages_once(spark, sf001):
+    from caudal.operators.ingest import document_chunks
+    plan = _plan(document_chunks(Tables(spark, sf001).file_pages))
+    assert _scans(plan, "file_pages") == 1 and "Join" not in plan
+
+
 def test_month_filter_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(ledger.filter_transactions(spark, sf001, None, "2026-03", None))
     scan = re.search(r"^\(\d+\) Scan parquet.*?(?=^\(\d+\)|\Z)", plan, flags=re.M | re.S).group(0)
