@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -135,13 +135,16 @@ def _chained(docs: DataFrame) -> DataFrame:
                          for path in chain(list(zip(ats, others, strict=True))) if len(path) > 1])
         return pa.array(rows, pa.list_(pa.list_(link)))
 
-    marked = (docs.select("doc_id", _key(docs).alias("key"),
-                          seeded.asNondeterministic()(docs["text"].cast("binary")).alias("s"))
+    marked = (written(docs.select("doc_id", _key(docs).alias("key"),
+                                  seeded.asNondeterministic()(docs["text"].cast("binary")).alias("s")), "passage-seeds")
               .select("doc_id", "key", F.explode(F.arrays_zip("s.seeds", "s.places")).alias("s"))
               .select("doc_id", "key", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at")))
-    order = Window.partitionBy("seed").orderBy("doc_id", "key", "at")
-    linked = (marked.withColumn("first", F.first(F.struct("doc_id", "key", "at")).over(order))
-              .where(F.col("key") != F.col("first.key")))
+    # A seed that very many documents share is aggregated in every task first, and the join back splits it.
+    firsts = (marked.groupBy(F.col("seed").alias("_seed"))
+              .agg(F.min(F.struct("doc_id", "key", "at")).alias("first"),
+                   (F.min("key") < F.max("key")).alias("_several"))
+              .where("_several").drop("_several"))
+    linked = marked.join(firsts, F.col("seed") == F.col("_seed")).where(F.col("key") != F.col("first.key"))
     return (linked.groupBy("key", F.col("first.key").alias("other_key"))
             .agg(F.first("doc_id").alias("doc_id"), F.first("first.doc_id").alias("other_id"),
                  F.collect_list(F.struct("at", F.col("first.at").alias("other"))).alias("links"))
