@@ -140,10 +140,11 @@ def _chained(docs: DataFrame) -> DataFrame:
               .select("doc_id", "key", F.explode(F.arrays_zip("s.seeds", "s.places")).alias("s"))
               .select("doc_id", "key", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at")))
     # A seed that very many documents share is aggregated in every task first, and the join back splits it.
-    firsts = (marked.groupBy(F.col("seed").alias("_seed"))
-              .agg(F.min(F.struct("doc_id", "key", "at")).alias("first"),
-                   (F.min("key") < F.max("key")).alias("_several"))
-              .where("_several").drop("_several"))
+    # Written apart: only a join of two plain shuffles can be split.
+    firsts = written(marked.groupBy(F.col("seed").alias("_seed"))
+                     .agg(F.min(F.struct("doc_id", "key", "at")).alias("first"),
+                          (F.min("key") < F.max("key")).alias("_several"))
+                     .where("_several").drop("_several"), "passage-firsts")
     linked = marked.join(firsts, F.col("seed") == F.col("_seed")).where(F.col("key") != F.col("first.key"))
     return (linked.groupBy("key", F.col("first.key").alias("other_key"))
             .agg(F.first("doc_id").alias("doc_id"), F.first("first.doc_id").alias("other_id"),
