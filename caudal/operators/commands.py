@@ -46,11 +46,15 @@ def _spans(text_col):
                             F.lit(False).alias("code"), F.lit(None).cast("string").alias("color")))
 
 
-def create_pages(steps: DataFrame, parent_id: str = ROOT_PARENT) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(calls with their new page ids, new kb_pages rows, one paragraph block per page)."""
-    calls = (logged_calls(steps, "create_page", ["title", "content"])
-             .withColumn("page_id", new_page_id("run_id", "step"))
-             .withColumn("parent_id", F.lit(parent_id)))
+def created_pages(steps: DataFrame, parent_id: str = ROOT_PARENT) -> DataFrame:
+    """Create calls with the ids of their new pages."""
+    return (logged_calls(steps, "create_page", ["title", "content"])
+            .select("run_id", "step", new_page_id("run_id", "step").alias("page_id"),
+                    F.lit(parent_id).alias("parent_id"), "title", "content"))
+
+
+def created_rows(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new kb_pages rows, one paragraph block per page) of create calls."""
     pages = calls.select("page_id", "parent_id", F.lit(0).cast("bigint").alias("pos"), "title",
                          F.concat(F.lit("kb://page/"), F.col("page_id")).alias("url"),
                          F.lit(False).alias("archived"))
@@ -60,26 +64,27 @@ def create_pages(steps: DataFrame, parent_id: str = ROOT_PARENT) -> tuple[DataFr
                           F.lit(0).cast("bigint").alias("pos"), F.lit("paragraph").alias("kind"),
                           _spans("content").alias("spans"),
                           F.create_map().cast("map<string,string>").alias("attrs"))
-    out = calls.select("run_id", "step", "page_id", "parent_id", "title", "content")
-    return out, pages, blocks
+    return pages, blocks
 
 
-def append_bullets(steps: DataFrame, pages: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted calls with the position of their new bullet, the new kb_blocks snapshot)."""
+def placed_bullets(steps: DataFrame, pages: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Accepted append calls with the position of their new bullet."""
     calls = (logged_calls(steps, "append_to_page", ["page_id", "content"])
              .join(pages.select("page_id"), "page_id", "left_semi"))
     last = (blocks.filter(F.col("parent_block_id").isNull())
             .groupBy("page_id").agg(F.max("pos").alias("_last")))
     placed = (number_rows(calls.join(last, "page_id", "left"), ["page_id"], CALL_ORDER, "_rank")
               .withColumn("pos", (F.coalesce("_last", F.lit(-1)) + F.col("_rank")).cast("bigint")))
-    out = placed.select("run_id", "step", "page_id", "pos", F.lit("bulleted_list_item").alias("kind"),
-                        F.col("content").alias("text"))
-    new_blocks = placed.select(_block_id("append", "run_id", "step").alias("block_id"), "page_id",
-                               F.lit(None).cast("string").alias("parent_block_id"),
-                               _block_id("append", "run_id", "step").alias("root_block_id"), "pos",
-                               F.lit("bulleted_list_item").alias("kind"), _spans("content").alias("spans"),
-                               F.create_map().cast("map<string,string>").alias("attrs"))
-    return out, blocks.unionByName(new_blocks)
+    return placed.select("run_id", "step", "page_id", "pos", F.lit("bulleted_list_item").alias("kind"),
+                         F.col("content").alias("text"))
+
+
+def bullet_blocks(bullets: DataFrame) -> DataFrame:
+    """The kb_blocks rows of placed bullets."""
+    return bullets.select(_block_id("append", "run_id", "step").alias("block_id"), "page_id",
+                          F.lit(None).cast("string").alias("parent_block_id"),
+                          _block_id("append", "run_id", "step").alias("root_block_id"), "pos", "kind",
+                          _spans("text").alias("spans"), F.create_map().cast("map<string,string>").alias("attrs"))
 
 
 def latest_updates(steps: DataFrame, pages: DataFrame) -> DataFrame:

@@ -60,21 +60,24 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def create_pages(spark: SparkSession, base: str, parent_id: str = cmd.ROOT_PARENT,
                  out: str | None = None) -> DataFrame:
-    """Create the pages of logged create calls; writes new kb_pages and kb_blocks snapshots."""
+    """Create the pages of logged create calls; writes the calls and new kb_pages and kb_blocks snapshots."""
     t = Tables(spark, base)
     out = out or new_run_folder(spark, "create_pages")
-    calls, pages, blocks = cmd.create_pages(t.agent_steps, parent_id)
+    write_parquet(cmd.created_pages(t.agent_steps, parent_id), f"{out}/calls")
+    calls = spark.read.parquet(f"{out}/calls")
+    pages, blocks = cmd.created_rows(calls)
     write_parquet(t.kb_pages.unionByName(pages), f"{out}/kb_pages")
     write_parquet(t.kb_blocks.unionByName(blocks), f"{out}/kb_blocks")
     return calls
 
 
 def append_bullets(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Append the bullets of logged append calls; writes a new kb_blocks snapshot."""
+    """Append the bullets of logged append calls; writes the calls and a new kb_blocks snapshot."""
     t = Tables(spark, base)
     out = out or new_run_folder(spark, "append_bullets")
-    calls, snapshot = cmd.append_bullets(t.agent_steps, t.kb_pages, t.kb_blocks)
-    write_parquet(snapshot, f"{out}/kb_blocks")
+    write_parquet(cmd.placed_bullets(t.agent_steps, t.kb_pages, t.kb_blocks), f"{out}/calls")
+    calls = spark.read.parquet(f"{out}/calls")
+    write_parquet(t.kb_blocks.unionByName(cmd.bullet_blocks(calls)), f"{out}/kb_blocks")
     return calls
 
 

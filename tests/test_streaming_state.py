@@ -52,3 +52,20 @@ def test_history_keeps_last_turns_of_a_busy_conversation(spark, scratch):
            for r in history.read_chat_history(spark, f"{scratch}/res").collect()}
     want = {c: [(t, *turns[t]) for t in sorted(turns)[-8:]] for c, turns in seen.items()}
     assert got == want
+
+
+def test_reset_clears_a_conversation(spark, scratch):
+    from caudal.schemas import CHAT_MESSAGES
+    from caudal.streaming import history
+    # Made-up messages: a reset after turn 1, then a late message from before it and a new one.
+    at = datetime(2026, 1, 1)
+    files = [[("c", 0, "user", "a"), ("c", 1, "assistant", "b"), ("d", 0, "user", "x")],
+             [("c", 2, "reset", None)], [("c", 1, "assistant", "b"), ("c", 3, "user", "e")]]
+    found = []
+    for rows in files:
+        spark.createDataFrame([r + (at, at) for r in rows], CHAT_MESSAGES).coalesce(1) \
+            .write.mode("append").parquet(f"{scratch}/msgs")
+        history.start_chat_history(spark, f"{scratch}/msgs", f"{scratch}/res", f"{scratch}/ckpt").awaitTermination()
+        found.append({r.conv_id: [m.text for m in r.messages]
+                      for r in history.read_chat_history(spark, f"{scratch}/res").collect()})
+    assert found == [{"c": ["a", "b"], "d": ["x"]}, {"c": [], "d": ["x"]}, {"c": ["e"], "d": ["x"]}]
