@@ -39,6 +39,9 @@ TOOL_REGISTRY = {
     "insert_row": ["table_id", "properties"],
 }
 
+# Seconds after which the app stops waiting for an answer.
+ANSWER_TIMEOUT = 15.0
+
 # Words per answer before it counts as too long, and terms an answer must not mention.
 WORD_LIMIT = 100
 AUDIT_TERMS = ["function", "herramienta", "json", "api"]
@@ -114,6 +117,38 @@ def history_windows(messages: DataFrame, n: int = HISTORY_MESSAGES) -> DataFrame
             .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("messages")))
 
 
+def answer_waits(messages: DataFrame) -> DataFrame:
+    """(day, wait) per user message: its UTC day and the microseconds until the answer, null without one.
+
+    The answer is the next user or assistant message, if that is the assistant's.  Numbered messages
+    meet their successor in one aggregation, which spreads even a very long conversation.
+    """
+    talk = (distinct_messages(messages, ("conv_id", "turn", "role", "ts"))
+            .filter(F.col("role").isin(*HISTORY_ROLES)))
+    asked = F.col("role") == "user"
+    pairs = (number_rows(talk, ["conv_id"], ["turn"], "_n")
+             .groupBy("conv_id", F.when(asked, F.col("_n")).otherwise(F.col("_n") - 1).alias("_n"))
+             .agg(F.max(F.when(asked, F.col("ts"))).alias("asked"), F.max(F.when(~asked, F.col("ts"))).alias("answered"))
+             .filter(F.col("asked").isNotNull()))
+    return pairs.select(F.to_date(F.to_utc_timestamp("asked", F.current_timezone())).alias("day"),
+                        (F.unix_micros("answered") - F.unix_micros("asked")).alias("wait"))
+
+
+def response_times(waits: DataFrame, timeout_seconds: float = ANSWER_TIMEOUT) -> DataFrame:
+    """Per day: questions, those unanswered or answered too late, and the mean and 95th percentile wait."""
+    late = F.col("wait") > int(timeout_seconds * 1_000_000)
+    days = waits.groupBy("day").agg(
+        F.count("*").alias("n_questions"), F.count_if(F.col("wait").isNull()).alias("n_unanswered"),
+        F.count_if(late).alias("n_timeouts"), (F.avg("wait") / 1_000_000).alias("mean_seconds"))
+    # Equal waits are counted first, and running sums split a day with very many different ones.
+    counted = waits.filter(F.col("wait").isNotNull()).groupBy("day", "wait").agg(F.count("*").alias("n"))
+    totals = counted.groupBy(F.col("day").alias("_day")).agg(F.sum("n").alias("_all"))
+    reached = (sum_before(counted, ["day"], ["wait"], "n", "_before").join(totals, F.col("day") == F.col("_day"))
+               .filter(100 * (F.col("_before") + F.col("n")) >= 95 * F.col("_all"))
+               .groupBy("_day").agg((F.min("wait") / 1_000_000).alias("p95_seconds")))
+    return days.join(reached, F.col("day") == F.col("_day"), "left").drop("_day")
+
+
 def list_chats(threads: DataFrame, messages: DataFrame, preview_chars: int = 80) -> DataFrame:
     """Each user's chats newest first, with message count and a preview of the last message."""
     m = distinct_messages(messages)

@@ -14,16 +14,21 @@ second shuffle to a few rows per user-month and partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.ledger import (amount_ok, in_month, is_valid, kind_ok, money, month_of,
                                      norm_kind, sign_of)
+from caudal.functions.text import WS, fold_text, is_blank, ustrip
 from caudal.schemas import MONEY
 
 
 ANALYTIC_COLUMNS = ("user_id", "kind", "amount", "category")
 
+# The categories that the app offers: an emoji, a space and a word.
+KNOWN_CATEGORIES = ["💼 Nómina", "💻 Honorarios", "🎁 Regalo", "🏠 Vivienda", "🍽️ Comida", "🚌 Transporte",
+                    "💡 Servicios", "🎬 Ocio", "👕 Ropa", "🩺 Salud", "📚 Educación", "📈 Inversiones", "💳 Deudas"]
+
 
 def valid_transactions(ledger: DataFrame, columns=ANALYTIC_COLUMNS) -> DataFrame:
     """Valid ledger rows, one per ``tx_id``: tx_id, month and ``columns`` (kind normalised).
@@ -145,6 +150,57 @@ def recent_transactions(ledger: DataFrame, month: str, k: int = 5) -> DataFrame:
             .select("user_id", F.col("rank").cast("int"), "tx_id", "ts", "kind", "amount"))
 
 
+def merchant_key(description="description") -> Column:
+    """Who was paid: the description without accents, emoji, case and extra space; null if nothing is left."""
+    folded = fold_text(F.regexp_replace(description, WS, " "))
+    return F.nullif(F.trim(F.regexp_replace(folded, " +", " ")), F.lit(""))
+
+
+def merchant_spend(ledger: DataFrame) -> DataFrame:
+    """Expenses per merchant and month, with each merchant's months and overall sum.
+
+    Expenses without a usable description form one group, under null.  Sums per user come first, so
+    a merchant that everybody pays is spread over many tasks; the window sees one row per month.
+    """
+    tx = (valid_transactions(ledger.withColumn("merchant", merchant_key()),
+                             ("user_id", "kind", "amount", "merchant"))
+          .filter(F.col("kind") == "expense"))
+    by_user = tx.groupBy("merchant", "month", "user_id").agg(F.sum("amount").alias("total"),
+                                                             F.count("*").alias("n_payments"))
+    by_month = by_user.groupBy("merchant", "month").agg(
+        money(F.sum("total")).alias("total"), F.sum("n_payments").alias("n_payments"),
+        F.count("*").alias("n_users"))
+    merchant = Window.partitionBy("merchant")
+    return (by_month.withColumn("n_months", F.count("*").over(merchant))
+            .withColumn("merchant_total", money(F.sum("total").over(merchant))))
+
+
+def repaired_category(known: list[str] | None = None) -> Column:
+    """(category, repair) of a ledger row: the known category that was meant, and what told so.
+
+    ``repair`` is 'none' for a known category, 'text' where case, outer space or a missing emoji was
+    wrong, 'emoji' where only the row's emoji is left, and 'unknown' where the category stays as it is.
+    """
+    known = known or KNOWN_CATEGORIES
+    texts = {t.lower(): c for c in known for t in (c, c.split(" ", 1)[1])}
+    emojis = {c.split(" ", 1)[0]: c for c in known}
+
+    def lookup(table: dict[str, str], key: Column) -> Column:
+        return F.try_element_at(F.create_map(*[F.lit(x) for pair in table.items() for x in pair]), key)
+
+    category = F.col("category")
+    by_text = lookup(texts, F.lower(ustrip(category)))
+    by_emoji = F.when(is_blank(category), lookup(emojis, ustrip("emoji")))
+
+    def outcome(value: Column, repair: str) -> Column:
+        return F.struct(value.alias("category"), F.lit(repair).alias("repair"))
+
+    return (F.when(category.isin(*known), outcome(category, "none"))
+            .when(by_text.isNotNull(), outcome(by_text, "text"))
+            .when(by_emoji.isNotNull(), outcome(by_emoji, "emoji"))
+            .otherwise(outcome(category, "unknown")))
+
+
 def quarantine_reason():
     return (F.when(~kind_ok(), F.lit("bad_kind"))
             .when(~amount_ok(), F.lit("bad_amount")))

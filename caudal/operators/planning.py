@@ -66,9 +66,14 @@ def month_index(month="month") -> Column:
 
 def budget_split(ledger: DataFrame, buckets=None, targets=None) -> DataFrame:
     """Needs, wants and savings spending per user-month against 50/30/20 of income."""
+    return split_budget(valid_transactions(ledger), buckets, targets)
+
+
+def split_budget(tx: DataFrame, buckets=None, targets=None) -> DataFrame:
+    """``budget_split`` of valid transactions (user_id, month, kind, amount, category)."""
     buckets = buckets or BUCKET_WORDS
     targets = targets or BUCKET_TARGETS
-    tx = valid_transactions(ledger).withColumn("bucket", bucket_of("category", buckets))
+    tx = tx.withColumn("bucket", bucket_of("category", buckets))
     zero = F.lit(0)
     aggs = [money(F.sum(F.when(F.col("kind") == "income", F.col("amount")).otherwise(zero))).alias("income")]
     for b in targets:
@@ -198,6 +203,25 @@ def savings_goals(profiles: DataFrame) -> DataFrame:
                     plain.alias("plain_payment"), horizon.alias("horizon"))
 
 
+def goal_feasibility(profiles: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Whether what a user has left each month covers the payments for all their goals together.
+
+    Goals without a target, term or rate, or with a term of no months, are left out, and so are users
+    without any other.  ``capacity`` is the mean monthly balance over months with transactions; without
+    any it is null, and so is ``achievable``.
+    """
+    usable = F.filter("goals", lambda g: g["target"].isNotNull() & (g["months"] > 0) & g["annual_pct"].isNotNull())
+    payments = F.transform("usable", lambda g: finance.goal_payment(g["target"], g["months"], g["annual_pct"]))
+    goals = (profiles.select("user_id", usable.alias("usable")).filter(F.size("usable") > 0)
+             .select("user_id", F.size("usable").alias("n_goals"),
+                     F.aggregate(payments, F.lit(0.0), lambda total, p: total + p).alias("needed")))
+    months = _signed_sums(valid_transactions(ledger, ("user_id", "kind", "amount")), ["user_id", "month"])
+    left = months.groupBy("user_id").agg(
+        (F.sum(F.col("income") - F.col("expenses")).cast("double") / F.count("*")).alias("capacity"))
+    return (goals.join(left, "user_id", "left")
+            .withColumn("achievable", F.col("needed") <= F.col("capacity")))
+
+
 def rate_metrics(profiles: DataFrame, inflation_pct: float = INFLATION_PCT) -> DataFrame:
     """Real rate and rule-of-72 doubling time of every distinct plan and goal rate."""
     none = F.array().cast("array<double>")

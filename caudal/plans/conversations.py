@@ -32,6 +32,13 @@ def audit_responses(spark: SparkSession, base: str) -> DataFrame:
     return ops.audit_responses(Tables(spark, base).chat_messages)
 
 
+def response_time_report(spark: SparkSession, base: str, timeout_seconds: float = ops.ANSWER_TIMEOUT) -> DataFrame:
+    """Waits are written once, as the day's figures and its percentile both read them."""
+    out = new_run_folder(spark, "response_time_report")
+    write_parquet(ops.answer_waits(Tables(spark, base).chat_messages), out)
+    return ops.response_times(spark.read.parquet(out), timeout_seconds)
+
+
 def build_prompts_routes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return ops.build_prompt_routes(t.chat_requests, t.chat_messages)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from caudal.operators import commands as cmd
 from caudal.operators import pages as ops
+from caudal.operators.publishing import page_requests
 from caudal.session import new_run_folder
-from caudal.sources.sinks import write_parquet
+from caudal.sources.sinks import write_json_lines, write_parquet
 from caudal.sources.tables import Tables
 
 # Search queries of a scheduled relevance check: (query_id, query text).
@@ -38,6 +39,21 @@ def page_paths(spark: SparkSession, base: str) -> DataFrame:
     return ops.page_paths(Tables(spark, base).kb_pages)
 
 
+def audit_knowledge_base(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ops.audit_pages(t.kb_pages, t.kb_blocks)
+
+
+def publish_pages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the requests that recreate the live pages as JSON lines, in order within each page."""
+    t = Tables(spark, base)
+    out = out or new_run_folder(spark, "publish_pages")
+    requests = page_requests(t.kb_pages, t.kb_blocks)
+    order = ["page_id", "request_no"]
+    write_json_lines(requests.repartitionByRange(*order).sortWithinPartitions(*order), out)
+    return spark.read.schema(requests.schema).json(out)
+
+
 def build_index_pages(spark: SparkSession, base: str) -> DataFrame:
     return ops.index_entries(Tables(spark, base).kb_pages)
 

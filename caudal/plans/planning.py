@@ -59,6 +59,11 @@ def savings_goals(spark: SparkSession, base: str) -> DataFrame:
     return pl.savings_goals(Tables(spark, base).profiles)
 
 
+def goal_feasibility(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return pl.goal_feasibility(t.profiles, t.ledger)
+
+
 def rate_metrics(spark: SparkSession, base: str) -> DataFrame:
     return pl.rate_metrics(Tables(spark, base).profiles)
 

@@ -1,73 +1,90 @@
-"""Monthly balances kept current from the ledger read as a stream in arrival order.
+"""Monthly balances and budget alerts kept current from the ledger read as a stream in arrival order.
 
 Each micro-batch stores its valid rows in a table bucketed by user, and computes the user-months that it
-touched again from all their stored rows, each tx_id once.  However late a row arrives, it corrects its
+touched again from all their stored rows, each tx_id once.  An alert that no longer holds is withdrawn with that.  However late a row arrives, it corrects its
 month; a copy changes nothing.  A batch reads only the buckets of its own users, and a batch that is
 replayed after a failure writes the same folders again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caudal.functions.ledger import is_valid, money, month_of, norm_kind
+from caudal.operators.planning import split_budget
 from caudal.schemas import LEDGER
-from caudal.streaming.upserts import BATCH_COL, read_latest, write_batch
+from caudal.streaming.upserts import BATCH_COL, BUCKET_COL, earlier_rows, read_latest, store_rows, write_batch
 
 KEYS = ["user_id", "month"]
-# Hash buckets of the stored rows; a micro-batch reads the buckets of its users only.
-USER_BUCKETS = 64
-BUCKET_COL = "_bucket"
 RESULT_SCHEMA = "user_id string, month string, income decimal(18,2), expenses decimal(18,2), balance decimal(18,2)"
+ALERT_SCHEMA = ("user_id string, month string, "
+                "alerts array<struct<bucket:string,actual:decimal(18,2),target:decimal(18,2),excess:decimal(18,2)>>")
 
 
 def balances(rows: DataFrame) -> DataFrame:
     """Income, expenses and balance per user and month of rows (tx_id, user_id, month, kind, amount)."""
     income = F.sum(F.when(F.col("kind") == "income", F.col("amount")).otherwise(F.lit(0)))
     expense = F.sum(F.when(F.col("kind") == "expense", F.col("amount")).otherwise(F.lit(0)))
-    return (rows.distinct().groupBy(*KEYS)
+    return (rows.drop("category").distinct().groupBy(*KEYS)
             .agg(money(income).alias("income"), money(expense).alias("expenses"))
             .withColumn("balance", money(F.col("income") - F.col("expenses"))))
 
 
-def _apply_batch(spark: SparkSession, rows_table: str, results: str):
+def budget_alerts(rows: DataFrame) -> DataFrame:
+    """The budget buckets above their target per user and month, none included, so that alerts can end."""
+    excess = F.when(F.col("actual") > F.col("target"),
+                    F.struct("bucket", "actual", "target", money(F.col("actual") - F.col("target")).alias("excess")))
+    return split_budget(rows.distinct()).groupBy(*KEYS).agg(F.array_sort(F.collect_list(excess)).alias("alerts"))
+
+
+def _apply_batch(spark: SparkSession, rows_table: str, results: str, view: Callable[[DataFrame], DataFrame]):
     def run(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{rows_table}/{BATCH_COL}={batch_id}"
         valid = batch.filter(is_valid()).select("tx_id", "user_id", month_of("ts").alias("month"),
-                                                norm_kind().alias("kind"), "amount",
-                                                F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).alias(BUCKET_COL))
-        valid.distinct().write.mode("overwrite").partitionBy(BUCKET_COL).parquet(folder)
-        # At most USER_BUCKETS small integers.
-        buckets = [r[0] for r in valid.select(BUCKET_COL).distinct().collect()]
-        if not buckets:
+                                                norm_kind().alias("kind"), "amount", "category")
+        new = store_rows(valid.distinct(), "user_id", rows_table, batch_id)
+        if new.isEmpty():
             return
-        paths = f"{rows_table}/{BATCH_COL}=*/{BUCKET_COL}={{{','.join(map(str, buckets))}}}"
-        stored = (spark.read.option("basePath", rows_table).parquet(paths)
-                  .filter(F.col(BATCH_COL) <= batch_id))
-        touched = stored.filter(F.col(BATCH_COL) == batch_id).select(
-            F.col("user_id").alias("_user"), F.col("month").alias("_month")).distinct()
-        same = F.col("user_id").eqNullSafe(F.col("_user")) & F.col("month").eqNullSafe(F.col("_month"))
-        write_batch(balances(stored.join(touched, same, "left_semi").drop(BATCH_COL, BUCKET_COL)), results, batch_id)
+        touched = new.select(*KEYS).distinct()
+        stored = new.unionByName(earlier_rows(new, rows_table, batch_id).drop(BATCH_COL)).drop(BUCKET_COL)
+        write_batch(view(stored.join(touched, KEYS, "left_semi")), results, batch_id)
     return run
 
 
-def start_monthly_balances(spark: SparkSession, source: str, results: str, checkpoint: str,
-                           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream over the Parquet files arriving in ``source``.
-
-    The valid rows are stored beside the results, in ``<results>-rows``.
-    """
+def _start(spark: SparkSession, source: str, results: str, checkpoint: str, view: Callable[[DataFrame], DataFrame],
+           files_per_batch: int, available_now: bool) -> StreamingQuery:
     stream = (spark.readStream.schema(LEDGER).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
     writer = (stream.writeStream
-              .foreachBatch(_apply_batch(spark, f"{results.rstrip('/')}-rows", results))
+              .foreachBatch(_apply_batch(spark, f"{results.rstrip('/')}-rows", results, view))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def start_monthly_balances(spark: SparkSession, source: str, results: str, checkpoint: str,
+                           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the stream over the Parquet files arriving in ``source``.
+
+    The valid rows are stored beside the results, in ``<results>-rows``.
+    """
+    return _start(spark, source, results, checkpoint, balances, files_per_batch, available_now)
+
+
+def start_budget_alerts(spark: SparkSession, source: str, results: str, checkpoint: str,
+                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the stream of alerts, likewise."""
+    return _start(spark, source, results, checkpoint, budget_alerts, files_per_batch, available_now)
+
+
 def read_monthly_balances(spark: SparkSession, results: str) -> DataFrame:
     return read_latest(spark, results, KEYS, RESULT_SCHEMA).select(
         "user_id", "month", "income", "expenses", "balance")
+
+
+def read_budget_alerts(spark: SparkSession, results: str) -> DataFrame:
+    """One row per budget bucket that is above its target now."""
+    return read_latest(spark, results, KEYS, ALERT_SCHEMA).select("user_id", "month", F.inline("alerts"))

@@ -1,11 +1,11 @@
 """Page text kept current as block edits arrive, re-rendering only the pages touched.
 
-Each micro-batch (1) stores its block rows in a block table versioned by
-batch and bucketed by a hash of the page id, (2) re-renders just the pages
-those rows belong to, from the latest version of every block of those
-pages, and (3) upserts their text.  A page's text is therefore always the
-render of its current blocks.  The bucket is a partition column, so step (2)
-reads only the buckets of the touched pages, not every stored block.
+Each micro-batch (1) stores the latest version of its blocks in a table bucketed by a hash of the page id,
+(2) renders the touched pages from the latest version of each of their blocks, and (3) upserts their text.
+
+A block may move to another page.  A second table, bucketed by block id, tells where each block was before;
+the page that it left gets a row that marks it as gone, and is rendered again.  Buckets are partition
+columns, so a batch reads only those of its own pages and blocks.
 """
 
 from __future__ import annotations
@@ -16,34 +16,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caudal.operators.pages import render_lines
 from caudal.schemas import KB_BLOCKS
-from caudal.streaming.upserts import BATCH_COL, read_latest, write_batch
-
+from caudal.streaming.upserts import BATCH_COL, earlier_rows, read_latest, store_rows, write_batch
 
-# Hash buckets of the stored block table; a micro-batch reads the buckets of its pages only.
-PAGE_BUCKETS = 64
-BUCKET_COL = "_bucket"
+# Where a row stands in the order of arrival: the time and name of its file, and its place there.
+ARRIVAL = ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"]
 
 
 def _apply_batch(spark: SparkSession, blocks_table: str, texts: str):
+    homes_table = f"{blocks_table.rstrip('/')}-homes"
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{blocks_table}/{BATCH_COL}={batch_id}"
-        # One writer per bucket: at most PAGE_BUCKETS files per micro-batch.
-        bucketed = batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64("page_id"), F.lit(PAGE_BUCKETS)))
-        bucketed.repartition(BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(folder)
-        written = spark.read.parquet(folder)
-        touched = written.select("page_id").distinct()
-        # At most PAGE_BUCKETS small integers.
-        buckets = [r[0] for r in written.select(BUCKET_COL).distinct().collect()]
-        # A glob over the touched buckets only: files of other buckets are not even listed.
-        touched_paths = f"{blocks_table}/{BATCH_COL}=*/{BUCKET_COL}={{{','.join(str(b) for b in buckets)}}}"
-        stored = (spark.read.option("basePath", blocks_table).parquet(touched_paths)
-                  .filter((F.col(BATCH_COL) <= batch_id) & F.col(BUCKET_COL).isin(buckets))
-                  .join(touched, "page_id", "left_semi"))
-        values = [c for c in stored.columns if c not in ("block_id", BATCH_COL, BUCKET_COL)]
-        page_blocks = (stored.groupBy("block_id")
-                       .agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_r"))
-                       .select("block_id", "_r.*"))
-        rendered = touched.join(render_lines(page_blocks), "page_id", "left").select(
+        columns = [c for c in batch.columns if c != "_arrival"]
+        latest = (batch.groupBy("block_id").agg(F.max_by(F.struct(*columns), "_arrival").alias("_r")).select("_r.*"))
+        homes = store_rows(latest.select("block_id", "page_id"), "block_id", homes_table, batch_id)
+        if homes.isEmpty():
+            return
+        earlier = (earlier_rows(homes, homes_table, batch_id).groupBy("block_id")
+                   .agg(F.max_by("page_id", BATCH_COL).alias("_left")))
+        left = homes.join(earlier, "block_id").filter("page_id <> _left").select("block_id", F.col("_left").alias("page_id"))
+        rows = latest.withColumn("_gone", F.lit(False)).unionByName(left.withColumn("_gone", F.lit(True)), True)
+        new = store_rows(rows, "page_id", blocks_table, batch_id)
+
+        touched = new.select("page_id").distinct()
+        versions = (new.withColumn(BATCH_COL, F.lit(batch_id))
+                    .unionByName(earlier_rows(new, blocks_table, batch_id).join(touched, "page_id", "left_semi")))
+        current = (versions.groupBy("page_id", "block_id")
+                   .agg(F.max_by(F.struct(*[c for c in columns if c not in ("page_id", "block_id")], "_gone"),
+                                 BATCH_COL).alias("_r"))
+                   .select("page_id", "block_id", "_r.*").filter("not _gone"))
+        rendered = touched.join(render_lines(current), "page_id", "left").select(
             "page_id", F.coalesce("text", F.lit("")).alias("text"))
         write_batch(rendered, texts, batch_id)
     return run
@@ -51,8 +52,9 @@ def _apply_batch(spark: SparkSession, blocks_table: str, texts: str):
 
 def start_page_text(spark: SparkSession, source: str, blocks_table: str, texts: str, checkpoint: str,
                     files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the stream over the Parquet files of block rows arriving in ``source``; later rows replace earlier ones."""
     stream = (spark.readStream.schema(KB_BLOCKS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+              .parquet(source).select("*", F.struct(*ARRIVAL).alias("_arrival")))
     writer = (stream.writeStream.foreachBatch(_apply_batch(spark, blocks_table, texts))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -65,5 +67,3 @@ def read_page_text(spark: SparkSession, pages: DataFrame, texts: str) -> DataFra
     return (pages.filter(~F.col("archived")).select("page_id")
             .join(latest, "page_id", "left")
             .select("page_id", F.coalesce("text", F.lit("")).alias("text")))
-
-

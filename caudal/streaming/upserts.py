@@ -15,12 +15,32 @@ from pyspark.sql import functions as F
 from caudal.sources.sinks import path_exists
 
 BATCH_COL = "_batch"
+# Stored rows fall into buckets by a hash of their key, so that a batch reads back only those of its own keys.
+# Every batch writes a file for each bucket that it touches.
+BUCKETS = 16
+BUCKET_COL = "_bucket"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
 
 
+def store_rows(rows: DataFrame, key: str, table: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows into their buckets and read them back.  A large bucket is split over tasks."""
+    folder = f"{table}/{BATCH_COL}={batch_id}"
+    bucketed = rows.withColumn(BUCKET_COL, F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
+    bucketed.repartitionByRange(BUCKET_COL, key).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(folder)
+    return rows.sparkSession.read.schema(bucketed.schema).parquet(folder)
+
+
+def earlier_rows(batch: DataFrame, table: str, before: int) -> DataFrame:
+    """The rows that batches before ``before`` stored in the buckets of ``batch``."""
+    # At most BUCKETS small integers.  Files of other buckets are not even listed.
+    buckets = [r[0] for r in batch.select(BUCKET_COL).distinct().collect()]
+    paths = f"{table}/{BATCH_COL}=*/{BUCKET_COL}={{{','.join(map(str, buckets))}}}"
+    return batch.sparkSession.read.option("basePath", table).parquet(paths).filter(F.col(BATCH_COL) < before)
+
+
 def read_latest(spark: SparkSession, table: str, keys: list[str], schema: str | None = None,
                 up_to: int | None = None) -> DataFrame:
     """Latest row per key across all batches written so far (optionally only up to a batch)."""

@@ -13,7 +13,8 @@ from caudal.plans import conversations, planning, reference_sql
 from tests.oracle import assert_same
 
 VIEWS = ["prepare_messages", "trim_history", "list_chats", "audit_responses", "build_prompts_routes",
-         "parse_tool_calls", "recover_failed_calls", "validate_tool_calls", "resolve_runs", "agent_log_report"]
+         "parse_tool_calls", "recover_failed_calls", "validate_tool_calls", "resolve_runs", "agent_log_report",
+         "response_time_report"]
 
 
 @pytest.mark.parametrize("name", VIEWS)

@@ -14,7 +14,7 @@ from tests.oracle import assert_same
 VIEWS = ["credit_score", "band_credit_scores", "credit_factors", "budget_split", "emergency_fund",
          "recurring_expenses", "trailing_spend", "cashflow_streaks", "rank_debts",
          "project_investments", "savings_goals", "rate_metrics", "compare_instruments",
-         "retirement_contributions"]
+         "retirement_contributions", "goal_feasibility"]
 
 
 @pytest.mark.parametrize("name", VIEWS)

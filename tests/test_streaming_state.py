@@ -69,3 +69,38 @@ def test_reset_clears_a_conversation(spark, scratch):
         found.append({r.conv_id: [m.text for m in r.messages]
                       for r in history.read_chat_history(spark, f"{scratch}/res").collect()})
     assert found == [{"c": ["a", "b"], "d": ["x"]}, {"c": [], "d": ["x"]}, {"c": ["e"], "d": ["x"]}]
+
+
+def test_alerts_end_when_later_income_covers_the_spending(spark, scratch):
+    """Made-up arrivals: spending on wants above its target, then late income that raises the target."""
+    at = datetime(2026, 3, 5)
+    files = [[("i1", "u1", "income", Decimal("100.00"), None), ("e1", "u1", "expense", Decimal("40.00"), "🎬 Ocio")],
+             [("e1", "u1", "expense", Decimal("40.00"), "🎬 Ocio")], [("i2", "u1", "income", Decimal("50.00"), None)]]
+    found = []
+    for rows in files:
+        full = [(tx, user, kind, amount, None, category, None, at, at) for tx, user, kind, amount, category in rows]
+        spark.createDataFrame(full, LEDGER).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        ledger_stream.start_budget_alerts(spark, f"{scratch}/src", f"{scratch}/res", f"{scratch}/ckpt").awaitTermination()
+        found.append([tuple(r) for r in ledger_stream.read_budget_alerts(spark, f"{scratch}/res").collect()])
+    alert = ("u1", "2026-03", "wants", Decimal("40.00"), Decimal("30.00"), Decimal("10.00"))
+    assert found == [[alert], [alert], []]
+
+
+def test_a_block_that_moves_leaves_its_old_page(spark, scratch):
+    """Made-up edits: a block of page a moves to b and back; two versions of a block arrive in one file."""
+    from caudal.schemas import KB_BLOCKS, KB_PAGES
+    from caudal.streaming import pages as page_stream
+
+    def block(name: str, page: str, text: str) -> tuple:
+        return (name, page, None, name, 0, "paragraph", [(text, None, None, None)], {})
+
+    pages = spark.createDataFrame([(p, None, 0, p, p, False) for p in "ab"], KB_PAGES)
+    files = [[block("1", "a", "one"), block("2", "a", "old"), block("2", "a", "two")], [block("1", "b", "moved")],
+             [block("1", "a", "back")]]
+    found = []
+    for rows in files:
+        spark.createDataFrame(rows, KB_BLOCKS).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        page_stream.start_page_text(spark, f"{scratch}/src", f"{scratch}/blocks", f"{scratch}/texts",
+                                    f"{scratch}/ckpt").awaitTermination()
+        found.append({r.page_id: r.text for r in page_stream.read_page_text(spark, pages, f"{scratch}/texts").collect()})
+    assert found == [{"a": "one\ntwo", "b": ""}, {"a": "two", "b": "moved"}, {"a": "back\ntwo", "b": ""}]
