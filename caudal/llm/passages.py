@@ -1,13 +1,13 @@
 """Passages that several documents share, word for word or with small changes.
 
-1. Of every 16 neighbouring five-word seeds the one with the smallest hash is kept, so any 20 equal words
-   share a seed.  A seed links each of its documents to the first one that has it, which makes one link
-   per place instead of all pairs.
+1. Every few neighbouring words are a seed, short enough that a passage with the allowed changes shares
+   several.  A seed links each of its documents to the first one that has it, which makes one link per place
+   instead of all pairs.
 2. The links between two documents are chained in order: a chain may skip words at a cost, and a Fenwick
    tree finds the best chain that each link can continue.
 3. The words around every chain are fetched from both documents and aligned: between two links of one
-   diagonal word by word, between diagonals with one gap at the best place, and beyond the ends as long as
-   more words agree than not.
+   diagonal word by word, between diagonals with one gap at the best place.  The longest stretches in which
+   enough words agree are the passages.
 """
 
 from __future__ import annotations
@@ -21,27 +21,76 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from caudal.llm.texts import hash_windows, hash_words, list_array, lower_words, text_slices, written
+from caudal.llm.texts import hash_windows, hash_words, lower_words, text_slices, written
 from caudal.operators.records import broadcast_if_small
 
 SEED_WORDS = 5
-SEED_WINDOW = 16
+# Seeds are compared within buckets, of which each must fit in memory.
+BUCKETS = 4096
 # A link is worth as much as skipping 40 words in both documents costs.
 SEED_WORTH = 16.0
 SKIP_COST = 0.2
-MARGIN = 32
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+PACKED = {"low": np.uint32, "high": np.uint8, "step": np.uint8, "steps": np.int64, "at": np.uint16, "ats": np.uint16,
+          "span": np.uint16}
+
+
+def seed_words(min_words: int, min_equal: float) -> int:
+    """The longest seed of which any passage shares two, however its changed words are placed."""
+    changed = int(min_words * (1 - min_equal) + 1e-9)
+    return max(1, min(SEED_WORDS, (min_words - 1) // (changed + 1)))
+
+
+def pack(hashes: np.ndarray, ranks: np.ndarray, ats: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with the hashes in it, their documents, places and lengths as bytes."""
+    buckets = (hashes >> np.uint64(52)).astype(np.int32)
+    order = np.argsort(buckets, kind="stable")
+    buckets, hashes, ranks, ats, spans = (x[order] for x in (buckets, hashes, ranks, ats, spans))
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    # Steps between documents are small numbers, and bytes that are mostly zero compress well.
+    steps = np.diff(ranks, prepend=0)
+    steps[starts] = ranks[starts]
+    parts = (hashes, hashes >> np.uint64(32), steps & 255, steps >> 8, ats, ats >> 16, spans)
+    ends = np.append(starts, len(buckets))
+    columns = [pa.array(buckets[starts])]
+    for part, kind in zip(parts, PACKED.values(), strict=True):
+        columns.append(pa.Array.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer((ends * np.dtype(kind).itemsize).astype(np.int64)),
+            pa.py_buffer(part.astype(kind))]).cast(pa.binary()))
+    return pa.RecordBatch.from_arrays(columns, ["bucket", *PACKED])
+
+
+def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, documents, places and lengths of the rows of one bucket."""
+    low, high, step, steps, at, ats, span = (
+        np.frombuffer(b"".join(table.column(name).to_pylist()), kind).astype(np.int64) for name, kind in PACKED.items())
+    sizes = np.array([len(x) for x in table.column("high").to_pylist()])
+    ranks = np.cumsum(steps * 256 + step)
+    before = np.concatenate([[0], ranks[np.cumsum(sizes)[:-1] - 1]])
+    return high << 32 | low, ranks - np.repeat(before, sizes), ats << 16 | at, span
+
+
+def first_places(packed: DataFrame) -> DataFrame:
+    """Every place of a hash that several documents have, with the first document's place.
+
+    Columns: rank, at, span, hash, other, other_at and other_span.
+    """
 
+    def matched(table: pa.Table) -> pa.Table:
+        hashes, ranks, ats, spans = unpack(table)
+        order = np.lexsort((ats, ranks, hashes))
+        hashes, ranks, ats, spans = (x[order] for x in (hashes, ranks, ats, spans))
+        starts = np.flatnonzero(np.diff(hashes, prepend=-1))
+        sizes = np.diff(np.append(starts, len(hashes)))
+        several = np.repeat(ranks[starts] != ranks[starts + sizes - 1], sizes)
+        first = np.repeat(starts, sizes)[several]
+        bucket = table.column("bucket")[0].as_py()
+        return pa.table({"rank": ranks[several], "at": ats[several].astype(np.int32), "span": spans[several].astype(np.int32),
+                         "hash": hashes[several] | bucket << 40, "other": ranks[first],
+                         "other_at": ats[first].astype(np.int32), "other_span": spans[first].astype(np.int32)})
 
-def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and places of a text's seeds; none for texts shorter than a seed."""
-    if len(words) < SEED_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
-    hashes = hash_windows(hash_words(words), SEED_WORDS)
-    width = min(SEED_WINDOW, len(hashes))
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes, width).argmin(1)
-    places = np.unique(lowest + np.arange(len(lowest)))
-    return hashes[places].view(np.int64), places.astype(np.int32)
+    return packed.groupBy("bucket").applyInArrow(
+        matched, "rank bigint, at int, span int, hash bigint, other bigint, other_at int, other_span int")
 
 
 def chain(links: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -83,20 +132,49 @@ def chain(links: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return chains
 
 
-def align(one: np.ndarray, other: np.ndarray, links: Sequence[tuple[int, int]]) -> tuple[int, int, int, int, int]:
-    """(start, stop, other start, other stop, equal words) of the passage along a chain of links."""
-
-    def reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-        """How far to go while equal words outweigh others two to one, and how many are equal."""
-        size = min(len(a), len(b))
-        equal = a[:size] == b[:size]
-        gains = np.concatenate([[0], np.cumsum(np.where(equal, 1, -2))])
-        far = int(gains.argmax())
-        return far, int(equal[:far].sum())
+def stretches(equal: np.ndarray, min_words: int, min_equal: float) -> list[tuple[int, int]]:
+    """The stretches of at least ``min_words`` of which ``min_equal`` are equal, without overlaps.
 
-    (x, y), total = links[0], 0
-    back, equal = reach(one[:x][::-1], other[:y][::-1])
-    start, other_start, total = x - back, y - back, equal
+    Each is the longest in its part, less the ends in which others outweigh equal words one to two.
+    """
+    count = np.concatenate([[0], np.cumsum(equal)])
+    over = count - min_equal * np.arange(len(count)) + 1e-9 * np.arange(len(count))
+    gains = 3 * count - 2 * np.arange(len(count))
+    found, parts = [], [(0, len(equal))]
+    while parts:
+        low, high = parts.pop()
+        if high - low < min_words:
+            continue
+        # A stretch has enough equal words if ``over`` does not fall from its start to its end.
+        here = over[low:high + 1]
+        begins = np.searchsorted(-np.minimum.accumulate(here), -here)
+        size = np.arange(len(here)) - begins
+        stop = int(size.argmax())
+        if size[stop] < min_words:
+            continue
+        start, stop = low + int(begins[stop]), low + stop
+        inner = gains[start:stop + 1]
+        last = int((inner - np.minimum.accumulate(inner)).argmax())
+        first = int(inner[:last + 1].argmin())
+        tight = start + first, start + last
+        if last - first < min_words:
+            at = np.arange(max(start, tight[1] - min_words), min(tight[0], stop - min_words) + 1)
+            best = int(at[(count[at + min_words] - count[at]).argmax()])
+            tight = best, best + min_words
+        if over[tight[1]] >= over[tight[0]]:
+            start, stop = tight
+        found.append((start, stop))
+        parts += [(low, start), (stop, high)]
+    return sorted(found)
+
+
+def align(one: np.ndarray, other: np.ndarray, links: Sequence[tuple[int, int]], min_words: int = 50,
+          min_equal: float = 0.8) -> list[tuple[int, int, int, int, int]]:
+    """(start, stop, other start, other stop, equal words) of the passages along a chain of links."""
+    x, y = links[0]
+    back = min(x, y)
+    begin = x - back
+    places, equal = [np.arange(y - back, y)], [one[begin:x] == other[y - back:y]]
     for next_x, next_y in links[1:]:
         width, height = next_x - x, next_y - y
         size = min(width, height)
@@ -105,10 +183,15 @@ def align(one: np.ndarray, other: np.ndarray, links: Sequence[tuple[int, int]])
         # Words before the gap follow the first link, words after it the next one.
         before = np.concatenate([[0], np.cumsum(first)])
         after = np.concatenate([np.cumsum(last[::-1])[::-1], [0]])
-        total += int((before + after).max())
+        gap = int((before + after).argmax())
+        places += [np.arange(y, y + gap), np.full(width - size, y + gap), np.arange(next_y - size + gap, next_y)]
+        equal += [first[:gap], np.zeros(width - size, bool), last[gap:]]
         x, y = next_x, next_y
-    ahead, equal = reach(one[x:], other[y:])
-    return start, x + ahead, other_start, y + ahead, total + equal
+    ahead = min(len(one) - x, len(other) - y)
+    path = np.concatenate([*places, np.arange(y, y + ahead)])
+    same = np.concatenate([*equal, one[x:x + ahead] == other[y:y + ahead]])
+    return [(begin + start, begin + stop, int(path[start]), int(path[stop - 1]) + 1, int(same[start:stop].sum()))
+            for start, stop in stretches(same, min_words, min_equal)]
 
 
 def _key(docs: DataFrame) -> Column:
@@ -116,14 +199,26 @@ def _key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def _chained(docs: DataFrame) -> DataFrame:
+def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
     """Chains of links to earlier documents: id, key, doc_id, other_key, other_id and links."""
+    size = seed_words(min_words, min_equal)
+    packed = "bucket int, " + ", ".join(f"{name} binary" for name in PACKED)
+    ranks = written(docs.select("doc_id", _key(docs).alias("key")).distinct()
+                    .orderBy(F.col("doc_id").asc_nulls_first(), "key")
+                    .withColumn("rank", F.monotonically_increasing_id()), "passage-ranks")
 
-    @arrow_udf("struct<seeds:array<bigint>,places:array<int>>")
-    def seeded(texts: pa.Array) -> pa.Array:
-        found = [seeds(lower_words(t)) for part in text_slices(texts) for t in part]
-        return pa.StructArray.from_arrays([list_array([h for h, _ in found], np.int64),
-                                           list_array([p for _, p in found], np.int32)], ["seeds", "places"])
+    def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, at = batch.column(0).to_numpy(), 0
+            for texts in text_slices(batch.column(1)):
+                found = [hash_windows(hash_words(w), size) if len(w) >= size else np.empty(0, np.uint64)
+                         for w in map(lower_words, texts)]
+                counts = np.array([len(f) for f in found])
+                if counts.any():
+                    places = np.concatenate([np.arange(n) for n in counts])
+                    yield pack(np.concatenate(found), np.repeat(owners[at:at + len(texts)], counts), places,
+                               np.zeros_like(places))
+                at += len(texts)
 
     @arrow_udf("array<array<struct<at:int,other:int>>>")
     def chains(places: pa.Array) -> pa.Array:
@@ -131,27 +226,21 @@ def _chained(docs: DataFrame) -> DataFrame:
         rows = []
         for links in places:
             ats, others = links.values.field("at").to_pylist(), links.values.field("other").to_pylist()
-            rows.append([[{"at": x, "other": y} for x, y in path]
-                         for path in chain(list(zip(ats, others, strict=True))) if len(path) > 1])
+            found = set(zip(ats, others, strict=True))
+            # Of neighbours on one diagonal, the ends and some between carry a chain as far as all would.
+            ends = [(x, y) for x, y in found
+                    if x % 16 == 0 or (x - 1, y - 1) not in found or (x + 1, y + 1) not in found]
+            rows.append([[{"at": x, "other": y} for x, y in path] for path in chain(ends) if len(path) > 1])
         return pa.array(rows, pa.list_(pa.list_(link)))
 
-    marked = (written(docs.select("doc_id", _key(docs).alias("key"),
-                                  seeded.asNondeterministic()(docs["text"].cast("binary")).alias("s")), "passage-seeds")
-              .select("doc_id", "key", F.explode(F.arrays_zip("s.seeds", "s.places")).alias("s"))
-              .select("doc_id", "key", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at")))
-    # A seed that very many documents share is aggregated in every task first, and the join back splits it.
-    # Written apart: only a join of two plain shuffles can be split.
-    firsts = written(marked.groupBy(F.col("seed").alias("_seed"))
-                     .agg(F.min(F.struct("doc_id", "key", "at")).alias("first"),
-                          (F.min("key") < F.max("key")).alias("_several"))
-                     .where("_several").drop("_several"), "passage-firsts")
-    linked = marked.join(firsts, F.col("seed") == F.col("_seed")).where(F.col("key") != F.col("first.key"))
-    return (linked.groupBy("key", F.col("first.key").alias("other_key"))
-            .agg(F.first("doc_id").alias("doc_id"), F.first("first.doc_id").alias("other_id"),
-                 F.collect_list(F.struct("at", F.col("first.at").alias("other"))).alias("links"))
-            .where(F.size("links") > 1)
-            .select("key", "doc_id", "other_key", "other_id",
-                    F.posexplode(chains.asNondeterministic()("links")).alias("number", "links"))
+    texts = (docs.select(_key(docs).alias("_key"), F.col("text").cast("binary").alias("text"))
+             .join(broadcast_if_small(ranks.select("key", "rank")), F.col("_key") == F.col("key")).select("rank", "text"))
+    seeds = written(first_places(texts.mapInArrow(seeded, packed)), "passage-seeds")
+    links = (seeds.where("rank != other").select("rank", "other", F.struct("at", F.col("other_at").alias("other")).alias("link")))
+    found = (links.groupBy("rank", "other").agg(F.collect_list("link").alias("links")).where(F.size("links") > 1)
+             .select("rank", "other", F.posexplode(chains.asNondeterministic()("links")).alias("number", "links")))
+    others = ranks.select(F.col("rank").alias("other"), F.col("key").alias("other_key"), F.col("doc_id").alias("other_id"))
+    return (found.join(ranks, "rank").join(others, "other").drop("rank", "other")
             .withColumn("id", F.xxhash64("key", "other_key", "number")))
 
 
@@ -163,13 +252,13 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0.8
     which ``min_equal`` agree; A-Z count as a-z.  Null, empty and shorter texts have none.  Repeated rows
     are one document.
     """
-    chains = written(_chained(docs), "passage-chains")
+    chains = written(_chained(docs, min_words, min_equal), "passage-chains")
 
     def wanted(key: str, place: str, side: int) -> DataFrame:
         first, last = F.col("links")[0][place], F.element_at("links", -1)[place]
         return chains.select(F.col(key).alias("_key"), "id", F.lit(side).alias("side"),
-                             F.greatest(F.lit(0), first - MARGIN).alias("start"),
-                             (last + SEED_WORDS + MARGIN).alias("stop"))
+                             F.greatest(F.lit(0), first - min_words).alias("start"),
+                             (last + SEED_WORDS + min_words).alias("stop"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, hashes = None, np.empty(0, np.uint32)
@@ -193,25 +282,21 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0.8
             .groupBy(F.col("id").alias("_id")).agg(*[F.max(F.when(F.col("side") == s, F.struct("start", "words"))).alias(n)
                                                      for s, n in enumerate(("one", "other"))]))
 
-    @arrow_udf("struct<start:int,stop:int,other_start:int,other_stop:int,equal_words:int>")
+    @arrow_udf("array<struct<start:int,stop:int,other_start:int,other_stop:int,equal_words:int>>")
     def aligned(ones: pa.Array, others: pa.Array, links: pa.Array) -> pa.Array:
-        rows = []
+        names, rows = ("start", "stop", "other_start", "other_stop", "equal_words"), []
         for one, other, path in zip(ones, others, links, strict=True):
             a, b = one["start"].as_py(), other["start"].as_py()
             places = zip(path.values.field("at").to_pylist(), path.values.field("other").to_pylist(), strict=True)
-            start, stop, other_start, other_stop, equal = align(
-                np.frombuffer(one["words"].as_py(), np.uint32), np.frombuffer(other["words"].as_py(), np.uint32),
-                [(x - a, y - b) for x, y in places])
-            rows.append((start + a, stop + a, other_start + b, other_stop + b, equal))
-        table = np.array(rows, np.int32).reshape(-1, 5)
-        return pa.StructArray.from_arrays([pa.array(c) for c in table.T],
-                                          ["start", "stop", "other_start", "other_stop", "equal_words"])
-
-    length = F.col("p.stop") - F.col("p.start")
+            found = align(np.frombuffer(one["words"].as_py(), np.uint32), np.frombuffer(other["words"].as_py(), np.uint32),
+                          [(x - a, y - b) for x, y in places], min_words, min_equal)
+            rows.append([dict(zip(names, (p[0] + a, p[1] + a, p[2] + b, p[3] + b, p[4]), strict=True)) for p in found])
+        return pa.array(rows, pa.list_(pa.struct([(name, pa.int32()) for name in names])))
+
     return (chains.join(cuts, F.col("id") == F.col("_id"))
-            .select("doc_id", "other_id", "key", aligned.asNondeterministic()("one", "other", "links").alias("p"))
-            .where((length >= min_words) & (F.col("p.equal_words") >= min_equal * length))
-            .select("doc_id", "p.start", "p.stop", "other_id", "p.other_start", "p.other_stop", "p.equal_words", "key"))
+            .select("doc_id", "other_id", "key", F.explode(aligned.asNondeterministic()("one", "other", "links")).alias("p"))
+            .select("doc_id", "p.start", "p.stop", "other_id", "p.other_start", "p.other_stop", "p.equal_words", "key")
+            .distinct())
 
 
 def cut_words(text: bytes, spans: Sequence[tuple[int, int]]) -> bytes:

@@ -19,7 +19,7 @@ def test_chains_rise_and_break_at_long_gaps():
 def test_alignment_counts_equal_words_around_a_gap():
     one = np.arange(100, dtype=np.uint32)
     other = np.concatenate([np.arange(900, 910), one[20:50], [777, 778], one[50:90]]).astype(np.uint32)
-    assert align(one, other, [(25, 15), (60, 52)]) == (20, 90, 10, 82, 70)
+    assert align(one, other, [(25, 15), (60, 52)]) == [(20, 90, 10, 82, 70)]
 
 
 def test_planted_passages_are_found(spark):
@@ -48,6 +48,27 @@ def test_planted_passages_are_found(spark):
     assert not shared_passages(docs.limit(0)).collect()
 
 
+def test_changed_passages_match_brute_force(spark):
+    """Made-up texts: passages of 50 to 100 words in which every 6th to 10th word is changed."""
+    dice = random.Random(8)
+    texts = []
+    for size in range(50, 101, 10):
+        for every in range(6, 11):
+            passage = _words(dice, size)
+            changed = [w if k % every else "new" for k, w in enumerate(passage)]
+            texts += [_words(dice, 40) + p + _words(dice, 40) for p in (passage, changed)]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+
+    def shares(one: list[str], other: list[str]) -> bool:
+        """Whether 50 words of both, at the same distance from the start, agree in 40."""
+        equal = np.array([a == b for a, b in zip(one, other, strict=True)])
+        return np.convolve(equal, np.ones(50), "valid").max() >= 40
+
+    expected = {(k + 1, k) for k in range(0, len(texts), 2) if shares(texts[k], texts[k + 1])}
+    assert len(expected) == 30
+    assert {(r.doc_id, r.other_id) for r in shared_passages(docs).collect()} == expected
+
+
 def test_cutting_keeps_the_text_around():
     assert cut_words(b" a b\n\nc d  e", [(1, 3), (2, 4)]) == b" a e"
     assert cut_words(b"a b", [(0, 2)]) == b""
