@@ -3,9 +3,12 @@
 1. Every few neighbouring words are a seed, short enough that a passage with the allowed changes shares
    several.  A seed links each of its documents to the first one that has it, which makes one link per place
    instead of all pairs.
-2. The links between two documents are chained in order: a chain may skip words at a cost, and a Fenwick
+2. The parts of a passage may occur earlier in different documents.  So runs of neighbouring seeds are linked
+   as well, each to the first document that has the whole run.  Seeds that only one document has are left out
+   of the runs, so a run goes on behind a changed word.
+3. The links between two documents are chained in order: a chain may skip words at a cost, and a Fenwick
    tree finds the best chain that each link can continue.
-3. The words around every chain are fetched from both documents and aligned: between two links of one
+4. The words around every chain are fetched from both documents and aligned: between two links of one
    diagonal word by word, between diagonals with one gap at the best place.  The longest stretches in which
    enough words agree are the passages.
 """
@@ -25,6 +28,8 @@ from caudal.llm.texts import hash_windows, hash_words, lower_words, text_slices,
 from caudal.operators.records import broadcast_if_small
 
 SEED_WORDS = 5
+# Seeds in a run, besides runs as long as the shortest passage.
+RUNS = (4, 16)
 # Seeds are compared within buckets, of which each must fit in memory.
 BUCKETS = 4096
 # A link is worth as much as skipping 40 words in both documents costs.
@@ -202,6 +207,8 @@ def _key(docs: DataFrame) -> Column:
 def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
     """Chains of links to earlier documents: id, key, doc_id, other_key, other_id and links."""
     size = seed_words(min_words, min_equal)
+    whole = min_words - size + 1
+    runs = [*(n for n in RUNS if n < whole), whole]
     packed = "bucket int, " + ", ".join(f"{name} binary" for name in PACKED)
     ranks = written(docs.select("doc_id", _key(docs).alias("key")).distinct()
                     .orderBy(F.col("doc_id").asc_nulls_first(), "key")
@@ -220,6 +227,25 @@ def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
                                np.zeros_like(places))
                 at += len(texts)
 
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of seeds within ``min_words`` words."""
+        for batch in batches:
+            seeds = batch.column(1)
+            counts = np.diff(seeds.offsets.to_numpy())
+            owners = np.repeat(batch.column(0).to_numpy(), counts)
+            ats, hashes = (seeds.flatten().field(k).to_numpy() for k in range(2))
+            order = np.lexsort((ats, owners))
+            owners, ats, hashes = owners[order], ats[order].astype(np.int64), hashes[order].astype(np.uint64)
+            parts = []
+            for n in runs:
+                if len(ats) >= n:
+                    stop = len(ats) - n + 1
+                    spans = ats[n - 1:] - ats[:stop]
+                    kept = (owners[:stop] == owners[n - 1:]) & (spans <= min_words - size)
+                    parts.append((hash_windows(hashes, n)[kept], owners[:stop][kept], ats[:stop][kept], spans[kept]))
+            if any(len(p[0]) for p in parts):
+                yield pack(*map(np.concatenate, zip(*parts, strict=True)))
+
     @arrow_udf("array<array<struct<at:int,other:int>>>")
     def chains(places: pa.Array) -> pa.Array:
         link = pa.struct([("at", pa.int32()), ("other", pa.int32())])
@@ -236,7 +262,13 @@ def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
     texts = (docs.select(_key(docs).alias("_key"), F.col("text").cast("binary").alias("text"))
              .join(broadcast_if_small(ranks.select("key", "rank")), F.col("_key") == F.col("key")).select("rank", "text"))
     seeds = written(first_places(texts.mapInArrow(seeded, packed)), "passage-seeds")
-    links = (seeds.where("rank != other").select("rank", "other", F.struct("at", F.col("other_at").alias("other")).alias("link")))
+    sequences = seeds.groupBy("rank").agg(F.collect_list(F.struct("at", "hash")).alias("seeds"))
+    longer = first_places(sequences.mapInArrow(joined, packed)).where("rank != other")
+    ends = F.explode(F.array(F.struct("at", F.col("other_at").alias("other")),
+                             F.struct((F.col("at") + F.col("span")).alias("at"),
+                                      (F.col("other_at") + F.col("other_span")).alias("other"))))
+    links = (seeds.where("rank != other").select("rank", "other", F.struct("at", F.col("other_at").alias("other")).alias("link"))
+             .unionByName(longer.select("rank", "other", ends.alias("link"))))
     found = (links.groupBy("rank", "other").agg(F.collect_list("link").alias("links")).where(F.size("links") > 1)
              .select("rank", "other", F.posexplode(chains.asNondeterministic()("links")).alias("number", "links")))
     others = ranks.select(F.col("rank").alias("other"), F.col("key").alias("other_key"), F.col("doc_id").alias("other_id"))

@@ -69,6 +69,18 @@ def test_changed_passages_match_brute_force(spark):
     assert {(r.doc_id, r.other_id) for r in shared_passages(docs).collect()} == expected
 
 
+def test_passage_whose_parts_occur_earlier_elsewhere(spark):
+    dice = random.Random(9)
+    passage = _words(dice, 80)
+    parts = [passage[:45], passage[40:], passage, passage]
+    # The first two hold 45 and 40 words, less than a passage at 95%.
+    texts = [_words(dice, 60) + p + _words(dice, 60) for p in parts]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    found = shared_passages(docs, min_equal=0.95).collect()
+    assert [(r.doc_id, r.other_id, r.start, r.stop, r.equal_words) for r in found] == [(3, 2, 60, 140, 80)]
+    assert (3, 2, 60, 140) in {(r.doc_id, r.other_id, r.start, r.stop) for r in shared_passages(docs).collect()}
+
+
 def test_cutting_keeps_the_text_around():
     assert cut_words(b" a b\n\nc d  e", [(1, 3), (2, 4)]) == b" a e"
     assert cut_words(b"a b", [(0, 2)]) == b""
