@@ -2,15 +2,15 @@
 
 1. Each source's target is its share of the mix by weight, at most ``max_repeats`` times its own
    words; what a source cannot give is shared again among the others by weight.
-2. Documents fall by a hash into shards of bounded size.  In every shard, a source's words lie on
-   a line that is cut into equal blocks.
-3. A shard gives out its seats (blocks) by Sainte-Lague's rule: a source with v votes claims seats
-   with the quotients v, v/3, v/5, ..., and the highest quotients win.  Votes are the source's
-   target times the part of its words that the shard holds.
-4. A source's quota takes every block once or more, then the rest by a seeded order of blocks.
-
-Sources with the same words and weights differ by less than a block per shard.  A seed fixes the
-mix: neither partitions nor the order of rows matter.
+2. The words of the mix go to the sources by Sainte-Lague's rule: a source with v votes (its target)
+   claims seats (words) with the quotients v, v/3, v/5, ..., and the highest quotients win.
+3. The documents of each source fall by a hash into shards of bounded size, as few as its words need.
+   Shards get the source's words in proportion, and each passes its rounding on to the next.
+4. In a shard, the source's words lie on a line that is cut into equal blocks.  Its quota takes every
+   block once or more, then the rest by a seeded order of blocks, of which the last is taken in part.
+
+So every source reaches its target to the word.  A seed fixes the mix: neither partitions nor the order
+of rows matter.
 """
 
 from __future__ import annotations
@@ -97,19 +97,22 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, m
                              F.col("weight").cast("double").alias("weight"))
     targets = written(source_targets(sizes.join(weights, "source"), total_share, max_repeats)
                       .withColumnRenamed("size", "source_size"), "mix-targets")
-    total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
-    shards = -(-total // shard_words) or 1
-    placed = docs.withColumn("shard", F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(shards)))
-
-    cells = (placed.groupBy("shard", "source").agg(F.sum("size").alias("cell")).join(targets, "source")
-             .withColumn("votes", F.coalesce(F.try_divide(F.col("target") * F.col("cell"),
-                                                          F.col("source_size")), F.lit(0.0))))
-    quotas = (cells.join(shard_quotas(cells.select("shard", "source", "votes"), block),
-                         ["shard", "source"])
-              .select("shard", "source", "source_size", "target",
-                      F.ceil(F.col("cell") / block).alias("blocks"),
-                      # The last seat may be a short block, so full use is all blocks each time.
-                      F.least(F.col("seats"), max_repeats * F.ceil(F.col("cell") / block)).alias("seats")))
+    small = F.broadcast if targets.count() < 100_000 else lambda table: table
+    seats = shard_quotas(targets.select(F.lit(0).alias("shard"), "source", F.col("target").alias("votes")), 1)
+    granted = (targets.join(seats, "source", "left")
+               .select("source", "source_size", F.least(F.coalesce("seats", F.lit(0)),
+                                                        max_repeats * F.col("source_size")).alias("granted")))
+    shards = F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words))
+    placed = (docs.join(small(targets.select("source", "source_size")), "source")
+              .withColumn("shard", F.pmod(F.xxhash64("key", F.lit(seed)), shards)).drop("source_size"))
+
+    # The words granted up to the end of a shard, less those up to its start.
+    upto = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
+    share = "cast(granted as decimal(19, 0)) * cast({} as decimal(19, 0)) div source_size"
+    quotas = (placed.groupBy("shard", "source").agg(F.sum("size").alias("cell")).where("cell > 0")
+              .join(small(granted), "source").withColumn("_upto", F.sum("cell").over(upto))
+              .select("shard", "source", "cell", F.ceil(F.col("cell") / block).alias("blocks"),
+                      (F.expr(share.format("_upto")) - F.expr(share.format("(_upto - cell)"))).alias("words")))
 
     line = Window.partitionBy("shard", "source").orderBy(F.xxhash64("key", F.lit(seed + 1)), "key")
     lined = (placed.withColumn("_stop", F.sum("size").over(line))
@@ -120,19 +123,21 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, m
     # The seeded order of a cell's blocks needs only their numbers.
     order = Window.partitionBy("shard", "source").orderBy(F.xxhash64("shard", "source.name", "block",
                                                                      F.lit(seed + 2)), "block")
-    taken = (quotas.where("blocks > 0")
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-             .withColumn("_rank", F.row_number().over(order))
-             .select("shard", "source", "block",
-                     (F.floor(F.col("seats") / F.col("blocks"))
-                      + (F.col("_rank") <= F.col("seats") % F.col("blocks")).cast("bigint")).alias("copies")))
+    length = F.least(F.lit(block), F.col("cell") - F.col("block") * block)
+    taken = (quotas.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .withColumn("_before", F.sum(length).over(order.rowsBetween(Window.unboundedPreceding, 0)) - length)
+             .select("shard", "source", "block", F.floor(F.col("words") / F.col("cell")).alias("copies"),
+                     # So many words of the block are taken once more.
+                     F.greatest(F.lit(0), F.least(length, F.col("words") % F.col("cell") - F.col("_before"))).alias("more")))
     start = F.greatest(F.col("block") * block, F.col("_start")) - F.col("_start")
     stop = F.least((F.col("block") + 1) * block, F.col("_stop")) - F.col("_start")
-    span = F.when((F.col("copies") > 0) & (stop > start),
-                  F.struct(start.alias("start"), stop.alias("stop"), F.col("copies").alias("copies")))
-    spans = (pieces.join(taken, ["shard", "source", "block"], "left")
-             .groupBy("key", "source", "size").agg(F.array_sort(F.collect_list(span)).alias("spans")))
-    return (spans.join(F.broadcast(targets) if targets.count() < 100_000 else targets, "source")
+    middle = F.greatest(start, F.least(stop, F.col("block") * block + F.col("more") - F.col("_start")))
+    spans = F.filter(F.array(F.struct(start.alias("start"), middle.alias("stop"), (F.col("copies") + 1).alias("copies")),
+                             F.struct(middle.alias("start"), stop.alias("stop"), F.col("copies").alias("copies"))),
+                     lambda s: (s["copies"] > 0) & (s["stop"] > s["start"]))
+    found = (pieces.join(taken, ["shard", "source", "block"], "left")
+             .groupBy("key", "source", "size").agg(F.array_sort(F.flatten(F.collect_list(spans))).alias("spans")))
+    return (found.join(small(targets), "source")
             .select("key", F.col("source.name").alias("source"), "size", "source_size", "target", "spans"))
 
 

@@ -51,6 +51,19 @@ def test_mix_follows_targets_with_odd_rows(spark):
     assert not mix_sources(docs.limit(0), cycled_weights(docs)).collect()
 
 
+def test_small_source_reaches_its_target_over_many_shards(spark):
+    rows = [(i, "small", 15) for i in range(100)] + [(1000 + i, "large", 1000) for i in range(1000)]
+    rows.append((5000, "tiny", 15))
+    docs = spark.createDataFrame(rows, "key long, source string, size long")
+    weights = spark.createDataFrame([("small", 5.0), ("large", 1.0), ("tiny", 5.0)], "source string, weight double")
+    taken = {}
+    for r in mix_sources(docs, weights, shard_words=5000).collect():
+        taken[r.source] = taken.get(r.source, 0) + sum((s.stop - s.start) * s.copies for s in r.spans)
+        assert all(s.copies <= 2 for s in r.spans)
+    assert taken["small"] == 3000 and taken["tiny"] == 30
+    assert abs(taken["large"] - (1.5 * 1_001_515 - 3030)) <= 1
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     rows = [(i, "ab"[i % 2], " ".join(f"{i}-{k}" for k in range(50)), i) for i in range(80)]
     rows += [(500, None, None, 0), (501, "a", "", 0), rows[0]]
