@@ -8,14 +8,12 @@ order itself protects against trying many levels; the tests of all strata share
 Bonferroni's correction.  The rules then reject at most ``false_rejection`` of the good documents
 of every stratum, except with probability ``error_rate``.
 
-A stratum with too few labels to certify a level uses the one certified on all strata together;
-where that fails as well, only the base rules reject.
+In a stratum whose labels certify no level, only the base rules reject.  Null is a stratum of its own.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -101,14 +99,6 @@ def binomial_cdf(k: int, n: int, p: float) -> float:
     return min(1.0, math.exp(top) * float(np.exp(logs - top).sum()))
 
 
-@dataclass(frozen=True)
-class Cutoffs:
-    """The largest badness that each stratum keeps; ``pooled`` holds for strata without their own."""
-
-    by_stratum: dict[str, float]
-    pooled: float
-
-
 def badness(measured: str) -> Column:
     """The highest of a document's rules."""
     return F.greatest(*[F.coalesce(F.try_divide(F.col(f"{measured}.{top}"), F.col(f"{measured}.{base}")),
@@ -116,8 +106,10 @@ def badness(measured: str) -> Column:
 
 
 def certify_cutoffs(good: DataFrame, false_rejection: float = 0.02,
-                    error_rate: float = 0.05) -> Cutoffs:
-    """Cutoffs from ``good``: one row (stratum, badness) per document labelled as good.
+                    error_rate: float = 0.05) -> dict[str | None, float]:
+    """The largest badness that each stratum of ``good`` keeps; infinite where no level is certified.
+
+    ``good`` has one row (stratum, badness) per document labelled as good.
 
     Only counts per stratum and level reach the driver.
     """
@@ -128,7 +120,7 @@ def certify_cutoffs(good: DataFrame, false_rejection: float = 0.02,
         # A document that exceeds the strictest m levels adds to the counts of those.
         counts = over.setdefault(row["stratum"], np.zeros(len(LEVELS) + 1, np.int64))
         counts[len(LEVELS) - row["exceeded"]:] += row["count"]
-    tests = error_rate / (len(over) + 1)
+    tests = error_rate / max(1, len(over))
 
     def certified(counts: np.ndarray) -> float:
         found = math.inf
@@ -138,9 +130,7 @@ def certify_cutoffs(good: DataFrame, false_rejection: float = 0.02,
             found = level
         return found
 
-    pooled = certified(sum(over.values())) if over else math.inf
-    own = {s: certified(c) for s, c in over.items() if s is not None}
-    return Cutoffs({s: c for s, c in own.items() if c < math.inf}, pooled)
+    return {stratum: certified(counts) for stratum, counts in over.items()}
 
 
 def base_failed(measured: str) -> Column:
@@ -149,12 +139,13 @@ def base_failed(measured: str) -> Column:
     return (words < 10) | (100 * F.col(f"{measured}.n_repeat_words") > 20 * words)
 
 
-def passes(measured: str, stratum: Column, cutoffs: Cutoffs) -> Column:
+def passes(measured: str, stratum: Column, cutoffs: dict[str | None, float]) -> Column:
     """Whether a document fails no base rule and no rule of its stratum."""
-    limit = F.lit(cutoffs.pooled)
-    if cutoffs.by_stratum:
-        pairs = F.create_map(*[F.lit(x) for pair in cutoffs.by_stratum.items() for x in pair])
-        limit = F.coalesce(F.try_element_at(pairs, F.coalesce(stratum, F.lit(""))), limit)
+    limit = F.lit(math.inf)
+    named = [F.lit(x) for name, cutoff in cutoffs.items() if name is not None for x in (name, cutoff)]
+    if named:
+        limit = F.coalesce(F.try_element_at(F.create_map(*named), F.coalesce(stratum, F.lit(""))), limit)
+    limit = F.when(stratum.isNull(), F.lit(cutoffs.get(None, math.inf))).otherwise(limit)
     return ~base_failed(measured) & (badness(measured) <= limit)
 
 

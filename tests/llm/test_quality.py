@@ -1,11 +1,12 @@
 """Quality rules: measures against a plain count, certified cutoffs and odd rows."""
 
+import math
 import random
 from collections import Counter
 
 import pytest
 
-from caudal.llm.quality import binomial_cdf, judge_documents, keep_good, measure
+from caudal.llm.quality import binomial_cdf, certify_cutoffs, judge_documents, keep_good, measure
 
 
 def test_measures_match_a_plain_count():
@@ -54,3 +55,12 @@ def test_few_labels_reject_nothing_but_base_failures(spark):
     for known in (labels, labels.limit(0)):
         assert sum(not r.kept for r in judge_documents(docs, known).collect()) == 3
     assert not judge_documents(docs.limit(0), labels).collect()
+
+
+def test_every_stratum_has_its_own_cutoff(spark):
+    """Made-up badness: of the unusual language, 5% of the good documents exceed every level."""
+    rows = [("large", 0.0)] * 5000 + [("unusual", 3.0 if k % 20 == 0 else 0.0) for k in range(1000)]
+    rows += [("small", 0.0)] * 20 + [(None, 0.0)] * 1000
+    found = certify_cutoffs(spark.createDataFrame(rows, "stratum string, badness double"))
+    assert found["unusual"] == found["small"] == math.inf
+    assert found["large"] == found[None] < 1
