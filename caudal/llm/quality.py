@@ -36,8 +36,8 @@ RULES = {
     "capitals": ("n_capital_words", "n_words"),
     "exclamations": ("n_exclamations", "n_words"),
 }
-# Levels to try, loosest first.  A text is never rejected for a share under about a third.
-LEVELS = tuple(round(float(x), 4) for x in np.geomspace(2.0, 0.35, 60))
+# Levels to try, loosest first, down to no bad share at all: the labels decide where to stop.
+LEVELS = (*(round(float(x), 4) for x in np.geomspace(2.0, 0.005, 120)), 0.0)
 
 
 def _repeated(words: list[bytes]) -> int:

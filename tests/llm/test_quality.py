@@ -64,3 +64,10 @@ def test_every_stratum_has_its_own_cutoff(spark):
     found = certify_cutoffs(spark.createDataFrame(rows, "stratum string, badness double"))
     assert found["unusual"] == found["small"] == math.inf
     assert found["large"] == found[None] < 1
+
+
+def test_labels_and_not_the_grid_choose_the_cutoff(spark):
+    """Made-up badness, evenly spread below 0.2."""
+    rows = [("x", k / 25_000) for k in range(5000)]
+    cutoff = certify_cutoffs(spark.createDataFrame(rows, "stratum string, badness double"))["x"]
+    assert 0.195 < cutoff < 0.21 and sum(badness > cutoff for _, badness in rows) <= 0.02 * len(rows)
