@@ -1,16 +1,18 @@
 """Licence notices in documents, recognised by how well each known wording compresses a text.
 
-Lines that mention a licence are compressed alone and with every known notice as a raw dictionary.  The
-notice that saves most names the licence, provided that the exact wording agrees: between the first and
+Lines that mention a licence, alone or with the lines around them, are compressed as they are and with every
+known notice as a raw dictionary.  The notice that saves most names the licence, provided that the exact wording agrees: between the first and
 the last word that both have, they may differ only in words that say nothing about the terms.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -22,19 +24,28 @@ from caudal.llm.texts import text_slices
 
 # Wordings by SPDX identifier.
 NOTICES = {
-    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3", "GNU AGPL v3"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache-2.0"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3", "GNU AGPL v3",
+                 "under the terms of the GNU Affero General Public License as published by the "
+                 "Free Software Foundation, either version 3 of the License"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache-2.0",
+                   "Apache License Version 2.0, January 2004"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "Released under the BSD License"],
+            "Released under the BSD License", "BSD 2-Clause License", "BSD 3-Clause License"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
                      "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
                      "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["Released under CC0 1.0", "Creative Commons Zero 1.0 Universal"],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2", "GNU GPL v2"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3", "GNU GPL v3"],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3", "GNU LGPL v3"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2", "GNU GPL v2",
+                "under the terms of the GNU General Public License as published by the "
+                "Free Software Foundation, either version 2 of the License"],
+    "GPL-3.0": ["licensed under the GNU General Public License, version 3", "GNU GPL v3",
+                "under the terms of the GNU General Public License as published by the "
+                "Free Software Foundation, either version 3 of the License"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3", "GNU LGPL v3",
+                 "under the terms of the GNU Lesser General Public License as published by the "
+                 "Free Software Foundation, either version 3 of the License"],
     "MIT": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
@@ -42,7 +53,10 @@ NOTICES = {
 # Words that do not change which licence a notice means.
 PLAIN = frozenset("a and are as by granted in is it its licence license licensed of or published released subject "
                   "terms the this to under v version work".split()) - {"by"}
-CANDIDATE = r"(?i)licen[cs]e|creative commons|\bCC0?\b|\bA?L?GPL\b|redistribution and use|permission is hereby"
+CANDIDATE = (r"(?i)licen[cs]e|creative\W+commons|\bCC0?\b|\bA?L?GPL\b|redistribution\W+and\W+use"
+             r"|permission\W+is\W+hereby")
+# Lines over which a notice may be wrapped.
+WRAPPED = 6
 TOKEN = re.compile(r"[a-z0-9]+")
 
 
@@ -87,10 +101,42 @@ def recognise(line: str) -> Match | None:
                  if saved > 0 and agrees(words, found)), None)
 
 
+def notices(text: str, candidate: re.Pattern[str], known: dict[str, Match | None]) -> list[tuple[int, str, Match]]:
+    """(first line from 0, lines, match) of the notices in a text; ``known`` keeps what was recognised before."""
+
+    def look(block: str) -> Match | None:
+        if block not in known:
+            known[block] = recognise(block)
+        return known[block]
+
+    lines = text.split("\n")
+    starts = [0, *accumulate(len(line) + 1 for line in lines)]
+    places = list(dict.fromkeys(bisect_right(starts, m.start()) - 1 for m in candidate.finditer(text)))
+    found = [(k, lines[k], match) for k in places if (match := look(lines[k]))]
+    # Notices do not go on over lines without words or over other notices.
+    closed = {k for k, line in enumerate(lines) if not TOKEN.search(line.lower())} | {k for k, _, _ in found}
+    for k in places:
+        if k in closed:
+            continue
+        low, high = k, k + 1
+        while low and low - 1 not in closed and k - low < WRAPPED - 1:
+            low -= 1
+        while high < len(lines) and high not in closed and high - k < WRAPPED:
+            high += 1
+        for size, start in ((n, a) for n in range(2, WRAPPED + 1) for a in range(k, k - n, -1)):
+            if low <= start and start + size <= high:
+                block = "\n".join(lines[start:start + size])
+                if match := look(block):
+                    found.append((start, block, match))
+                    closed.update(range(start, start + size))
+                    break
+    return sorted(found, key=lambda f: f[0])
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
-    """One row per line of ``docs`` (doc_id, text) that grants a known licence.
+    """One row per notice in ``docs`` (doc_id, text) that grants a known licence, on one line or wrapped.
 
-    Columns: doc_id, line (from 1), licence (SPDX identifier), notice (the known wording), saved (share of
+    Columns: doc_id, line (its first, from 1), licence (SPDX identifier), notice (the known wording), saved (share of
     the compressed size) and text.  Null and empty texts have no lines; repeated rows give repeated rows.
     """
 
@@ -99,13 +145,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
         candidate, known, rows = re.compile(CANDIDATE), {}, []
         for part in text_slices(texts):
             for text in part:
-                rows.append([])
-                for number, line in enumerate(text.split("\n"), 1):
-                    if candidate.search(line):
-                        if line not in known:
-                            known[line] = recognise(line)
-                        if match := known[line]:
-                            rows[-1].append({"line": number, "text": line, **vars(match)})
+                rows.append([{"line": k + 1, "text": block, **vars(match)} for k, block, match in notices(text, candidate, known)])
         return pa.array(rows, pa.list_(pa.struct([("line", pa.int32()), ("licence", pa.string()),
                                                   ("notice", pa.string()), ("saved", pa.float64()),
                                                   ("text", pa.string())])))

@@ -27,3 +27,20 @@ def test_lines_of_documents(spark):
     rows = [(1, "a\nReleased under the MIT License.\nb", 0), (2, None, 0), (3, "", 0), (None, "Licensed under CC BY 4.0", 0)]
     found = find_licences(spark.createDataFrame(rows, "doc_id long, text string, licence int")).collect()
     assert {(r.doc_id, r.line, r.licence) for r in found} == {(1, 2, "MIT"), (None, 1, "CC-BY-4.0")}
+
+
+@pytest.mark.parametrize(("text", "expected"), [
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted", [(1, "BSD")]),
+    ("BSD 3-Clause License\n\nCopyright (c) 2020", [(1, "BSD")]),
+    ("# This program is free software: you can redistribute it and/or modify\n"
+     "# it under the terms of the GNU General Public License as published by\n"
+     "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.",
+     [(2, "GPL-3.0")]),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software", [(1, "MIT")]),
+    ("Permission\nis hereby granted, free of charge, to any person\nobtaining a copy of this software", [(1, "MIT")]),
+    ("the GNU Lesser\nGeneral Public License, version 2", []),
+    ("Released under the MIT License\nLicensed under CC BY 4.0", [(1, "MIT"), (2, "CC-BY-4.0")]),
+    ("licensed under the GNU General Public License,\n\nversion 3", [])])
+def test_wrapped_notices(spark, text, expected):
+    found = find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert sorted((r.line, r.licence) for r in found) == expected
