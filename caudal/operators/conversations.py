@@ -255,7 +255,8 @@ def parse_tool_calls(steps: DataFrame, messages: DataFrame) -> DataFrame:
             .select("id", "source", F.col("_c.tool").alias("tool"), compact_json(F.col("_c.args")).alias("args")))
 
 
-FAILED_GENERATION = "'failed_generation':\\s*'([^']*)'"
+# The quoted text ends at the first quote before ',' or '}', so apostrophes inside it don't cut it short.
+FAILED_GENERATION = "(?s)'failed_generation':\\s*'(.*?)'[,}]"
 
 
 def recovery_status(error="error") -> Column:

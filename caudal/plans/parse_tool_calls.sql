@@ -7,7 +7,7 @@ m AS (
   SELECT DISTINCT ON (conv_id, turn) conv_id || ':' || turn AS id, 'message' AS source, text
   FROM chat_messages WHERE role = 'assistant' AND text LIKE '%<function=%'
 ),
-x AS (SELECT id, source, CASE WHEN strpos(text, '<function=') > 0 AND regexp_matches(substr(text, strpos(text, '<function=') + 10), '^[\pL\pN_]') THEN regexp_extract(substr(text, strpos(text, '<function=') + 10), '^([\pL\pN_]+)', 1) END AS tool, CASE WHEN json_valid(regexp_extract(text, '(?s)(\{.*?\})', 1)) AND regexp_extract(text, '(?s)(\{.*?\})', 1) <> '' THEN json(regexp_extract(text, '(?s)(\{.*?\})', 1)) END AS args FROM (SELECT * FROM s UNION ALL SELECT * FROM m))
+x AS (SELECT id, source, nullif(regexp_extract(text, '<function=([\pL\pN_]+)', 1), '') AS tool, CASE WHEN json_valid(regexp_extract(text, '(?s)(\{.*?\})', 1)) AND regexp_extract(text, '(?s)(\{.*?\})', 1) <> '' THEN json(regexp_extract(text, '(?s)(\{.*?\})', 1)) END AS args FROM (SELECT * FROM s UNION ALL SELECT * FROM m))
 SELECT id, source, CASE WHEN args IS NOT NULL THEN tool END AS tool,
        CASE WHEN tool IS NOT NULL THEN CAST(args AS VARCHAR) END AS args
 FROM x

@@ -2,7 +2,7 @@
 WITH s AS (SELECT DISTINCT ON (run_id, step) run_id, step, tool, coalesce(content, '') AS content FROM agent_steps),
 f AS (
   SELECT run_id, step, content,
-         tool IS NOT NULL OR (CASE WHEN strpos(content, '<function=') > 0 AND regexp_matches(substr(content, strpos(content, '<function=') + 10), '^[\pL\pN_]') THEN regexp_extract(substr(content, strpos(content, '<function=') + 10), '^([\pL\pN_]+)', 1) END IS NOT NULL AND CASE WHEN json_valid(regexp_extract(content, '(?s)(\{.*?\})', 1)) AND regexp_extract(content, '(?s)(\{.*?\})', 1) <> '' THEN json(regexp_extract(content, '(?s)(\{.*?\})', 1)) END IS NOT NULL) AS is_call,
+         tool IS NOT NULL OR (nullif(regexp_extract(content, '<function=([\pL\pN_]+)', 1), '') IS NOT NULL AND CASE WHEN json_valid(regexp_extract(content, '(?s)(\{.*?\})', 1)) AND regexp_extract(content, '(?s)(\{.*?\})', 1) <> '' THEN json(regexp_extract(content, '(?s)(\{.*?\})', 1)) END IS NOT NULL) AS is_call,
          row_number() OVER (PARTITION BY run_id ORDER BY step) AS rn
   FROM s
 ),

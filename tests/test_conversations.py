@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caudal.functions.toolcalls import compact_json, inline_call
+from caudal.operators import conversations as conv_ops
 from caudal.operators import records
 from caudal.plans import conversations, planning, reference_sql
 from tests.oracle import assert_same
@@ -36,6 +37,7 @@ CASES = [
     ('{"a":1} <function=find>{"q":"x"}', "find", {"a": 1}),
     ('<function=ins>{"t":"1","v":{"a":5}}', None, None),
     ('<function=find>{"q": "x"', None, None),
+    ('use <function=> or <function=find>{"q":"a"}', "find", {"q": "a"}),
 ]
 
 
@@ -47,6 +49,15 @@ def test_inline_call_examples(spark):
         assert (json.loads(row.a) if row.a else None) == args, text
 
 
+def test_recovered_call_may_hold_an_apostrophe(spark):
+    # Made-up provider errors.
+    start = "tool_use_failed {'failed_generation': '<function=find>"
+    errors = [start + """{"q": "it's late"}'}""", start + """{"q": "x"}', 'code': 1}""", start + """{"q": "x"}'"""]
+    steps = spark.createDataFrame([("r", i, e) for i, e in enumerate(errors)], "run_id string, step int, error string")
+    got = {r.step: (r.status, r.args) for r in conv_ops.recover_failed_calls(steps).collect()}
+    assert got == {0: ("recovered", '{"q":"it\'s late"}'), 1: ("recovered", '{"q":"x"}'), 2: ("no_generation", None)}
+
+
 def test_summarize_run(spark):
     # Made-up bulk job outcomes.
     df = spark.createDataFrame([("a", "1", True, None), ("a", "2", False, "zz" + "x" * 100), ("a", "3", False, "b"),
@@ -68,7 +79,6 @@ def test_prompts_have_system_history_and_message(spark, sf001):
 def test_prompts_agree_with_routes_history_and_context(spark, odd):
     """Route and history turns as in build_prompts_routes, the last message is the prepared prompt,
     and the personal route carries the user's context (checked on every request)."""
-    from caudal.operators import conversations as conv_ops
     from caudal.sources.tables import Tables
     t = Tables(spark, odd)
     prompts = {r.request_id: r for r in conversations.build_chat_prompts(spark, odd).collect()}
@@ -95,7 +105,6 @@ def test_prompts_agree_with_routes_history_and_context(spark, odd):
 def test_append_exchanges_against_plain_python(spark, monkeypatch, split):
     from datetime import datetime, timedelta
 
-    from caudal.operators import conversations as conv_ops
     from caudal.operators import numbering
     if split:
         monkeypatch.setattr(numbering, "MAX_GROUP_ROWS", 2)
@@ -127,7 +136,6 @@ def test_append_exchanges_against_plain_python(spark, monkeypatch, split):
 
 
 def test_audit_limits_per_conversation(spark):
-    from caudal.operators import conversations as conv_ops
     # Made-up answers of 90 words in two conversations; one has the shorter limit of 80.
     text = " ".join(["palabra"] * 90)
     msgs = spark.createDataFrame([("c1", 1, "assistant", text), ("c2", 1, "assistant", text)],
