@@ -24,6 +24,8 @@ from caudal.operators.records import broadcast_if_small
 SHARD_TERMS = 4 << 20
 # Bytes of query terms that meet a shard at once.
 QUERY_BYTES = 4 << 20
+# Shards are searched in as many tasks as there are pairs, up to this number; their few bytes hide much work.
+SEARCH_TASKS = 10_000
 # Terms of a long text are made in pieces of about this many bytes.
 PIECE_BYTES = 1 << 20
 
@@ -140,5 +142,6 @@ def search_index(index: DataFrame, queries: DataFrame, search: Callable[[tuple,
     shards = (index.where("term is null").select(F.col("shard").alias("shard"), "doc_ids", "lengths", every)
               .join(broadcast_if_small(asked), "block"))
     lists = (index.join(broadcast_if_small(terms), "term", "left_semi").drop("doc_ids", "lengths").select("*", every))
-    return (lists.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
-            .applyInArrow(search, schema))
+    tasks = min(index.where("term is null").count() * blocks, SEARCH_TASKS) or 1
+    sides = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (lists, shards))
+    return next(sides).cogroup(next(sides)).applyInArrow(search, schema)
