@@ -5,8 +5,8 @@ message that arrives late slots into place and a re-sent copy of a turn is
 ignored.  Each arriving chunk is cut to its n highest turns before merging,
 so a conversation that receives many messages at once still holds only
 about n of them in memory.  A row with the role ``reset`` clears its
-conversation up to its turn, also of messages that arrive later.  The per-conversation merge runs in ``applyInPandasWithState``;
-everything before it (role filter, projection) stays in the JVM.
+conversation up to its turn, also of messages that arrive later.  The
+per-conversation merge runs in ``applyInPandasWithState``; everything before it (role filter, projection) stays in the JVM.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from caudal.schemas import CHAT_MESSAGES
-from caudal.streaming.upserts import read_latest, write_batch
+from caudal.streaming.store import RunTable
 
 HISTORY_ROLES = ["user", "assistant"]
 RESET_ROLE = "reset"
@@ -60,16 +60,24 @@ def history_updates(stream: DataFrame, n: int = 8) -> DataFrame:
         _merger(n), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
+def _table(path: str) -> RunTable:
+    return RunTable(path, OUTPUT_SCHEMA, ["conv_id"], "conv_id")
+
+
 def start_chat_history(spark: SparkSession, source: str, results: str, checkpoint: str, n: int = 8,
                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     stream = (spark.readStream.schema(CHAT_MESSAGES).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    writer = (history_updates(stream, n).writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, results, batch_id))
+    table = _table(results)
+
+    def keep(histories: DataFrame, batch_id: int) -> None:
+        table.write(histories, batch_id)
+
+    writer = (history_updates(stream, n).writeStream.outputMode("update").foreachBatch(keep)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_chat_history(spark: SparkSession, results: str) -> DataFrame:
-    return read_latest(spark, results, ["conv_id"], OUTPUT_SCHEMA)
+    return _table(results).current(spark)

@@ -1,9 +1,9 @@
 """Monthly balances and budget alerts kept current from the ledger read as a stream in arrival order.
 
-Each micro-batch stores its valid rows in a table bucketed by user, and computes the user-months that it
-touched again from all their stored rows, each tx_id once.  An alert that no longer holds is withdrawn with that.  However late a row arrives, it corrects its
-month; a copy changes nothing.  A batch reads only the buckets of its own users, and a batch that is
-replayed after a failure writes the same folders again.
+Each micro-batch stores its valid rows by month, and computes the user-months that it touched again from all
+their stored rows, each tx_id once.  An alert that no longer holds is withdrawn with that.  However late a row
+arrives, it corrects its month; a copy changes nothing.  A batch reads back only its own months and, of these,
+the slots of its own users.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from caudal.functions.ledger import is_valid, money, month_of, norm_kind
 from caudal.operators.planning import split_budget
 from caudal.schemas import LEDGER
-from caudal.streaming.upserts import BATCH_COL, BUCKET_COL, earlier_rows, read_latest, store_rows, write_batch
+from caudal.streaming.store import BATCH, SLOT, RunTable
 
 KEYS = ["user_id", "month"]
+ROW_SCHEMA = "tx_id string, user_id string, month string, kind string, amount decimal(18,2), category string"
 RESULT_SCHEMA = "user_id string, month string, income decimal(18,2), expenses decimal(18,2), balance decimal(18,2)"
 ALERT_SCHEMA = ("user_id string, month string, "
                 "alerts array<struct<bucket:string,actual:decimal(18,2),target:decimal(18,2),excess:decimal(18,2)>>")
@@ -41,50 +42,56 @@ def budget_alerts(rows: DataFrame) -> DataFrame:
     return split_budget(rows.distinct()).groupBy(*KEYS).agg(F.array_sort(F.collect_list(excess)).alias("alerts"))
 
 
-def _apply_batch(spark: SparkSession, rows_table: str, results: str, view: Callable[[DataFrame], DataFrame]):
+def _apply_batch(results: RunTable, view: Callable[[DataFrame], DataFrame]):
+    stored = RunTable(f"{results.path.rstrip('/')}-rows", ROW_SCHEMA,
+                      ["tx_id", "user_id", "month", "kind", "amount", "category"], "user_id", ("month",))
+
     def run(batch: DataFrame, batch_id: int) -> None:
         valid = batch.filter(is_valid()).select("tx_id", "user_id", month_of("ts").alias("month"),
                                                 norm_kind().alias("kind"), "amount", "category")
-        new = store_rows(valid.distinct(), "user_id", rows_table, batch_id)
-        if new.isEmpty():
-            return
+        new = stored.write(valid.distinct(), batch_id)
         touched = new.select(*KEYS).distinct()
-        stored = new.unionByName(earlier_rows(new, rows_table, batch_id).drop(BATCH_COL)).drop(BUCKET_COL)
-        write_batch(view(stored.join(touched, KEYS, "left_semi")), results, batch_id)
+        rows = new.unionByName(stored.earlier(new, batch_id)).drop(BATCH, SLOT)
+        results.write(view(rows.join(touched, KEYS, "left_semi")), batch_id)
     return run
 
 
-def _start(spark: SparkSession, source: str, results: str, checkpoint: str, view: Callable[[DataFrame], DataFrame],
-           files_per_batch: int, available_now: bool) -> StreamingQuery:
+def _start(spark: SparkSession, source: str, results: RunTable, checkpoint: str,
+           view: Callable[[DataFrame], DataFrame], files_per_batch: int, available_now: bool) -> StreamingQuery:
     stream = (spark.readStream.schema(LEDGER).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    writer = (stream.writeStream
-              .foreachBatch(_apply_batch(spark, f"{results.rstrip('/')}-rows", results, view))
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(_apply_batch(results, view)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _balance_table(path: str) -> RunTable:
+    return RunTable(path, RESULT_SCHEMA, KEYS, "user_id")
+
+
+def _alert_table(path: str) -> RunTable:
+    return RunTable(path, ALERT_SCHEMA, KEYS, "user_id")
+
+
 def start_monthly_balances(spark: SparkSession, source: str, results: str, checkpoint: str,
                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the stream over the Parquet files arriving in ``source``.
 
     The valid rows are stored beside the results, in ``<results>-rows``.
     """
-    return _start(spark, source, results, checkpoint, balances, files_per_batch, available_now)
+    return _start(spark, source, _balance_table(results), checkpoint, balances, files_per_batch, available_now)
 
 
 def start_budget_alerts(spark: SparkSession, source: str, results: str, checkpoint: str,
                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the stream of alerts, likewise."""
-    return _start(spark, source, results, checkpoint, budget_alerts, files_per_batch, available_now)
+    return _start(spark, source, _alert_table(results), checkpoint, budget_alerts, files_per_batch, available_now)
 
 
 def read_monthly_balances(spark: SparkSession, results: str) -> DataFrame:
-    return read_latest(spark, results, KEYS, RESULT_SCHEMA).select(
-        "user_id", "month", "income", "expenses", "balance")
+    return _balance_table(results).current(spark)
 
 
 def read_budget_alerts(spark: SparkSession, results: str) -> DataFrame:
     """One row per budget bucket that is above its target now."""
-    return read_latest(spark, results, KEYS, ALERT_SCHEMA).select("user_id", "month", F.inline("alerts"))
+    return _alert_table(results).current(spark).select("user_id", "month", F.inline("alerts"))

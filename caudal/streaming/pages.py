@@ -1,11 +1,10 @@
 """Page text kept current as block edits arrive, re-rendering only the pages touched.
 
-Each micro-batch (1) stores the latest version of its blocks in a table bucketed by a hash of the page id,
-(2) renders the touched pages from the latest version of each of their blocks, and (3) upserts their text.
+Each micro-batch (1) stores the latest version of its blocks, (2) renders the touched pages from the latest
+version of each of their blocks, and (3) upserts their text.
 
-A block may move to another page.  A second table, bucketed by block id, tells where each block was before;
-the page that it left gets a row that marks it as gone, and is rendered again.  Buckets are partition
-columns, so a batch reads only those of its own pages and blocks.
+A block may move to another page.  A second table tells where each block was before; the page that it left gets
+a row that marks it as gone, and is rendered again.  A batch reads only the slots of its own pages and blocks.
 """
 
 from __future__ import annotations
@@ -16,37 +15,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caudal.operators.pages import render_lines
 from caudal.schemas import KB_BLOCKS
-from caudal.streaming.upserts import BATCH_COL, earlier_rows, read_latest, store_rows, write_batch
+from caudal.streaming.store import BATCH, SLOT, RunTable
 
 # Where a row stands in the order of arrival: the time and name of its file, and its place there.
 ARRIVAL = ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"]
 
 
-def _apply_batch(spark: SparkSession, blocks_table: str, texts: str):
-    homes_table = f"{blocks_table.rstrip('/')}-homes"
+def _text_table(path: str) -> RunTable:
+    return RunTable(path, "page_id string, text string", ["page_id"], "page_id")
+
+
+def _apply_batch(blocks_table: str, texts: str):
+    home_table = RunTable(f"{blocks_table.rstrip('/')}-homes", "block_id string, page_id string", ["block_id"], "block_id")
+    columns = [f.name for f in KB_BLOCKS.fields]
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in KB_BLOCKS.fields)
+    block_table = RunTable(blocks_table, f"{fields}, _gone boolean", ["page_id", "block_id"], "page_id")
+    text_table = _text_table(texts)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        columns = [c for c in batch.columns if c != "_arrival"]
         latest = (batch.groupBy("block_id").agg(F.max_by(F.struct(*columns), "_arrival").alias("_r")).select("_r.*"))
-        homes = store_rows(latest.select("block_id", "page_id"), "block_id", homes_table, batch_id)
-        if homes.isEmpty():
-            return
-        earlier = (earlier_rows(homes, homes_table, batch_id).groupBy("block_id")
-                   .agg(F.max_by("page_id", BATCH_COL).alias("_left")))
+        homes = home_table.write(latest.select("block_id", "page_id"), batch_id)
+        earlier = (home_table.earlier(homes, batch_id).groupBy("block_id")
+                   .agg(F.max_by("page_id", BATCH).alias("_left")))
         left = homes.join(earlier, "block_id").filter("page_id <> _left").select("block_id", F.col("_left").alias("page_id"))
         rows = latest.withColumn("_gone", F.lit(False)).unionByName(left.withColumn("_gone", F.lit(True)), True)
-        new = store_rows(rows, "page_id", blocks_table, batch_id)
+        new = block_table.write(rows, batch_id)
 
         touched = new.select("page_id").distinct()
-        versions = (new.withColumn(BATCH_COL, F.lit(batch_id))
-                    .unionByName(earlier_rows(new, blocks_table, batch_id).join(touched, "page_id", "left_semi")))
-        current = (versions.groupBy("page_id", "block_id")
+        versions = new.unionByName(block_table.earlier(new, batch_id).join(touched, "page_id", "left_semi"))
+        current = (versions.drop(SLOT).groupBy("page_id", "block_id")
                    .agg(F.max_by(F.struct(*[c for c in columns if c not in ("page_id", "block_id")], "_gone"),
-                                 BATCH_COL).alias("_r"))
+                                 BATCH).alias("_r"))
                    .select("page_id", "block_id", "_r.*").filter("not _gone"))
         rendered = touched.join(render_lines(current), "page_id", "left").select(
             "page_id", F.coalesce("text", F.lit("")).alias("text"))
-        write_batch(rendered, texts, batch_id)
+        text_table.write(rendered, batch_id)
     return run
 
 
@@ -55,7 +58,7 @@ def start_page_text(spark: SparkSession, source: str, blocks_table: str, texts:
     """Start the stream over the Parquet files of block rows arriving in ``source``; later rows replace earlier ones."""
     stream = (spark.readStream.schema(KB_BLOCKS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source).select("*", F.struct(*ARRIVAL).alias("_arrival")))
-    writer = (stream.writeStream.foreachBatch(_apply_batch(spark, blocks_table, texts))
+    writer = (stream.writeStream.foreachBatch(_apply_batch(blocks_table, texts))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -63,7 +66,7 @@ def start_page_text(spark: SparkSession, source: str, blocks_table: str, texts:
 
 def read_page_text(spark: SparkSession, pages: DataFrame, texts: str) -> DataFrame:
     """Text of every live page: its latest render, or '' when no block has arrived."""
-    latest = read_latest(spark, texts, ["page_id"], "page_id string, text string")
+    latest = _text_table(texts).current(spark)
     return (pages.filter(~F.col("archived")).select("page_id")
             .join(latest, "page_id", "left")
             .select("page_id", F.coalesce("text", F.lit("")).alias("text")))
