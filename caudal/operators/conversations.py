@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.functions.text import fold_literal, fold_text, is_blank, ustrip, utc_month, word_count
+from caudal.functions.text import fold_literal, fold_text, is_blank, ustrip, word_count
 from caudal.functions.toolcalls import compact_json, inline_call, json_object
 from caudal.operators.numbering import number_rows, sum_before
 from caudal.session import use_json_semantics
@@ -203,20 +203,19 @@ def build_prompt_routes(requests: DataFrame, messages: DataFrame, n: int = HISTO
                     "message"))
 
 
-def context_months(requests: DataFrame) -> DataFrame:
-    """(user_id, month) of the requests whose prompts carry personal figures."""
-    return (requests.filter(~is_blank("message") & (route_of() == "personal"))
-            .select("user_id", utc_month("ts").alias("month")).distinct())
+def personal_requests(requests: DataFrame) -> DataFrame:
+    """The requests whose prompts carry personal figures."""
+    return requests.filter(~is_blank("message") & (route_of() == "personal"))
 
 
 def build_chat_prompts(requests: DataFrame, messages: DataFrame, contexts: DataFrame,
                        n: int = HISTORY_MESSAGES) -> DataFrame:
     """Model-ready message lists: system text, history, then the prefixed user message.
 
-    The personal route appends the user's financial context in the month of
-    the request (from ``contexts``: user_id, month, context), computed from
-    the ledger rather than taken from the client, to the system text once;
-    the tool route gets the tool-using system text and no figures.
+    The personal route appends the user's financial context as of the request
+    (from ``contexts``: request_id, context), computed from the ledger rather
+    than taken from the client, to the system text once; the tool route gets
+    the tool-using system text and no figures.
     """
     ok, _ = prepare_messages(requests)
     hist = history_windows(messages, n)
@@ -231,8 +230,8 @@ def build_chat_prompts(requests: DataFrame, messages: DataFrame, contexts: DataF
         F.array(F.struct(F.lit("system").alias("role"), system.alias("content"))),
         history,
         F.array(F.struct(F.lit("user").alias("role"), F.col("prompt").alias("content"))))
-    return (ok.withColumn("month", utc_month("ts")).join(hist, "conv_id", "left")
-            .join(contexts.select("user_id", "month", F.col("context").alias("_ctx")), ["user_id", "month"], "left")
+    return (ok.join(hist, "conv_id", "left")
+            .join(contexts.select("request_id", F.col("context").alias("_ctx")), "request_id", "left")
             .select("request_id", "conv_id", "user_id", route.alias("route"),
                     F.when(route == "personal", ROUTE_MODELS["personal"]).otherwise(ROUTE_MODELS["tools"]).alias("model"),
                     (route == "tools").alias("tools_enabled"), full.alias("messages")))

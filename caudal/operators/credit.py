@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions import finance
-from caudal.functions.ledger import in_month, is_valid, money, norm_kind
-from caudal.operators.ledger import (_signed_sums, category_month_totals, totals_and_top_categories,
-                                     valid_transactions)
+from caudal.functions.ledger import in_month, is_valid, money, month_of, norm_kind
+from caudal.operators.ledger import _signed_sums, totals_and_top_categories
 
 FACTORS = list(finance.SCORE_WEIGHTS)
 
@@ -49,19 +48,22 @@ def financial_context(ledger: DataFrame, profiles: DataFrame, month: str, k: int
                       .withColumn("month", F.lit(month))).drop("month")
 
 
-def monthly_contexts(ledger: DataFrame, profiles: DataFrame, wanted: DataFrame, k: int = 3) -> DataFrame:
-    """The same figures and text for each wanted (user_id, month) of a user with a profile."""
-    figures = totals_and_top_categories(category_month_totals(valid_transactions(ledger)), ["user_id", "month"], k)
-    return _described(wanted.select("user_id", "month").distinct()
+def request_contexts(sums: DataFrame, profiles: DataFrame, requests: DataFrame, k: int = 3) -> DataFrame:
+    """The same figures and text per request of a user with a profile, as of the request.
+
+    ``sums`` has the income and expenses known then per request_id and category.
+    """
+    figures = totals_and_top_categories(sums, ["request_id"], k)
+    return _described(requests.select("request_id", "user_id", month_of("ts").alias("month"))
                       .join(profiles.select("user_id", "credit"), "user_id")
-                      .join(figures, ["user_id", "month"], "left"))
+                      .join(figures, "request_id", "left"), "request_id")
 
 
-def _described(figures: DataFrame) -> DataFrame:
+def _described(figures: DataFrame, *also: str) -> DataFrame:
     """Figures of a user and month, completed with the credit profile and a readable text."""
     zero = F.lit(0).cast("decimal(18,2)")
     base = (figures
-            .select("user_id", "month",
+            .select(*also, "user_id", "month",
                     F.coalesce("income", zero).alias("income"),
                     F.coalesce("expenses", zero).alias("expenses"),
                     F.coalesce("top_categories", F.array().cast("array<string>")).alias("top_categories"),
@@ -86,5 +88,5 @@ def _described(figures: DataFrame) -> DataFrame:
                  F.coalesce(F.concat(F.format_number("utilization", 1), F.lit("%")), F.lit("n/d"))),
         F.concat(F.lit("Historial de pagos: "),
                  F.coalesce(F.concat(F.format_number("payment_history", 1), F.lit("%")), F.lit("n/d"))))
-    return base.select("user_id", "month", "income", "expenses", "balance", "top_categories", "score",
+    return base.select(*also, "user_id", "month", "income", "expenses", "balance", "top_categories", "score",
                        "utilization", "payment_history", context.alias("context"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caudal.functions.text import is_blank
+from caudal.operators import asof
 from caudal.operators import conversations as ops
-from caudal.operators.credit import monthly_contexts
+from caudal.operators.credit import request_contexts
 from caudal.session import new_run_folder
 from caudal.sources.sinks import write_parquet
 from caudal.sources.tables import Tables
@@ -45,10 +47,24 @@ def build_prompts_routes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_chat_prompts(spark: SparkSession, base: str) -> DataFrame:
-    """Prompts with history and the user's financial context in the month of the request."""
+    """Prompts with history and the user's financial context as of the request."""
     t = Tables(spark, base)
-    contexts = monthly_contexts(t.ledger, t.profiles, ops.context_months(t.chat_requests))
-    return ops.build_chat_prompts(t.chat_requests, t.chat_messages, contexts)
+    sums = _known_sums(spark, t.ledger, ops.personal_requests(t.chat_requests), ("category",))
+    return ops.build_chat_prompts(t.chat_requests, t.chat_messages, request_contexts(sums, t.profiles, t.chat_requests))
+
+
+def _known_sums(spark: SparkSession, ledger: DataFrame, requests: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Moments are written once, as groups are counted before they are summed up."""
+    out = new_run_folder(spark, "ledger_moments")
+    write_parquet(asof.ledger_moments(ledger, requests, by), out)
+    return asof.known_sums(spark.read.parquet(out), by)
+
+
+def audit_chat_figures(spark: SparkSession, base: str) -> DataFrame:
+    """Figures that chat requests told the assistant against what the ledger held at that moment."""
+    t = Tables(spark, base)
+    requests = t.chat_requests.where(~is_blank("context"))
+    return asof.audit_chat_figures(requests, _known_sums(spark, t.ledger, requests))
 
 
 def parse_tool_calls(spark: SparkSession, base: str) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from caudal.functions.toolcalls import compact_json, inline_call
 from caudal.operators import conversations as conv_ops
 from caudal.operators import records
-from caudal.plans import conversations, planning, reference_sql
+from caudal.plans import conversations, reference_sql
 from tests.oracle import assert_same
 
 VIEWS = ["prepare_messages", "trim_history", "list_chats", "audit_responses", "build_prompts_routes",
          "parse_tool_calls", "recover_failed_calls", "validate_tool_calls", "resolve_runs", "agent_log_report",
-         "response_time_report"]
+         "response_time_report", "audit_chat_figures"]
 
 
 @pytest.mark.parametrize("name", VIEWS)
@@ -78,15 +78,14 @@ def test_prompts_have_system_history_and_message(spark, sf001):
 
 def test_prompts_agree_with_routes_history_and_context(spark, odd):
     """Route and history turns as in build_prompts_routes, the last message is the prepared prompt,
-    and the personal route carries the user's context (checked on every request)."""
+    and the personal route carries the figures that the ledger held (checked on every request)."""
     from caudal.sources.tables import Tables
     t = Tables(spark, odd)
     prompts = {r.request_id: r for r in conversations.build_chat_prompts(spark, odd).collect()}
     routes = {r.request_id: r for r in conversations.build_prompts_routes(spark, odd).collect()}
     prepared = {r.request_id: r.prompt for r in conv_ops.prepare_messages(t.chat_requests)[0].collect()}
-    months = {r.request_id: r.ts.strftime("%Y-%m") for r in t.chat_requests.dropna(subset=["ts"]).collect()}
-    contexts = {(r.user_id, month): r.context for month in set(months.values())
-                for r in planning.financial_context(spark, odd, month).collect()}
+    known = {r.request_id: (r.known_income, r.known_expenses) for r in conversations.audit_chat_figures(spark, odd).collect()}
+    with_profile = {r.user_id for r in t.profiles.select("user_id").collect()}
     texts = {(r.conv_id, r.turn): (r.role, r.text or "")
              for r in conv_ops.distinct_messages(t.chat_messages).collect()}
     assert prompts and set(prompts) == set(routes) == set(prepared)
@@ -96,9 +95,9 @@ def test_prompts_agree_with_routes_history_and_context(spark, odd):
         assert [(m.role, m.content) for m in p.messages[1:-1]] == [texts[(p.conv_id, turn)]
                                                                   for turn in route.history_turns]
         assert p.messages[-1].content == prepared[rid]
-        key = (p.user_id, months.get(rid))
-        if p.route == "personal" and key in contexts:
-            assert p.messages[0].content.endswith(contexts[key])
+        if p.route == "personal" and p.user_id in with_profile:
+            income, expenses = known[rid]
+            assert f": ${income:,.2f}\n" in p.messages[0].content and f": ${expenses:,.2f}\n" in p.messages[0].content
 
 
 @pytest.mark.parametrize("split", [False, True])
