@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caudal.functions import finance
 from caudal.functions.ledger import money, sign_of
 from caudal.functions.text import ustrip
-from caudal.operators.ledger import _signed_sums, valid_transactions
+from caudal.operators.ledger import _signed_sums, merchant_key, valid_transactions
 
 # Budget buckets by the word a category ends with, and each bucket's share of income (50/30/20).
 BUCKET_WORDS = {
@@ -38,6 +38,11 @@ INSTRUMENTS = [("a", 10.5), ("b", 12.0), ("c", 9.0), ("d", 10.0), ("e", 7.0), ("
 RETIREMENT_SHARES = {"employer": "0.065", "worker": "0.01125", "state": "0.00225"}
 RETIREMENT_FUNDS = [(36, "fund_1"), (45, "fund_2"), (59, "fund_3"), (None, "fund_4")]
 
+# Periods of subscriptions: days between payments, least number of payments, and payments a year.
+SUBSCRIPTION_PERIODS = {"weekly": (6, 8, 3, 52), "monthly": (26, 35, 3, 12), "yearly": (351, 379, 2, 1)}
+# The most by which a subscription's price may change from one payment to the next.
+PRICE_CHANGE_PCT = 25
+
 INFLATION_PCT = 5.0
 
 
@@ -121,6 +126,38 @@ def recurring_expenses(ledger: DataFrame, min_months: int = 2) -> DataFrame:
             .filter(F.col("n_months") >= min_months))
 
 
+def find_subscriptions(ledger: DataFrame, periods=None, price_change_pct: int = PRICE_CHANGE_PCT) -> DataFrame:
+    """Regular charges per user and merchant, even if their price changes, with what they cost a year.
+
+    All gaps between payments must fit one period, and no price may change by more than ``price_change_pct``.
+    Payments are first counted per day, so what is collected per merchant is bounded by the calendar, however
+    often somebody shops there; two payments on one day rule a merchant out.
+    """
+    day = F.to_date(F.to_utc_timestamp("ts", F.current_timezone()))
+    tx = (valid_transactions(ledger.withColumns({"merchant": merchant_key(), "day": day}),
+                             ("user_id", "kind", "amount", "merchant", "day"))
+          .filter((F.col("kind") == "expense") & F.col("merchant").isNotNull()))
+    days = tx.groupBy("user_id", "merchant", "day").agg(F.count("*").alias("n"), F.max("amount").alias("amount"))
+    paid = (days.groupBy("user_id", "merchant")
+            .agg(F.max("n").alias("_most"), F.count("*").alias("n_payments"),
+                 F.array_sort(F.collect_list(F.struct("day", "amount"))).alias("_p"))
+            .filter((F.col("_most") == 1) & (F.col("n_payments") > 1)))
+    steps = F.transform(F.sequence(F.lit(1), F.size("_p") - 1), lambda i: F.struct(
+        F.date_diff(F.get("_p", i)["day"], F.get("_p", i - 1)["day"]).alias("days"),
+        (F.abs(F.get("_p", i)["amount"] - F.get("_p", i - 1)["amount"]) * 100
+         <= F.get("_p", i - 1)["amount"] * price_change_pct).alias("steady")))
+    period, per_year = F.lit(None).cast("string"), F.lit(None).cast("int")
+    for name, (low, high, least, times) in (periods or SUBSCRIPTION_PERIODS).items():
+        fits = ((F.col("n_payments") >= least) & (F.array_min("_s.days") >= low) & (F.array_max("_s.days") <= high)
+                & F.forall("_s.steady", lambda steady: steady))
+        period, per_year = F.when(fits, name).otherwise(period), F.when(fits, times).otherwise(per_year)
+    last = F.element_at("_p", -1)
+    return (paid.withColumn("_s", steps).withColumn("period", period).filter(F.col("period").isNotNull())
+            .select("user_id", "merchant", "period", "n_payments", F.get("_p", F.lit(0))["amount"].alias("first_amount"),
+                    last["amount"].alias("last_amount"), last["day"].alias("last_paid"),
+                    money(last["amount"] * per_year).alias("yearly_cost")))
+
+
 def trailing_spend(ledger: DataFrame, months: int = 3) -> DataFrame:
     """Each month's category spending with the mean of the previous ``months`` calendar months."""
     tx = valid_transactions(ledger).filter((F.col("kind") == "expense") & F.col("category").isNotNull())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caudal.functions.text import is_blank
 from caudal.operators import asof
 from caudal.operators import conversations as ops
+from caudal.operators import paths
 from caudal.operators.credit import request_contexts
 from caudal.session import new_run_folder
 from caudal.sources.sinks import write_parquet
@@ -91,6 +92,13 @@ def agent_log_report(spark: SparkSession, base: str, out: str | None = None) ->
     return spark.read.parquet(out)
 
 
+def tool_call_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Sequences of tool calls that agent runs often share, and how many of those runs end without an answer."""
+    out = new_run_folder(spark, "tool_call_paths")
+    write_parquet(paths.run_sequences(Tables(spark, base).agent_steps), out)
+    return paths.frequent_paths(spark.read.parquet(out))
+
+
 def append_exchanges(messages: DataFrame, exchanges: DataFrame, out: str | None = None) -> DataFrame:
     """Write a new snapshot of the chat history that ends with the exchanges, and return it."""
     out = out or new_run_folder(messages.sparkSession, "append_exchanges")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators import commands as cmd
 from caudal.operators import pages as ops
+from caudal.operators.conversations import searched_texts
 from caudal.operators.publishing import page_requests
 from caudal.session import new_run_folder
 from caudal.sources.sinks import write_json_lines, write_parquet
@@ -35,6 +36,18 @@ def search_pages_dual(spark: SparkSession, base: str, queries=None) -> DataFrame
     return ops.search_pages_dual(t.kb_pages, t.kb_blocks, queries or SEARCH_QUERIES)
 
 
+def knowledge_gaps(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """How often each text was searched for, and how many live pages have it in their title or else in their text."""
+    t = Tables(spark, base)
+    out = out or new_run_folder(spark, "knowledge_gaps")
+    write_parquet(searched_texts(t.agent_steps), f"{out}/searches")
+    searches = spark.read.parquet(f"{out}/searches")
+    found = (ops.find_pages(t.kb_pages, t.kb_blocks, searches).groupBy("query")
+             .agg(F.count_if(F.col("matched_on") == "title").alias("n_title_pages"),
+                  F.count_if(F.col("matched_on") == "content").alias("n_text_pages")))
+    return searches.join(found, "query", "left").fillna(0)
+
+
 def page_paths(spark: SparkSession, base: str) -> DataFrame:
     return ops.page_paths(Tables(spark, base).kb_pages)
 

@@ -39,6 +39,11 @@ def recurring_expenses(spark: SparkSession, base: str) -> DataFrame:
     return pl.recurring_expenses(Tables(spark, base).ledger)
 
 
+def find_subscriptions(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's regular charges, so that forgotten subscriptions and their yearly cost show."""
+    return pl.find_subscriptions(Tables(spark, base).ledger)
+
+
 def trailing_spend(spark: SparkSession, base: str) -> DataFrame:
     return pl.trailing_spend(Tables(spark, base).ledger)
 

@@ -12,7 +12,7 @@ from tests.oracle import assert_same
 
 VIEWS = ["render_pages", "fold_text", "search_pages", "search_pages_dual", "page_paths", "build_index_pages",
          "expand_table_blocks", "archive_children", "archive_pages", "create_pages", "append_bullets",
-         "replace_paragraphs", "audit_knowledge_base"]
+         "replace_paragraphs", "audit_knowledge_base", "knowledge_gaps"]
 
 
 @pytest.mark.parametrize("name", VIEWS)

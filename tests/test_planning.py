@@ -14,7 +14,7 @@ from tests.oracle import assert_same
 VIEWS = ["credit_score", "band_credit_scores", "credit_factors", "budget_split", "emergency_fund",
          "recurring_expenses", "trailing_spend", "cashflow_streaks", "rank_debts",
          "project_investments", "savings_goals", "rate_metrics", "compare_instruments",
-         "retirement_contributions", "goal_feasibility"]
+         "retirement_contributions", "goal_feasibility", "find_subscriptions"]
 
 
 @pytest.mark.parametrize("name", VIEWS)
@@ -130,3 +130,22 @@ def test_score_weights_and_retirement_parameters(spark):
                                     [(40, "young"), (None, "old")]).first()
     assert (r.fund, r.employer, r.worker, r.total) == ("young", Decimal("100.00"), Decimal("50.00"),
                                                        Decimal("150.00"))
+
+
+def test_subscriptions_with_price_rises(spark):
+    """Made-up payments: weekly, monthly and yearly charges that grow dearer, against irregular shopping."""
+    from datetime import datetime, timedelta
+
+    from caudal.operators.planning import find_subscriptions
+    from caudal.schemas import LEDGER
+
+    start = datetime(2025, 1, 31, 23, 30)
+    paid = {"Vídeo  Plus": [(0, 10), (28, 10), (59, 12), (89, 15)], "gimnasio": [(0, 8), (7, 8), (13, 9)],
+            "Seguro": [(3, 300), (368, 350)], "dear": [(0, 10), (30, 13), (60, 13)], "twice": [(0, 5), (30, 5), (30, 5), (60, 5)],
+            "once": [(0, 5)], "shop": [(0, 5), (9, 7), (40, 6)], "two": [(0, 5), (30, 5)], None: [(0, 5), (30, 5), (60, 5)]}
+    rows = [(f"{name}{i}", "u", "expense", Decimal(n), name.upper() if name and i % 2 else name, None, None,
+             start + timedelta(days=d), start) for name, steps in paid.items() for i, (d, n) in enumerate(steps)]
+    got = {r.merchant: (r.period, r.n_payments, r.first_amount, r.last_amount, r.yearly_cost)
+           for r in find_subscriptions(spark.createDataFrame(rows, LEDGER)).collect()}
+    assert got == {"video plus": ("monthly", 4, 10, 15, 180), "gimnasio": ("weekly", 3, 8, 9, 468),
+                   "seguro": ("yearly", 2, 300, 350, 350)}
