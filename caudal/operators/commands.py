@@ -67,10 +67,14 @@ def created_rows(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages, blocks
 
 
-def placed_bullets(steps: DataFrame, pages: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Accepted append calls with the position of their new bullet."""
-    calls = (logged_calls(steps, "append_to_page", ["page_id", "content"])
-             .join(pages.select("page_id"), "page_id", "left_semi"))
+def append_calls(steps: DataFrame, pages: DataFrame) -> DataFrame:
+    """Append calls that name an existing page."""
+    return (logged_calls(steps, "append_to_page", ["page_id", "content"])
+            .join(pages.select("page_id"), "page_id", "left_semi"))
+
+
+def placed_bullets(calls: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Append calls with the position of their new bullet; ``blocks`` has all blocks of their pages."""
     last = (blocks.filter(F.col("parent_block_id").isNull())
             .groupBy("page_id").agg(F.max("pos").alias("_last")))
     placed = (number_rows(calls.join(last, "page_id", "left"), ["page_id"], CALL_ORDER, "_rank")
@@ -135,11 +139,14 @@ def replace_paragraphs(steps: DataFrame, pages: DataFrame, blocks: DataFrame) ->
     return updated_top_blocks(snapshot, last), snapshot
 
 
-def archive_pages(steps: DataFrame, pages: DataFrame) -> DataFrame:
-    """kb_pages with every page named by a delete call archived; unknown ids change nothing."""
-    named = (logged_calls(steps, "delete_page", ["page_id"]).select("page_id").distinct()
-             .withColumn("_hit", F.lit(True)))
-    return (pages.join(named, "page_id", "left")
+def deleted_pages(steps: DataFrame) -> DataFrame:
+    """The page ids that delete calls name."""
+    return logged_calls(steps, "delete_page", ["page_id"]).select("page_id").distinct()
+
+
+def archive_pages(named: DataFrame, pages: DataFrame) -> DataFrame:
+    """kb_pages with every named page archived; unknown ids change nothing."""
+    return (pages.join(named.withColumn("_hit", F.lit(True)), "page_id", "left")
             .withColumn("archived", F.col("archived") | F.coalesce("_hit", F.lit(False)))
             .drop("_hit"))
 

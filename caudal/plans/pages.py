@@ -11,6 +11,7 @@ from caudal.operators.conversations import searched_texts
 from caudal.operators.publishing import page_requests
 from caudal.session import new_run_folder
 from caudal.sources.sinks import write_json_lines, write_parquet
+from caudal.sources.snapshots import open_snapshots
 from caudal.sources.tables import Tables
 
 # Search queries of a scheduled relevance check: (query_id, query text).
@@ -82,9 +83,15 @@ def archive_children(spark: SparkSession, base: str) -> DataFrame:
     return ops.archive_children(pages, parents)
 
 
-def archive_pages(spark: SparkSession, base: str) -> DataFrame:
+def archive_pages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Archive the pages that logged delete calls name, in a new version of kb_pages."""
     t = Tables(spark, base)
-    return cmd.archive_pages(t.agent_steps, t.kb_pages).select("page_id", "archived")
+    out = out or new_run_folder(spark, "archive_pages")
+    store = open_snapshots(f"{out}/kb_pages", t.kb_pages, "page_id")
+    write_parquet(cmd.deleted_pages(t.agent_steps), f"{out}/deleted")
+    named = spark.read.parquet(f"{out}/deleted")
+    store.change(named, lambda pages: cmd.archive_pages(named, pages))
+    return store.read(spark).select("page_id", "archived")
 
 
 def create_pages(spark: SparkSession, base: str, parent_id: str = cmd.ROOT_PARENT,
@@ -101,27 +108,36 @@ def create_pages(spark: SparkSession, base: str, parent_id: str = cmd.ROOT_PAREN
 
 
 def append_bullets(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Append the bullets of logged append calls; writes the calls and a new kb_blocks snapshot."""
+    """Append the bullets of logged append calls; writes the calls and a new version of kb_blocks.
+
+    If ``out`` already keeps kb_blocks, its latest version is edited, and only the buckets of the edited pages are
+    read and written.
+    """
     t = Tables(spark, base)
     out = out or new_run_folder(spark, "append_bullets")
-    write_parquet(cmd.placed_bullets(t.agent_steps, t.kb_pages, t.kb_blocks), f"{out}/calls")
+    store = open_snapshots(f"{out}/kb_blocks", t.kb_blocks, "page_id")
+    write_parquet(cmd.append_calls(t.agent_steps, t.kb_pages), f"{out}/accepted")
+    accepted = spark.read.parquet(f"{out}/accepted")
+    write_parquet(cmd.placed_bullets(accepted, store.read(spark, keys=accepted)), f"{out}/calls")
     calls = spark.read.parquet(f"{out}/calls")
-    write_parquet(t.kb_blocks.unionByName(cmd.bullet_blocks(calls)), f"{out}/kb_blocks")
+    store.change(calls, lambda blocks: blocks.unionByName(cmd.bullet_blocks(calls)))
     return calls
 
 
 def replace_paragraphs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Apply logged page updates; writes the applied updates and a new kb_blocks snapshot.
+    """Apply logged page updates; writes the applied updates and a new version of kb_blocks.
 
     The updates are written first and the result is read from the written
-    snapshot, so the calls are parsed and the blocks rewritten once.
+    version, so the calls are parsed and the blocks rewritten once.  Of a
+    kb_blocks already kept in ``out``, only the updated pages' buckets change.
     """
     t = Tables(spark, base)
     out = out or new_run_folder(spark, "replace_paragraphs")
+    store = open_snapshots(f"{out}/kb_blocks", t.kb_blocks, "page_id")
     write_parquet(cmd.latest_updates(t.agent_steps, t.kb_pages), f"{out}/updates")
     last = spark.read.parquet(f"{out}/updates")
-    write_parquet(cmd.replace_with_updates(last, t.kb_blocks), f"{out}/kb_blocks")
-    return cmd.updated_top_blocks(spark.read.parquet(f"{out}/kb_blocks"), last)
+    store.change(last, lambda blocks: cmd.replace_with_updates(last, blocks))
+    return cmd.updated_top_blocks(store.read(spark, keys=last), last)
 
 
 def apply_page_commands(spark: SparkSession, base: str, parent_id: str = cmd.ROOT_PARENT,

@@ -27,6 +27,14 @@ def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwri
     df.select(column).write.mode(mode).text(path)
 
 
+def completed_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Names of the folders in ``path`` that match ``pattern`` and that Spark has marked complete."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marks = files.globStatus(folder.suffix(f"/{pattern}/_SUCCESS")) or []
+    return [mark.getPath().getParent().getName() for mark in marks]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the cluster's file system API."""
     jvm = spark.sparkContext._jvm

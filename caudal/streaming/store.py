@@ -22,6 +22,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.sources.sinks import completed_folders
+
 MERGED = 8
 SLOTS = 64
 BATCH, SLOT, RUN = "_batch", "_slot", "run"
@@ -43,15 +45,9 @@ class RunTable:
     def _folder(self, run: tuple[int, int]) -> str:
         return f"{self.path.rstrip('/')}/{RUN}={run[0]}-{run[1]}"
 
-    def _files(self, spark: SparkSession):
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
     def runs(self, spark: SparkSession) -> list[tuple[int, int]]:
         """First and last batch of each complete run that no other one replaces, oldest first."""
-        path, files = self._files(spark)
-        marks = files.globStatus(path.suffix(f"/{RUN}=*/_SUCCESS")) or []
-        names = [mark.getPath().getParent().getName().removeprefix(f"{RUN}=") for mark in marks]
+        names = [name.removeprefix(f"{RUN}=") for name in completed_folders(spark, self.path, f"{RUN}=*")]
         live: list[tuple[int, int]] = []
         for first, last in sorted((tuple(map(int, name.split("-"))) for name in names), key=lambda r: (r[0], -r[1])):
             if not live or last > live[-1][1]:
@@ -95,9 +91,9 @@ class RunTable:
         self._write(self._newest(self._read(spark, inside)), whole)
         # Someone may still read the replaced runs, so they stay until the next merge.  Runs that an
         # earlier process left are not deleted.
-        path, files = self._files(spark)
         for folder in self._replaced:
-            files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder), True)
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
         self._replaced = [folder for folder in map(self._folder, inside) if folder in self._made]
         self._made.difference_update(self._replaced)
 

@@ -57,7 +57,7 @@ def test_update_then_append_example(spark):
         "run_id string, step int, content string, tool string, args string, error string, ts timestamp")
     _, updated = cmd.replace_paragraphs(steps, pages_df, blocks)
     assert ops.render_pages(pages_df, updated).first().text == "T\n- n\n  - c\n  - k\nz"
-    appended = updated.unionByName(cmd.bullet_blocks(cmd.placed_bullets(steps, pages_df, updated)))
+    appended = updated.unionByName(cmd.bullet_blocks(cmd.placed_bullets(cmd.append_calls(steps, pages_df), updated)))
     assert ops.render_pages(pages_df, appended).first().text == "T\n- n\n  - c\n  - k\nz\n- w"
 
 
