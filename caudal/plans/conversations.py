@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.functions.text import is_blank
 from caudal.operators import asof
 from caudal.operators import conversations as ops
 from caudal.operators import paths
+from caudal.operators.citations import cite
 from caudal.operators.credit import request_contexts
+from caudal.operators.ingest import assemble_document_text, chunk_text
 from caudal.session import new_run_folder
 from caudal.sources.sinks import write_parquet
 from caudal.sources.tables import Tables
@@ -68,6 +71,14 @@ def audit_chat_figures(spark: SparkSession, base: str) -> DataFrame:
     return asof.audit_chat_figures(requests, _known_sums(spark, t.ledger, requests))
 
 
+def cite_passages(spark: SparkSession, base: str) -> DataFrame:
+    """The three document passages that best answer each question asked without personal figures."""
+    t = Tables(spark, base)
+    asked = t.chat_requests.where(~is_blank("message") & is_blank("context"))
+    passages = chunk_text(assemble_document_text(t.file_pages))
+    return cite(passages, asked.select("request_id", F.col("message").alias("text")))
+
+
 def parse_tool_calls(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return ops.parse_tool_calls(t.agent_steps, t.chat_messages)

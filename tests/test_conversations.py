@@ -15,7 +15,7 @@ from tests.oracle import assert_same
 
 VIEWS = ["prepare_messages", "trim_history", "list_chats", "audit_responses", "build_prompts_routes",
          "parse_tool_calls", "recover_failed_calls", "validate_tool_calls", "resolve_runs", "agent_log_report",
-         "response_time_report", "audit_chat_figures"]
+         "response_time_report", "audit_chat_figures", "cite_passages"]
 
 
 @pytest.mark.parametrize("name", VIEWS)
