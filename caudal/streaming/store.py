@@ -60,14 +60,18 @@ class RunTable:
             return spark.createDataFrame([], schema).drop(RUN)
         return (spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, runs)).drop(RUN))
 
+    def slotted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the slot in which the table keeps them."""
+        return rows.withColumn(SLOT, F.pmod(F.xxhash64(self.slot_by), F.lit(SLOTS)).cast("int"))
+
     def _write(self, rows: DataFrame, run: tuple[int, int]) -> None:
-        slotted = rows.withColumn(SLOT, F.pmod(F.xxhash64(self.slot_by), F.lit(SLOTS)).cast("int"))
         # Folders of little data get one file each, those of much data several.
-        spread = slotted.hint("rebalance", *self.by).sortWithinPartitions(*self.by, SLOT)
+        spread = self.slotted(rows).hint("rebalance", *self.by).sortWithinPartitions(*self.by, SLOT)
         spread.write.mode("overwrite").partitionBy(*self.by).parquet(self._folder(run))
         self._made.add(self._folder(run))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """The newest version of each row read from the table."""
         values = [c for c in rows.columns if c not in (*self.keys, BATCH, SLOT)]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(F.lit(0).alias("_"), *values), BATCH).alias("_r"),
                                               F.max(BATCH).alias(BATCH))
@@ -88,7 +92,7 @@ class RunTable:
         inside = [run for run in self.runs(spark) if whole[0] <= run[0] and run[1] <= whole[1]]
         if span == 1 or len(inside) < 2:
             return
-        self._write(self._newest(self._read(spark, inside)), whole)
+        self._write(self.newest(self._read(spark, inside)), whole)
         # Someone may still read the replaced runs, so they stay until the next merge.  Runs that an
         # earlier process left are not deleted.
         for folder in self._replaced:
@@ -99,10 +103,10 @@ class RunTable:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The newest row of every key."""
-        return self._newest(self._read(spark, self.runs(spark))).drop(BATCH)
+        return self.newest(self._read(spark, self.runs(spark))).drop(BATCH)
 
     def earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that earlier batches stored in the folders and slots of ``batch``, as read back by ``write``."""
+        """The rows that earlier batches stored in the folders and slots of ``batch`` (see ``slotted``)."""
         # At most SLOTS numbers for each folder that the batch touches.
         touched = batch.groupBy(*self.by).agg(F.collect_set(SLOT).alias(SLOT)).collect()
 

@@ -104,3 +104,26 @@ def test_a_block_that_moves_leaves_its_old_page(spark, scratch):
                                     f"{scratch}/ckpt").awaitTermination()
         found.append({r.page_id: r.text for r in page_stream.read_page_text(spark, pages, f"{scratch}/texts").collect()})
     assert found == [{"a": "one\ntwo", "b": ""}, {"a": "two", "b": "moved"}, {"a": "back\ntwo", "b": ""}]
+
+
+def test_late_messages_extend_and_join_sessions(spark, scratch):
+    """Made-up arrivals: a pause of exactly half an hour, copies, a late message that joins two sessions, a restart."""
+    from caudal.schemas import CHAT_MESSAGES, CHAT_THREADS
+    from caudal.streaming import sessions
+    start = datetime(2026, 1, 31, 23, 0)
+    threads = spark.createDataFrame([("a", "u", None, start), ("b", "u", None, start), ("c", "v", None, start)], CHAT_THREADS)
+    files = [[("a", 0, "user", 0), ("a", 1, "assistant", 20), ("b", 0, "user", 50), ("a", 1, "assistant", 20)],
+             [("b", 1, "assistant", 100), ("a", 0, "user", 0), ("c", 0, "system", 0), ("x", 0, "user", 0)],
+             [("a", 2, "user", 79), ("c", 1, "user", 5)], [("a", 3, "user", 49)]]
+    found = []
+    for rows in files:
+        full = [(conv, turn, role, None, start + timedelta(minutes=at), start) for conv, turn, role, at in rows]
+        spark.createDataFrame(full, CHAT_MESSAGES).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        sessions.start_chat_sessions(spark, f"{scratch}/src", threads, f"{scratch}/res", f"{scratch}/ckpt").awaitTermination()
+        found.append(sorted((r.user_id, (r.started_at - start).seconds // 60, (r.ended_at - start).seconds // 60,
+                             r.n_messages, r.n_conversations)
+                            for r in sessions.read_chat_sessions(spark, f"{scratch}/res").collect()))
+    assert found == [[("u", 0, 20, 2, 1), ("u", 50, 50, 1, 1)],
+                     [("u", 0, 20, 2, 1), ("u", 50, 50, 1, 1), ("u", 100, 100, 1, 1)],
+                     [("u", 0, 20, 2, 1), ("u", 50, 100, 3, 2), ("v", 5, 5, 1, 1)],
+                     [("u", 0, 100, 6, 2), ("v", 5, 5, 1, 1)]]
