@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from caudal.llm.texts import hash_windows, hash_words, lower_words, text_slices, written
+from caudal.llm.texts import hash_windows, hash_words, lower_words, mix, text_slices, written
 from caudal.operators.records import broadcast_if_small
 
 SEED_WORDS = 5
@@ -32,6 +32,8 @@ SEED_WORDS = 5
 RUNS = (4, 16)
 # Seeds are compared within buckets, of which each must fit in memory.
 BUCKETS = 4096
+# Word ranges that are cut from a text at once.
+CUTS = 4096
 # A link is worth as much as skipping 40 words in both documents costs.
 SEED_WORTH = 16.0
 SKIP_COST = 0.2
@@ -46,6 +48,12 @@ def seed_words(min_words: int, min_equal: float) -> int:
     return max(1, min(SEED_WORDS, (min_words - 1) // (changed + 1)))
 
 
+def least_seeds(min_words: int, min_equal: float) -> int:
+    """The fewest seeds that any passage shares: each changed word costs the seeds across it."""
+    changed = int(min_words * (1 - min_equal) + 1e-9)
+    return max(2, min_words - changed - (changed + 1) * (seed_words(min_words, min_equal) - 1))
+
+
 def pack(hashes: np.ndarray, ranks: np.ndarray, ats: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with the hashes in it, their documents, places and lengths as bytes."""
     buckets = (hashes >> np.uint64(52)).astype(np.int32)
@@ -78,7 +86,7 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 def first_places(packed: DataFrame) -> DataFrame:
     """Every place of a hash that several documents have, with the first document's place.
 
-    Columns: rank, at, span, hash, other, other_at and other_span.
+    Columns: rank, at, span, other, other_at and other_span.  A hash has one first place, so that names it.
     """
 
     def matched(table: pa.Table) -> pa.Table:
@@ -89,13 +97,12 @@ def first_places(packed: DataFrame) -> DataFrame:
         sizes = np.diff(np.append(starts, len(hashes)))
         several = np.repeat(ranks[starts] != ranks[starts + sizes - 1], sizes)
         first = np.repeat(starts, sizes)[several]
-        bucket = table.column("bucket")[0].as_py()
         return pa.table({"rank": ranks[several], "at": ats[several].astype(np.int32), "span": spans[several].astype(np.int32),
-                         "hash": hashes[several] | bucket << 40, "other": ranks[first],
+                         "other": ranks[first],
                          "other_at": ats[first].astype(np.int32), "other_span": spans[first].astype(np.int32)})
 
     return packed.groupBy("bucket").applyInArrow(
-        matched, "rank bigint, at int, span int, hash bigint, other bigint, other_at int, other_span int")
+        matched, "rank bigint, at int, span int, other bigint, other_at int, other_span int")
 
 
 def chain(links: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -207,6 +214,7 @@ def _key(docs: DataFrame) -> Column:
 def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
     """Chains of links to earlier documents: id, key, doc_id, other_key, other_id and links."""
     size = seed_words(min_words, min_equal)
+    fewest = least_seeds(min_words, min_equal)
     whole = min_words - size + 1
     runs = [*(n for n in RUNS if n < whole), whole]
     packed = "bucket int, " + ", ".join(f"{name} binary" for name in PACKED)
@@ -227,49 +235,74 @@ def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
                                np.zeros_like(places))
                 at += len(texts)
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of seeds within ``min_words`` words."""
+    def collapsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's stretches of seeds that one earlier document has at one distance, and its runs."""
         for batch in batches:
             seeds = batch.column(1)
             counts = np.diff(seeds.offsets.to_numpy())
             owners = np.repeat(batch.column(0).to_numpy(), counts)
-            ats, hashes = (seeds.flatten().field(k).to_numpy() for k in range(2))
+            ats, others, places = (seeds.flatten().field(k).to_numpy().astype(np.int64) for k in range(3))
             order = np.lexsort((ats, owners))
-            owners, ats, hashes = owners[order], ats[order].astype(np.int64), hashes[order].astype(np.uint64)
-            parts = []
+            owners, ats, others, places = (x[order] for x in (owners, ats, others, places))
+            moved = np.ones(len(ats), bool)
+            moved[1:] = (np.diff(owners) != 0) | (np.diff(others) != 0) | (np.diff(places - ats) != 0)
+            part = np.cumsum(moved)
+            begins = np.flatnonzero(moved | (np.diff(ats, prepend=-2) != 1))
+            sizes = np.diff(np.append(begins, len(ats)))
+            # Earlier documents with fewer seeds in common than any passage has are chance matches.
+            _, pair = np.unique(np.column_stack([owners[begins], others[begins]]), axis=0, return_inverse=True)
+            far = (others[begins] != owners[begins]) & (np.bincount(pair, sizes)[pair] >= fewest)
+            begins, sizes = begins[far], sizes[far]
+            columns = [(owners[begins], others[begins], ats[begins], places[begins], sizes, np.zeros(len(begins), np.int64))]
+            names = mix((others << 32 | places).astype(np.uint64))
             for n in runs:
                 if len(ats) >= n:
                     stop = len(ats) - n + 1
                     spans = ats[n - 1:] - ats[:stop]
-                    kept = (owners[:stop] == owners[n - 1:]) & (spans <= min_words - size)
-                    parts.append((hash_windows(hashes, n)[kept], owners[:stop][kept], ats[:stop][kept], spans[kept]))
-            if any(len(p[0]) for p in parts):
-                yield pack(*map(np.concatenate, zip(*parts, strict=True)))
+                    # The first document with all seeds of one part has that whole run, and is linked already.
+                    kept = ((owners[:stop] == owners[n - 1:]) & (spans <= min_words - size) & (part[:stop] != part[n - 1:]))
+                    zero = np.zeros(kept.sum(), np.int64)
+                    columns.append((owners[:stop][kept], zero - 1, ats[:stop][kept], zero, spans[kept],
+                                    hash_windows(names, n)[kept].view(np.int64)))
+            rank, other, at, place, span, run = map(np.concatenate, zip(*columns, strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rank), pa.array(other), *(pa.array(x.astype(np.int32)) for x in (at, place, span)), pa.array(run)],
+                ["rank", "other", "at", "other_at", "span", "run"])
+
+    def packed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                rank, at, span, run = (column.to_numpy() for column in batch.columns)
+                yield pack(run.view(np.uint64), rank, at.astype(np.int64), span.astype(np.int64))
 
     @arrow_udf("array<array<struct<at:int,other:int>>>")
-    def chains(places: pa.Array) -> pa.Array:
+    def chains(stretches: pa.Array) -> pa.Array:
         link = pa.struct([("at", pa.int32()), ("other", pa.int32())])
         rows = []
-        for links in places:
-            ats, others = links.values.field("at").to_pylist(), links.values.field("other").to_pylist()
-            found = set(zip(ats, others, strict=True))
-            # Of neighbours on one diagonal, the ends and some between carry a chain as far as all would.
-            ends = [(x, y) for x, y in found
-                    if x % 16 == 0 or (x - 1, y - 1) not in found or (x + 1, y + 1) not in found]
+        for parts in stretches:
+            # Of a stretch, the ends and some places between carry a chain as far as all would.
+            ends = set()
+            for at, other, to, other_to in zip(*(parts.values.field(c).to_pylist() for c in range(4)), strict=True):
+                ends |= {(at, other), (to, other_to)}
+                if to - at == other_to - other:
+                    ends.update((x, x - at + other) for x in range(at + -at % 16, to, 16))
             rows.append([[{"at": x, "other": y} for x, y in path] for path in chain(ends) if len(path) > 1])
         return pa.array(rows, pa.list_(pa.list_(link)))
 
     texts = (docs.select(_key(docs).alias("_key"), F.col("text").cast("binary").alias("text"))
              .join(broadcast_if_small(ranks.select("key", "rank")), F.col("_key") == F.col("key")).select("rank", "text"))
-    seeds = written(first_places(texts.mapInArrow(seeded, packed)), "passage-seeds")
-    sequences = seeds.groupBy("rank").agg(F.collect_list(F.struct("at", "hash")).alias("seeds"))
-    longer = first_places(sequences.mapInArrow(joined, packed)).where("rank != other")
-    ends = F.explode(F.array(F.struct("at", F.col("other_at").alias("other")),
-                             F.struct((F.col("at") + F.col("span")).alias("at"),
-                                      (F.col("other_at") + F.col("other_span")).alias("other"))))
-    links = (seeds.where("rank != other").select("rank", "other", F.struct("at", F.col("other_at").alias("other")).alias("link"))
-             .unionByName(longer.select("rank", "other", ends.alias("link"))))
-    found = (links.groupBy("rank", "other").agg(F.collect_list("link").alias("links")).where(F.size("links") > 1)
+    seeds = (first_places(texts.mapInArrow(seeded, packed)).groupBy("rank")
+             .agg(F.collect_list(F.struct("at", "other", "other_at")).alias("seeds")))
+    parts = written(seeds.mapInArrow(collapsed, "rank bigint, other bigint, at int, other_at int, span int, run bigint"),
+                    "passage-parts")
+    longer = (first_places(parts.where("other = -1").select("rank", "at", "span", "run").mapInArrow(packed_runs, packed))
+              .where("rank != other"))
+    ends = F.struct("at", F.col("other_at").alias("other"), (F.col("at") + F.col("span")).alias("to"),
+                    (F.col("other_at") + F.col("other_span")).alias("other_to"))
+    links = (parts.where("other != -1").withColumn("span", F.col("span") - 1).withColumn("other_span", F.col("span"))
+             .select("rank", "other", ends.alias("link")).unionByName(longer.select("rank", "other", ends.alias("link"))))
+    seen = F.aggregate("links", F.lit(0), lambda total, x: total + x["to"] - x["at"] + 1)
+    found = (links.groupBy("rank", "other").agg(F.collect_list("link").alias("links")).where(seen >= fewest)
              .select("rank", "other", F.posexplode(chains.asNondeterministic()("links")).alias("number", "links")))
     others = ranks.select(F.col("rank").alias("other"), F.col("key").alias("other_key"), F.col("doc_id").alias("other_id"))
     return (found.join(ranks, "rank").join(others, "other").drop("rank", "other")
@@ -288,28 +321,30 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0.8
 
     def wanted(key: str, place: str, side: int) -> DataFrame:
         first, last = F.col("links")[0][place], F.element_at("links", -1)[place]
-        return chains.select(F.col(key).alias("_key"), "id", F.lit(side).alias("side"),
-                             F.greatest(F.lit(0), first - min_words).alias("start"),
-                             (last + SEED_WORDS + min_words).alias("stop"))
+        return chains.select(F.col(key).alias("_key"), F.struct(
+            "id", F.lit(side).alias("side"), F.greatest(F.lit(0), first - min_words).alias("start"),
+            (last + SEED_WORDS + min_words).alias("stop")).alias("wish"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, hashes = None, np.empty(0, np.uint32)
         for batch in batches:
-            at, (keys, starts, stops) = 0, (batch.column(k).to_pylist() for k in (4, 2, 3))
-            for texts in text_slices(batch.column(5)):
-                parts = []
+            at = 0
+            for texts in text_slices(batch.column(0)):
                 for k, text in enumerate(texts, at):
-                    # Rows of one document follow each other.
-                    if keys[k] != last:
-                        last, hashes = keys[k], hash_words(lower_words(text)).astype(np.uint32)
-                    parts.append(hashes[starts[k]:stops[k]].tobytes())
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(at, len(texts)) for c in range(3)),
-                                                  pa.array(parts, pa.binary())], ["id", "side", "start", "words"])
+                    hashes = hash_words(lower_words(text)).astype(np.uint32)
+                    wishes = pa.RecordBatch.from_struct_array(batch.column(1).slice(k, 1).flatten())
+                    # Many documents may want the same words, so they are copied in slices.
+                    for begin in range(0, len(wishes), CUTS):
+                        part = wishes.slice(begin, CUTS)
+                        words = [hashes[start:stop].tobytes() for start, stop in
+                                 zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)]
+                        yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(words, pa.binary())],
+                                                         ["id", "side", "start", "words"])
                 at += len(texts)
 
     texts = docs.select(_key(docs).alias("key"), F.col("text").cast("binary").alias("text"))
-    wishes = wanted("key", "at", 0).unionByName(wanted("other_key", "other", 1))
-    cuts = (texts.join(broadcast_if_small(wishes), F.col("_key") == F.col("key")).select("id", "side", "start", "stop", "key", "text")
+    wishes = (wanted("key", "at", 0).unionByName(wanted("other_key", "other", 1))
+              .groupBy("_key").agg(F.collect_list("wish").alias("wishes")))
+    cuts = (texts.join(broadcast_if_small(wishes), F.col("_key") == F.col("key")).select("text", "wishes")
             .mapInArrow(cut, "id bigint, side int, start int, words binary")
             .groupBy(F.col("id").alias("_id")).agg(*[F.max(F.when(F.col("side") == s, F.struct("start", "words"))).alias(n)
                                                      for s, n in enumerate(("one", "other"))]))

@@ -21,6 +21,7 @@ from caudal.session import new_run_folder
 
 # Python objects made from one slice of texts take about ten times its bytes.
 SLICE_BYTES = 4 << 20
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -76,10 +77,15 @@ def list_array(parts: list[np.ndarray], kind: np.dtype) -> pa.Array:
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
-    Later steps neither recompute it nor depend on the executors that made it.
+    Later steps neither recompute it nor depend on the executors that made it, so its shuffle files are removed.
     """
     folder = new_run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
+    before = df.sparkSession.conf.get(CLEAN_UP)
+    df.sparkSession.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        df.sparkSession.conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
