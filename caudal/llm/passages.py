@@ -16,7 +16,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ CUTS = 4096
 # A link is worth as much as skipping 40 words in both documents costs.
 SEED_WORTH = 16.0
 SKIP_COST = 0.2
+# Words between the links of one shared part.
+LINK_STEP = 16
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 PACKED = {"low": np.uint32, "high": np.uint8, "step": np.uint8, "steps": np.int64, "at": np.uint16, "ats": np.uint16,
           "span": np.uint16}
@@ -144,12 +146,38 @@ def chain(links: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return chains
 
 
+def link_places(parts: Iterable[tuple[int, int, int, int]]) -> set[tuple[int, int]]:
+    """Links for parts (place, other place, last place, last other place) that two documents share.
+
+    Parts that overlap at one distance are one.  Of each, the ends and some places between carry a chain as
+    far as all places would.
+    """
+    found, straight = set(), []
+    for at, other, to, other_to in parts:
+        if to - at == other_to - other:
+            straight.append((other - at, at, to))
+        else:
+            found |= {(at, other), (to, other_to)}
+    straight.sort()
+    joined: list[tuple[int, int, int]] = []
+    for apart, at, to in straight:
+        if joined and joined[-1][0] == apart and at <= joined[-1][2] + 1:
+            joined[-1] = apart, joined[-1][1], max(to, joined[-1][2])
+        else:
+            joined.append((apart, at, to))
+    for apart, at, to in joined:
+        found.update((x, x + apart) for x in (at, *range(at + LINK_STEP, to, LINK_STEP), to))
+    return found
+
+
 def stretches(equal: np.ndarray, min_words: int, min_equal: float) -> list[tuple[int, int]]:
     """The stretches of at least ``min_words`` of which ``min_equal`` are equal, without overlaps.
 
     Each is the longest in its part, less the ends in which others outweigh equal words one to two.
     """
     count = np.concatenate([[0], np.cumsum(equal)])
+    if count[-1] < min_words * min_equal - 1e-6:
+        return []
     over = count - min_equal * np.arange(len(count)) + 1e-9 * np.arange(len(count))
     gains = 3 * count - 2 * np.arange(len(count))
     found, parts = [], [(0, len(equal))]
@@ -187,8 +215,17 @@ def align(one: np.ndarray, other: np.ndarray, links: Sequence[tuple[int, int]],
     back = min(x, y)
     begin = x - back
     places, equal = [np.arange(y - back, y)], [one[begin:x] == other[y - back:y]]
-    for next_x, next_y in links[1:]:
+    # Of neighbouring links at one distance, the first and the last bound the words to compare.
+    apart = [other_at - at for at, other_at in links]
+    turns = [links[k] for k in range(1, len(links))
+             if k == len(links) - 1 or not apart[k - 1] == apart[k] == apart[k + 1]]
+    for next_x, next_y in turns:
         width, height = next_x - x, next_y - y
+        if width == height:
+            places.append(np.arange(y, next_y))
+            equal.append(one[x:next_x] == other[y:next_y])
+            x, y = next_x, next_y
+            continue
         size = min(width, height)
         first = one[x:x + size] == other[y:y + size]
         last = one[next_x - size:next_x] == other[next_y - size:next_y]
@@ -280,12 +317,7 @@ def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
         link = pa.struct([("at", pa.int32()), ("other", pa.int32())])
         rows = []
         for parts in stretches:
-            # Of a stretch, the ends and some places between carry a chain as far as all would.
-            ends = set()
-            for at, other, to, other_to in zip(*(parts.values.field(c).to_pylist() for c in range(4)), strict=True):
-                ends |= {(at, other), (to, other_to)}
-                if to - at == other_to - other:
-                    ends.update((x, x - at + other) for x in range(at + -at % 16, to, 16))
+            ends = link_places(zip(*(parts.values.field(c).to_pylist() for c in range(4)), strict=True))
             rows.append([[{"at": x, "other": y} for x, y in path] for path in chain(ends) if len(path) > 1])
         return pa.array(rows, pa.list_(pa.list_(link)))
 
