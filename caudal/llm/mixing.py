@@ -124,7 +124,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, m
     order = Window.partitionBy("shard", "source").orderBy(F.xxhash64("shard", "source.name", "block",
                                                                      F.lit(seed + 2)), "block")
     length = F.least(F.lit(block), F.col("cell") - F.col("block") * block)
-    taken = (quotas.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    # A few quotas become all blocks of the corpus, so they are dealt to many tasks first and never broadcast.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    taken = (quotas.repartition(tasks, "shard", "source")
+             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .withColumn("_before", F.sum(length).over(order.rowsBetween(Window.unboundedPreceding, 0)) - length)
              .select("shard", "source", "block", F.floor(F.col("words") / F.col("cell")).alias("copies"),
                      # So many words of the block are taken once more.
@@ -135,7 +138,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, m
     spans = F.filter(F.array(F.struct(start.alias("start"), middle.alias("stop"), (F.col("copies") + 1).alias("copies")),
                              F.struct(middle.alias("start"), stop.alias("stop"), F.col("copies").alias("copies"))),
                      lambda s: (s["copies"] > 0) & (s["stop"] > s["start"]))
-    found = (pieces.join(taken, ["shard", "source", "block"], "left")
+    found = (pieces.join(taken.hint("merge"), ["shard", "source", "block"], "left")
              .groupBy("key", "source", "size").agg(F.array_sort(F.flatten(F.collect_list(spans))).alias("spans")))
     return (found.join(small(targets), "source")
             .select("key", F.col("source.name").alias("source"), "size", "source_size", "target", "spans"))
