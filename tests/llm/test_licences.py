@@ -1,11 +1,14 @@
 """Licence notices: known wordings, small changes and texts that only mention licences."""
 
+import re
+import time
+
 import pytest
 
-from caudal.llm.licences import NOTICES, find_licences, recognise
+from caudal.llm.licences import CANDIDATE, find_licences, notices, recognise, wordings
 
 
-@pytest.mark.parametrize(("licence", "notice"), [(k, n) for k, notices in NOTICES.items() for n in notices])
+@pytest.mark.parametrize(("licence", "notice"), wordings())
 def test_every_wording_names_its_licence(licence, notice):
     assert recognise(notice + ".").licence == licence
     assert recognise(f"(c) 2020 Some People. {notice.upper()}!").licence == licence
@@ -17,6 +20,13 @@ def test_every_wording_names_its_licence(licence, notice):
     ("Licensed under the Apache License 2.0", "Apache-2.0"),
     ("Licensed under CC BY-ND 4.0.", None),
     ("licensed under the GNU General Public License, version 7", None),
+    ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("// SPDX-License-Identifier: BSD-3-Clause", "BSD"),
+    ("licensed under GPLv3", "GPL-3.0"), ("License: GPL-3.0-or-later", "GPL-3.0"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1", "LGPL-2.1"), ("ISC License", "ISC"),
+    ("The Unlicense", "Unlicense"), ("Eclipse Public License - v 2.0", "EPL-2.0"),
+    ("This is not released under the MIT License.", None), ("We do not accept code under the BSD License", None),
+    ("The MIT License does not apply here.", None), ("It isn't free. Released under the MIT License.", "MIT"),
+    ("Not under the BSD License. Released under the MIT License.", "MIT"),
     ("She got her driving license under the new rules.", None), ("", None)])
 def test_other_wordings(line, licence):
     match = recognise(line)
@@ -44,3 +54,17 @@ def test_lines_of_documents(spark):
 def test_wrapped_notices(spark, text, expected):
     found = find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert sorted((r.line, r.licence) for r in found) == expected
+
+
+def test_long_lines_are_searched_around_every_mention(spark):
+    # Made-up filler words between the notices.
+    filler = "a licence is a word among many others here " * 12_000
+    text = f"{filler}. Released under the MIT License. {filler}. Licensed under CC BY 4.0. {filler}"
+    started = time.monotonic()
+    found = notices(text, re.compile(CANDIDATE), {})
+    assert time.monotonic() - started < 10
+    assert [(line, match.licence) for line, _, match in found] == [(0, "MIT"), (0, "CC-BY-4.0")]
+
+
+def test_no_documents(spark):
+    assert not find_licences(spark.createDataFrame([], "doc_id long, text string")).collect()
