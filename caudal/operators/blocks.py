@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators.numbering import number_rows
 from caudal.operators.pages import UNTITLED, archive_children
-from caudal.session import checkpoint_root, use_json_semantics
+from caudal.session import checkpoint_root, new_run_folder, use_json_semantics
 
 # Defaults filled into blocks whose specification leaves them out.
 DEFAULT_CODE_LANGUAGE = "plain text"
@@ -97,8 +97,11 @@ def read_page_blocks(listings: DataFrame) -> DataFrame:
     rows = exploded.select(
         F.try_variant_get("e", "$.id", "string").alias("block_id"), "page_id", "parent_block_id",
         "cursor", "i", "kind", spans.alias("spans"), _payload_attrs("payload").alias("attrs"))
-    flat = (number_rows(rows, ["page_id", "parent_block_id"], ["cursor", "i"], "_n")
-            .withColumn("pos", (F.col("_n") - 1).cast("bigint")).drop("cursor", "i", "_n"))
+    # Written once: the blocks are read twice, and a list's length, unlike a file's, is not known when joins are planned.
+    folder = new_run_folder(listings.sparkSession, "page_blocks")
+    (number_rows(rows, ["page_id", "parent_block_id"], ["cursor", "i"], "_n")
+     .withColumn("pos", (F.col("_n") - 1).cast("bigint")).drop("cursor", "i", "_n").write.parquet(folder))
+    flat = listings.sparkSession.read.parquet(folder)
     roots = resolve_roots(flat.select("block_id", "parent_block_id"))
     return (flat.join(roots, "block_id")
             .select("block_id", "page_id", "parent_block_id", "root_block_id", "pos", "kind", "spans", "attrs"))

@@ -30,3 +30,12 @@ def test_listing_keeps_payload_fields(spark):
     assert json.loads(rows["b4"].attrs["cells"]) == ['a"b"', "", "c"]
     assert rows["b5"].attrs == {"title": "Ahorro"}
     assert rows["b6"].attrs == {} and rows["b6"].spans == []
+
+
+def test_listings_are_flattened_once(spark):
+    listings = spark.createDataFrame([("p", None, 0, '{"results": [{"id": "b1", "type": "divider", "divider": {}}]}')],
+                                     "page_id string, parent_block_id string, cursor int, body string")
+    # The joins read written blocks, whose size is known, so that no large table is broadcast for want of one.
+    rows = ops.read_page_blocks(listings)
+    assert [r.root_block_id for r in rows.collect()] == ["b1"]
+    assert "Generate" not in rows._jdf.queryExecution().toString()
