@@ -11,6 +11,8 @@
 4. The words around every chain are fetched from both documents and aligned: between two links of one
    diagonal word by word, between diagonals with one gap at the best place.  The longest stretches in which
    enough words agree are the passages.
+5. A text that repeats itself agrees with another one at many distances.  Chains whose words overlap in both
+   documents are therefore aligned together, and as few passages are kept as hold all the words found.
 """
 
 from __future__ import annotations
@@ -144,6 +146,39 @@ def chain(links: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return chains
 
 
+def overlapping(chains: list[list[tuple[int, int]]], reach: int) -> list[list[list[tuple[int, int]]]]:
+    """Groups of chains that come within ``reach`` words of each other in both documents."""
+    groups: list[list[list[tuple[int, int]]]] = []
+    near: list[tuple[int, int, int, int]] = []
+    for path in sorted(chains):
+        (x, y), (to_x, to_y) = path[0], path[-1]
+        near = [g for g in near if x <= g[1] + reach]
+        for k, (number, end, low, high) in enumerate(near):
+            if y <= high + reach and low <= to_y + reach:
+                groups[number].append(path)
+                near[k] = number, max(end, to_x), min(low, y), max(high, to_y)
+                break
+        else:
+            near.append((len(groups), to_x, y, to_y))
+            groups.append([path])
+    return groups
+
+
+def fewest_passages(found: Sequence[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """As few of the passages (start, stop, other start, other stop, equal words) as hold the words of all."""
+    found = sorted(set(found), key=lambda p: (p[0], -p[1], -p[4], p[2]))
+    kept, reach, k = [], -1, 0
+    while k < len(found):
+        best, begin = found[k], max(reach, found[k][0])
+        while k < len(found) and found[k][0] <= begin:
+            best = max(best, found[k], key=lambda p: p[1])
+            k += 1
+        if best[1] > reach:
+            kept.append(best)
+            reach = best[1]
+    return kept
+
+
 def stretches(equal: np.ndarray, min_words: int, min_equal: float) -> list[tuple[int, int]]:
     """The stretches of at least ``min_words`` of which ``min_equal`` are equal, without overlaps.
 
@@ -223,7 +258,7 @@ def _key(docs: DataFrame) -> Column:
 
 
 def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
-    """Chains of links to earlier documents: id, key, doc_id, other_key, other_id and links."""
+    """Groups of overlapping chains of links to earlier documents: id, key, doc_id, other_key, other_id and chains."""
     size = seed_words(min_words, min_equal)
     fewest = least_seeds(min_words, min_equal)
     whole = min_words - size + 1
@@ -286,7 +321,7 @@ def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
                 rank, at, span, run = (column.to_numpy() for column in batch.columns)
                 yield pack(run.view(np.uint64), rank, at.astype(np.int64), span.astype(np.int64))
 
-    @arrow_udf("array<array<struct<at:int,other:int>>>")
+    @arrow_udf("array<array<array<struct<at:int,other:int>>>>")
     def chains(stretches: pa.Array) -> pa.Array:
         link = pa.struct([("at", pa.int32()), ("other", pa.int32())])
         rows = []
@@ -297,8 +332,9 @@ def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
                 ends |= {(at, other), (to, other_to)}
                 if to - at == other_to - other:
                     ends.update((x, x - at + other) for x in range(at + -at % 16, to, 16))
-            rows.append([[{"at": x, "other": y} for x, y in path] for path in chain(ends) if len(path) > 1])
-        return pa.array(rows, pa.list_(pa.list_(link)))
+            groups = overlapping([path for path in chain(ends) if len(path) > 1], 2 * min_words)
+            rows.append([[[{"at": x, "other": y} for x, y in path] for path in group] for group in groups])
+        return pa.array(rows, pa.list_(pa.list_(pa.list_(link))))
 
     texts = (docs.select(_key(docs).alias("_key"), F.col("text").cast("binary").alias("text"))
              .join(broadcast_if_small(ranks.select("key", "rank")), F.col("_key") == F.col("key")).select("rank", "text"))
@@ -314,7 +350,7 @@ def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
              .select("rank", "other", ends.alias("link")).unionByName(longer.select("rank", "other", ends.alias("link"))))
     seen = F.aggregate("links", F.lit(0), lambda total, x: total + x["to"] - x["at"] + 1)
     found = (links.groupBy("rank", "other").agg(F.collect_list("link").alias("links")).where(seen >= fewest)
-             .select("rank", "other", F.posexplode(chains.asNondeterministic()("links")).alias("number", "links")))
+             .select("rank", "other", F.posexplode(chains.asNondeterministic()("links")).alias("number", "chains")))
     others = ranks.select(F.col("rank").alias("other"), F.col("key").alias("other_key"), F.col("doc_id").alias("other_id"))
     return (found.join(ranks, "rank").join(others, "other").drop("rank", "other")
             .withColumn("id", F.xxhash64("key", "other_key", "number")))
@@ -326,12 +362,13 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0.8
     Columns: doc_id, start, stop, other_id, other_start, other_stop (words from 0, stop excluded),
     equal_words and key, which names the document's row.  A passage has at least ``min_words`` words, of
     which ``min_equal`` agree; A-Z count as a-z.  Null, empty and shorter texts have none.  Repeated rows
-    are one document.
+    are one document.  Words that agree with several places close together are given with one of them.
     """
     chains = written(_chained(docs, min_words, min_equal), "passage-chains")
 
     def wanted(key: str, place: str, side: int) -> DataFrame:
-        first, last = F.col("links")[0][place], F.element_at("links", -1)[place]
+        first = F.array_min(F.transform("chains", lambda path: path[0][place]))
+        last = F.array_max(F.transform("chains", lambda path: F.element_at(path, -1)[place]))
         return chains.select(F.col(key).alias("_key"), F.struct(
             "id", F.lit(side).alias("side"), F.greatest(F.lit(0), first - min_words).alias("start"),
             (last + SEED_WORDS + min_words).alias("stop")).alias("wish"))
@@ -361,18 +398,24 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_equal: float = 0.8
                                                      for s, n in enumerate(("one", "other"))]))
 
     @arrow_udf("array<struct<start:int,stop:int,other_start:int,other_stop:int,equal_words:int>>")
-    def aligned(ones: pa.Array, others: pa.Array, links: pa.Array) -> pa.Array:
+    def aligned(ones: pa.Array, others: pa.Array, chains: pa.Array) -> pa.Array:
         names, rows = ("start", "stop", "other_start", "other_stop", "equal_words"), []
-        for one, other, path in zip(ones, others, links, strict=True):
-            a, b = one["start"].as_py(), other["start"].as_py()
-            places = zip(path.values.field("at").to_pylist(), path.values.field("other").to_pylist(), strict=True)
-            found = align(np.frombuffer(one["words"].as_py(), np.uint32), np.frombuffer(other["words"].as_py(), np.uint32),
-                          [(x - a, y - b) for x, y in places], min_words, min_equal)
-            rows.append([dict(zip(names, (p[0] + a, p[1] + a, p[2] + b, p[3] + b, p[4]), strict=True)) for p in found])
+        for one, other, paths in zip(ones, others, chains, strict=True):
+            sides = [(side["start"].as_py(), np.frombuffer(side["words"].as_py(), np.uint32)) for side in (one, other)]
+            found = []
+            for path in paths.values:
+                places = [path.values.field(name).to_pylist() for name in ("at", "other")]
+                starts = [max(0, at[0] - min_words) for at in places]
+                parts = [words[start - begin:at[-1] + SEED_WORDS + min_words - begin]
+                         for (begin, words), start, at in zip(sides, starts, places, strict=True)]
+                a, b = starts
+                links = [(x - a, y - b) for x, y in zip(*places, strict=True)]
+                found += [(p[0] + a, p[1] + a, p[2] + b, p[3] + b, p[4]) for p in align(*parts, links, min_words, min_equal)]
+            rows.append([dict(zip(names, p, strict=True)) for p in fewest_passages(found)])
         return pa.array(rows, pa.list_(pa.struct([(name, pa.int32()) for name in names])))
 
     return (chains.join(cuts, F.col("id") == F.col("_id"))
-            .select("doc_id", "other_id", "key", F.explode(aligned.asNondeterministic()("one", "other", "links")).alias("p"))
+            .select("doc_id", "other_id", "key", F.explode(aligned.asNondeterministic()("one", "other", "chains")).alias("p"))
             .select("doc_id", "p.start", "p.stop", "other_id", "p.other_start", "p.other_stop", "p.equal_words", "key")
             .distinct())
 

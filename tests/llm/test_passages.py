@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from caudal.llm.passages import align, chain, cut_words, drop_passages, shared_passages
+from caudal.llm.passages import align, chain, cut_words, drop_passages, fewest_passages, overlapping, shared_passages
 
 
 def _words(dice: random.Random, count: int) -> list[str]:
@@ -81,6 +81,30 @@ def test_passage_whose_parts_occur_earlier_elsewhere(spark):
     assert (3, 2, 60, 140) in {(r.doc_id, r.other_id, r.start, r.stop) for r in shared_passages(docs).collect()}
 
 
+def test_texts_that_repeat_themselves_share_few_passages(spark):
+    """Made-up texts of one phrase, over and over: they agree at every distance, which once gave a row for each."""
+    texts = ["red fox " * 150, "red fox " * 300, "new words " + "red fox " * 150]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    held = {1: set(), 2: set()}
+    found = shared_passages(docs).collect()
+    for r in found:
+        assert r.other_id == 0 and r.equal_words >= 0.8 * (r.stop - r.start) >= 40
+        held[r.doc_id] |= set(range(r.start, r.stop))
+    assert len(found) <= (600 + 302) // 50
+    assert held[1] == set(range(600)) and held[2] >= set(range(2, 302))
+
+
+def test_fewest_passages_hold_all_words():
+    found = [(0, 60, 5, 65, 60), (10, 50, 0, 40, 40), (20, 90, 0, 70, 70), (55, 140, 0, 85, 80), (200, 260, 0, 60, 60)]
+    assert fewest_passages(found) == [found[0], found[3], found[4]]
+    assert not fewest_passages([])
+
+
+def test_chains_are_grouped_where_both_documents_overlap():
+    one, near, apart, later = [(0, 0), (9, 9)], [(12, 4), (15, 7)], [(3, 500), (8, 505)], [(400, 2), (409, 11)]
+    assert overlapping([later, apart, near, one], 5) == [[one, near], [apart], [later]]
+
+
 def test_cutting_keeps_the_text_around():
     assert cut_words(b" a b\n\nc d  e", [(1, 3), (2, 4)]) == b" a e"
     assert cut_words(b"a b", [(0, 2)]) == b""
