@@ -9,13 +9,14 @@ leaves long links between dense regions, and gets links back.  A layer is stored
 ``LINKS`` neighbours per node.
 
 Queries are searched in blocks: all of a block walk down the layers together, then keep their best
-``width`` nodes on the lowest one.  The nearest of all shards are measured again in double precision on
-the original vectors and merged.
+``width`` nodes on the lowest one.  Every block meets every shard, but neither is copied for it: tasks read
+both from the written tables.  The nearest of all shards are measured again in double precision on the
+original vectors and merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm.texts import written
 
-SHARD_NODES = 8_192
+SHARD_NODES = 32_768
 QUERY_BLOCK = 1_024
 LINKS = 32
 SHRINK = 16
@@ -48,15 +49,15 @@ def _link(vectors: np.ndarray, links: int) -> np.ndarray:
     if near < 1:
         return table
     backward: list[np.ndarray] = []
-    for start in range(0, count, 1024):
-        rows = np.arange(start, min(start + 1024, count))
+    for start in range(0, count, 256):
+        rows = np.arange(start, min(start + 256, count))
         close = vectors[rows] @ vectors.T
         close[np.arange(len(rows)), rows] = -np.inf
-        found = np.argpartition(-close, near - 1, 1)[:, :near]
+        found = np.argpartition(close, count - near, 1)[:, count - near:]
         score = np.take_along_axis(close, found, 1)
         order = np.argsort(-score, 1, kind="stable")
         found, score = np.take_along_axis(found, order, 1), np.take_along_axis(score, order, 1)
-        between = np.einsum("ijd,ikd->ijk", vectors[found], vectors[found])
+        between = vectors[found] @ vectors[found].transpose(0, 2, 1)
         kept = np.zeros(found.shape, bool)
         for j in range(near):
             hidden = (kept & (between[:, j] > score[:, j, None])).any(1)
@@ -150,13 +151,25 @@ def usable(vector: Column) -> Column:
             & F.exists(vector, lambda x: x != 0))
 
 
-def _matrix(vectors: pd.Series) -> np.ndarray:
-    """Unit rows; scaled by the largest component first, so squares stay finite."""
-    table = np.stack(vectors.to_list()).astype(np.float64)
-    table /= np.abs(table).max(1, keepdims=True)
+def _scaled(table: np.ndarray) -> np.ndarray:
+    """Doubles with a largest component of 1 or -1, so that squares stay finite."""
+    table = table.astype(np.float64)
+    return table / np.abs(table).max(-1, keepdims=True)
+
+
+def _matrix(vectors: Iterable[np.ndarray]) -> np.ndarray:
+    """Unit rows."""
+    table = _scaled(np.stack(list(vectors)))
     return (table / np.linalg.norm(table, axis=1, keepdims=True)).astype(np.float32)
 
 
+def _cosines(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The cosine of each query with each of its row of vectors, in double precision."""
+    queries, others = _scaled(queries), _scaled(others)
+    return (np.einsum("qd,qkd->qk", queries, others)
+            / np.sqrt(np.einsum("qd,qd->q", queries, queries)[:, None] * np.einsum("qkd,qkd->qk", others, others)))
+
+
 def index_vectors(nodes: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """One row per shard: shard, ids and vectors of its nodes, and the layers' nodes and flat neighbour arrays.
 
@@ -174,7 +187,8 @@ def index_vectors(nodes: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     kind = nodes.schema["vector"].dataType.simpleString()
     placed = nodes.select("ids", "vector", "size", F.col("ids")[0].alias("first"),
                           F.pmod(F.xxhash64("vector", F.lit(seed)), F.lit(shards)).alias("shard"))
-    return placed.groupBy("shard", "size").applyInPandas(
+    # Building a graph is much work for few bytes, so every shard is a task of its own.
+    return placed.repartitionByRange(shards, "shard").groupBy("shard", "size").applyInPandas(
         built, f"shard bigint, size int, ids array<array<bigint>>, vectors array<{kind}>, "
                "layers array<array<int>>, neighbours array<array<int>>")
 
@@ -197,38 +211,37 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, width: int = WID
     shards = -(-nodes.count() // shard_nodes) or 1
     index = written(index_vectors(nodes, shards), "ann-index")
 
-    # Every shard meets every block of queries; a block holds about QUERY_BLOCK of them.
     blocks = -(-queries.count() // QUERY_BLOCK) or 1
-    asked = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-             .groupBy("block", "size").agg(F.collect_list("vec_id").alias("query_ids"),
-                                           F.collect_list("vector").alias("query_vectors"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint")))))
+    asked = written(queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+                    .groupBy("block", F.col("size").alias("query_size"))
+                    .agg(F.collect_list("vec_id").alias("query_ids"), F.collect_list("vector").alias("query_vectors")),
+                    "ann-queries")
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, graph, originals = None, None, None
         for batch in batches:
             for row in batch.itertuples(index=False):
-                layers = [(np.asarray(n), np.asarray(x, np.int32).reshape(len(n), -1))
-                          for n, x in zip(row.layers, row.neighbours, strict=True)]
-                graph = Graph(_matrix(pd.Series(list(row.vectors))), layers)
-                asked = list(row.query_vectors)
-                best, score = search_graph(graph, _matrix(pd.Series(asked)), width)
+                if row.size != row.query_size:
+                    continue
+                if at != (row.shard, row.size):
+                    at, originals = (row.shard, row.size), np.stack(list(row.vectors))
+                    graph = Graph(_matrix(row.vectors),
+                                  [(np.asarray(n), np.asarray(x, np.int32).reshape(len(n), -1))
+                                   for n, x in zip(row.layers, row.neighbours, strict=True)])
+                best, score = search_graph(graph, _matrix(row.query_vectors), width)
                 # Rounding may swap near ties, so a few more than k are measured exactly.
                 order = np.argsort(-score, 1, kind="stable")[:, :2 * k + 6]
-                for q, nodes in enumerate(np.take_along_axis(best, order, 1)):
-                    own = np.asarray(asked[q], np.float64)
-                    own = own / np.abs(own).max()
-                    rows = []
-                    for node in nodes[nodes >= 0]:
-                        other = np.asarray(row.vectors[node], np.float64)
-                        other = other / np.abs(other).max()
-                        cosine = float(own @ other / np.sqrt((own @ own) * (other @ other)))
-                        rows += [(-cosine, int(i)) for i in row.ids[node] if i != row.query_ids[q]]
-                    rows = sorted(rows)[:k]
-                    yield pd.DataFrame({"query_id": row.query_ids[q], "vec_id": [i for _, i in rows],
-                                        "score": [-c for c, _ in rows]})
-
-    hits = (asked.join(index, ["shard", "size"])
-            .mapInPandas(found, "query_id bigint, vec_id bigint, score double"))
+                best = np.take_along_axis(best, order, 1)
+                cosines = _cosines(np.stack(list(row.query_vectors)), originals[best])
+                rows = []
+                for own, nodes, near in zip(row.query_ids, best.tolist(), cosines.tolist(), strict=True):
+                    hits = sorted((-c, int(i)) for node, c in zip(nodes, near, strict=True) if node >= 0
+                                  for i in row.ids[node] if i != own)
+                    rows += [(own, i, -c) for c, i in hits[:k]]
+                yield pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
+
+    # A join on the size would copy every block to every shard through a shuffle.
+    hits = index.crossJoin(asked).mapInPandas(found, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (hits.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

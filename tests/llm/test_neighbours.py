@@ -48,3 +48,13 @@ def test_graph_finds_most_neighbours_of_many_vectors():
     nodes, _ = search_graph(build_graph(vectors), vectors[:200])
     best = np.argsort(-(vectors[:200] @ vectors.T), 1)[:, :5]
     assert np.mean([len(set(a) & set(b)) / 5 for a, b in zip(nodes, best, strict=True)]) > 0.9
+
+
+def test_queries_are_not_copied_to_every_shard(spark):
+    """Copies would grow with the number of queries times that of shards; only the hits are shuffled."""
+    dice = np.random.default_rng(1)
+    table = spark.createDataFrame([(i, dice.normal(size=4).tolist(), 0) for i in range(400)], KIND)
+    found = nearest(table, table.where("vec_id % 2 = 0"), shard_nodes=20)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if " hashpartitioning(" in line and "query_id" not in line] == []
+    assert found.count() == 5 * 200
