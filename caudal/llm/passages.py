@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +108,26 @@ def first_places(packed: DataFrame) -> DataFrame:
         matched, "rank bigint, at int, span int, other bigint, other_at int, other_span int")
 
 
+def chain_rising(links: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """The chains of links that all rise in both places: the best link to continue is always the one before."""
+    chains: list[list[tuple[int, int]]] = []
+    path: list[tuple[int, int]] = []
+    reached, top, kept = -np.inf, 0.0, 0
+    for link in links:
+        cost = SKIP_COST * (link[0] + link[1])
+        gain = reached - cost
+        if gain <= 0:
+            if path:
+                chains.append(path[:kept])
+            path, top, gain = [], 0.0, 0.0
+        path.append(link)
+        worth = SEED_WORTH + gain
+        if worth > top:
+            top, kept = worth, len(path)
+        reached = worth + cost
+    return [*chains, path[:kept]] if path else chains
+
+
 def chain(links: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Chains of (place, place in the other document), each rising in both; links are used once at most.
 
@@ -114,6 +135,8 @@ def chain(links: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     proportion to distance, the best is the highest of worth plus place, so a prefix maximum finds it.
     """
     links = sorted(set(links), key=lambda link: (link[0], -link[1]))
+    if all(y < next_y for (_, y), (_, next_y) in pairwise(links)):
+        return chain_rising(links)
     rank = {y: k + 1 for k, y in enumerate(sorted({y for _, y in links}))}
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(rank) + 1)
     worth, before, root = [], [], []
@@ -323,18 +346,28 @@ def _chained(docs: DataFrame, min_words: int, min_equal: float) -> DataFrame:
 
     @arrow_udf("array<array<array<struct<at:int,other:int>>>>")
     def chains(stretches: pa.Array) -> pa.Array:
-        link = pa.struct([("at", pa.int32()), ("other", pa.int32())])
-        rows = []
-        for parts in stretches:
+        columns = [stretches.flatten().field(c).to_pylist() for c in range(4)]
+        stops = np.cumsum(np.diff(stretches.offsets.to_numpy())).tolist()
+        # Where rows, groups and chains end, and the links of all.
+        rows, in_groups, in_chains, found = [0], [0], [0], []
+        for start, stop in pairwise([0, *stops]):
             # Of a stretch, the ends and some places between carry a chain as far as all would.
             ends = set()
-            for at, other, to, other_to in zip(*(parts.values.field(c).to_pylist() for c in range(4)), strict=True):
+            for at, other, to, other_to in zip(*(column[start:stop] for column in columns), strict=True):
                 ends |= {(at, other), (to, other_to)}
                 if to - at == other_to - other:
                     ends.update((x, x - at + other) for x in range(at + -at % 16, to, 16))
-            groups = overlapping([path for path in chain(ends) if len(path) > 1], 2 * min_words)
-            rows.append([[[{"at": x, "other": y} for x, y in path] for path in group] for group in groups])
-        return pa.array(rows, pa.list_(pa.list_(pa.list_(link))))
+            for group in overlapping([path for path in chain(ends) if len(path) > 1], 2 * min_words):
+                for path in group:
+                    found += path
+                    in_chains.append(len(found))
+                in_groups.append(len(in_chains) - 1)
+            rows.append(len(in_groups) - 1)
+        places = [pa.array([link[k] for link in found], pa.int32()) for k in range(2)]
+        nested = pa.StructArray.from_arrays(places, ["at", "other"])
+        for stops in (in_chains, in_groups, rows):
+            nested = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), nested)
+        return nested
 
     texts = (docs.select(_key(docs).alias("_key"), F.col("text").cast("binary").alias("text"))
              .join(broadcast_if_small(ranks.select("key", "rank")), F.col("_key") == F.col("key")).select("rank", "text"))

@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from caudal.llm.passages import align, chain, cut_words, drop_passages, fewest_passages, overlapping, shared_passages
+from caudal.llm.passages import (align, chain, chain_rising, cut_words, drop_passages, fewest_passages, overlapping,
+                                 shared_passages)
 
 
 def _words(dice: random.Random, count: int) -> list[str]:
@@ -108,3 +109,15 @@ def test_chains_are_grouped_where_both_documents_overlap():
 def test_cutting_keeps_the_text_around():
     assert cut_words(b" a b\n\nc d  e", [(1, 3), (2, 4)]) == b" a e"
     assert cut_words(b"a b", [(0, 2)]) == b""
+
+
+def test_links_that_all_rise_give_the_same_chains_as_any():
+    """A link that fits no chain makes the others take the general way."""
+    dice = random.Random(2)
+    for _ in range(300):
+        links, x, y = [], 0, 0
+        for _ in range(dice.randint(1, 12)):
+            x, y = x + dice.choice([1, 16, 40, 60, 100]), y + dice.choice([1, 16, 40, 60, 100])
+            links.append((x, y))
+        alone = (10 ** 6, 0)
+        assert chain_rising(links) == chain(links) == [c for c in chain([*links, alone]) if c != [alone]]
