@@ -1,9 +1,13 @@
 """Language-model scores of documents.
 
 Words are scored in two steps.  A log-bilinear model gives the probability of the next *class* from
-the two classes before it; a class is one of the most frequent words, or "other" for all the rest.
-Within "other", a word's share of the corpus counts decides.  Both are normalised, so every word has
-a proper probability, new ones included.
+the two classes before it.  Each of the most frequent words is a class of its own; all others belong to
+groups of words that occur in like company.  Within a group, a word's share of the corpus counts decides.
+Both are normalised, so every word has a proper probability, new ones included.
+
+Spark sums up the company of a word as a vector: every neighbour adds the fixed random vector of its class
+(random indexing).  Words with near vectors form a group.  Words too rare to be held in memory, and new
+ones, join the group whose words are spelled most like them.
 
 The model holds a vector for each class and, for either place in the context, weights for the
 dimensions.  Their products give two class-by-class matrices, so that the score of class w after u, v is
@@ -21,9 +25,11 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +41,14 @@ SMOOTHING = 0.1
 # Words that every task holds in memory; the counts of the others are joined.
 FREQUENT = 200_000
 CLASSES = 96
+GROUPS = 24
 DIMENSIONS = 24
+# Company of a word: so many words to either side, summed up in so many numbers.
+REACH = 4
+COMPANY = 16
+# Spelling: hashed runs of three bytes, from so many bytes of a word.
+SPELLINGS = 1 << 15
+SPELLED_BYTES = 12
 NOISE = 10.0
 
 
@@ -146,27 +159,74 @@ def frequent_words(counts: DataFrame, limit: int) -> tuple[list[bytes], np.ndarr
     return table.column("word").to_pylist(), table.column("n").to_numpy()
 
 
-class Codes:
-    """Numbers for frequent words (their rank) and the classes of all words; class 0 is "other"."""
+def ranks_of(words: list[bytes], rank: dict[bytes, int]) -> np.ndarray:
+    return np.fromiter(map(rank.get, words, repeat(len(rank))), np.int64, len(words))
 
-    def __init__(self, words: list[bytes], classes: int) -> None:
-        self.rank = {w: k for k, w in enumerate(words)}
-        self.classes = min(classes, len(words) + 1)
 
-    def ranks(self, documents: list[list[bytes]]) -> np.ndarray:
-        """The ranks of all words of some documents; that of the other words is len(rank)."""
-        rank, other = self.rank.get, len(self.rank)
-        return np.fromiter((rank(w, other) for d in documents for w in d), np.int64, sum(map(len, documents)))
+class Spelling:
+    """Places words in groups by their runs of three bytes (naive Bayes)."""
+
+    def __init__(self, words: list[bytes], groups: np.ndarray, count: int) -> None:
+        self.prior = np.log(np.bincount(groups, minlength=count) + SMOOTHING).astype(np.float32)
+        seen = np.zeros(SPELLINGS * count)
+        for at in range(0, len(words), 10_000):
+            for runs in self._runs(words[at:at + 10_000]):
+                seen += np.bincount(runs * count + groups[at:at + 10_000], minlength=len(seen))
+        seen = seen.reshape(SPELLINGS, count) + SMOOTHING
+        self.table = np.log(seen / seen.sum(0)).astype(np.float32)
+        self.table[0] = 0
+
+    @staticmethod
+    def _runs(words: list[bytes]) -> np.ndarray:
+        """The hashed runs around each byte, one row per place in the words; 0 stands behind their ends."""
+        text = np.zeros((SPELLED_BYTES + 2, len(words)), np.int32)
+        text[1:-1] = np.array(words, f"S{SPELLED_BYTES}").view(np.uint8).reshape(len(words), SPELLED_BYTES).T
+        runs = (text[:-2] * 4_099 + text[1:-1] * 257 + text[2:] * 8_191) % (SPELLINGS - 1) + 1
+        return np.where(text[1:-1] > 0, runs, 0)
+
+    def groups(self, words: list[bytes]) -> np.ndarray:
+        found = [np.empty(0, np.int64)]
+        for at in range(0, len(words), 5_000):
+            part = words[at:at + 5_000]
+            total = np.tile(self.prior, (len(part), 1))
+            for runs in self._runs(part):
+                total += self.table.take(runs, 0)
+            found.append(total.argmax(1))
+        return np.concatenate(found)
+
 
-    def triples(self, ranks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Codes:
+    """Numbers for frequent words (their rank) and the classes of all words.
+
+    The first classes are the groups; then follow the words that are classes of their own, by rank.
+    """
+
+    def __init__(self, words: list[bytes], classes: int, groups: np.ndarray, count: int) -> None:
+        self.rank = {w: k for k, w in enumerate(words)}
+        self.own = min(classes - 1, len(words))
+        self.groups, self.classes = count, count + self.own
+        self.by_rank = np.concatenate([np.arange(count, self.classes), groups, [0]])
+        self.spelling = Spelling(words[self.own:], groups, count)
+        self.end = int(self.classes_of([END], self.ranks([END]))[0])
+
+    def ranks(self, words: list[bytes]) -> np.ndarray:
+        """The ranks of some words; that of words not held is len(rank)."""
+        return ranks_of(words, self.rank)
+
+    def classes_of(self, words: list[bytes], ranks: np.ndarray) -> np.ndarray:
+        found = self.by_rank[ranks]
+        rare = np.flatnonzero(ranks == len(self.rank))
+        found[rare] = self.spelling.groups([words[k] for k in rare.tolist()])
+        return found
+
+    def triples(self, words: list[bytes], ranks: np.ndarray, starts: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The classes two before, before and at each word; an end stands before each text."""
-        word = np.where(ranks < self.classes - 1, ranks + 1, 0)
-        end = self.rank.get(END, self.classes) + 1
-        end = end if end < self.classes else 0
+        word = self.classes_of(words, ranks)
         before, before2 = np.roll(word, 1), np.roll(word, 2)
-        before[starts] = before2[starts] = end
+        before[starts] = before2[starts] = self.end
         seconds = starts + 1
-        before2[seconds[seconds < len(word)]] = end
+        before2[seconds[seconds < len(word)]] = self.end
         return before2, before, word
 
 
@@ -174,14 +234,73 @@ def _starts(documents: list[list[bytes]]) -> np.ndarray:
     return np.cumsum([0, *map(len, documents[:-1])])
 
 
-def count_triples(texts: DataFrame, words: list[bytes], classes: int) -> np.ndarray:
-    """How often each class follows each two others, over a table with one binary text column."""
+def company_vectors(texts: DataFrame, words: list[bytes], sizes: np.ndarray, own: int) -> np.ndarray:
+    """One vector for each of ``words``: the mean over its neighbours among the ``own`` most frequent words.
+
+    Those ``own`` words themselves need none; theirs are zero.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(words)
+    # Rare neighbours tell more than frequent ones.
+    signs = np.random.default_rng(0).choice([-1.0, 1.0], (own, COMPANY))
+    marks = np.vstack([signs / np.sqrt(sizes[:own, None] / max(sizes.sum(), 1)), np.zeros(COMPANY)]).copy("F")
+    names = [f"x{k}" for k in range(COMPANY)]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank = {w: k for k, w in enumerate(shared.value)}
+        other = len(rank)
+        total = np.zeros((COMPANY, other))
+        for _, documents in _documents(batches, 0):
+            ranks = ranks_of(list(chain.from_iterable(documents)), rank)
+            starts, lengths = _starts(documents), [len(d) for d in documents]
+            places = np.flatnonzero((ranks >= own) & (ranks < other))
+            left = np.maximum(places - REACH, np.repeat(starts, lengths)[places])
+            right = np.minimum(places + REACH + 1, np.repeat(starts + lengths, lengths)[places])
+            near, grouped = np.minimum(ranks, own), ranks[places]
+            sums = np.zeros(len(ranks) + 1)
+            for mark, company in zip(marks.T, total, strict=True):
+                np.cumsum(mark.take(near), out=sums[1:])
+                company += np.bincount(grouped, sums.take(right) - sums.take(left), other)
+        found = np.flatnonzero(total.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)),
+                                          *(pa.array(x[found].astype(np.float32)) for x in total)], ["rank", *names])
+
+    table = (texts.mapInArrow(summed, "rank int, " + ", ".join(f"{x} float" for x in names))
+             .groupBy("rank").agg(*(F.sum(x).cast("float").alias(x) for x in names)).toArrow())
+    vectors = np.zeros((len(words), COMPANY))
+    vectors[table.column("rank").to_numpy()] = np.stack([table.column(x).to_numpy() for x in names], 1)
+    return vectors / sizes[:, None]
+
+
+def group_words(vectors: np.ndarray, sizes: np.ndarray, count: int, rounds: int = 20) -> np.ndarray:
+    """The group of each word: k-means over the vectors, where a word weighs as much as it occurs."""
+    if not len(vectors):
+        return np.empty(0, np.int64)
+    # Sums from different tasks arrive in any order; rounding keeps their last bits from deciding.
+    vectors = np.round(vectors, 3)
+    dice, far = np.random.default_rng(0), np.full(len(vectors), np.inf)
+    centres = vectors[:1]
+    while len(centres) < count:
+        far = np.minimum(far, ((vectors - centres[-1]) ** 2).sum(1))
+        if not far.any():
+            break
+        centres = np.vstack([centres, vectors[dice.choice(len(vectors), p=far * sizes / (far * sizes).sum())]])
+    for _ in range(rounds):
+        groups = ((centres ** 2).sum(1) - 2 * vectors @ centres.T).argmin(1)
+        mass = np.bincount(groups, sizes, len(centres))
+        sums = np.stack([np.bincount(groups, sizes * x, len(centres)) for x in vectors.T], 1)
+        centres = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1)[:, None], centres)
+    return groups
+
+
+def count_triples(texts: DataFrame, shared: Broadcast[Codes]) -> np.ndarray:
+    """How often each class follows each two others, over a table with one binary text column."""
+    classes = shared.value.classes
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, total = Codes(shared.value, classes), np.zeros(classes ** 3, np.int64)
+        codes, total = shared.value, np.zeros(classes ** 3, np.int64)
         for _, documents in _documents(batches, 0):
-            u, v, w = codes.triples(codes.ranks(documents), _starts(documents))
+            words = list(chain.from_iterable(documents))
+            u, v, w = codes.triples(words, codes.ranks(words), _starts(documents))
             total += np.bincount((u * classes + v) * classes + w, minlength=classes ** 3)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])],
@@ -192,8 +311,29 @@ def count_triples(texts: DataFrame, words: list[bytes], classes: int) -> np.ndar
     return class_counts_table(table.column("triple").to_numpy(), table.column("n").to_numpy(), classes)
 
 
+def group_masses(rare: DataFrame, sizes: np.ndarray, shared: Broadcast[Codes]) -> np.ndarray:
+    """The smoothed number of words in each group, one new word included; ``rare`` has those not held."""
+    codes = shared.value
+    held = codes.by_rank[codes.own:-1]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, total = shared.value, np.zeros((2, shared.value.groups))
+        for batch in batches:
+            groups = codes.spelling.groups(batch.column(0).to_pylist())
+            total += [np.bincount(groups, batch.column(1).to_numpy(), codes.groups),
+                      np.bincount(groups, minlength=codes.groups)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(codes.groups)), *map(pa.array, total.astype(np.int64))],
+                                         ["group", "n", "words"])
+
+    total = np.stack([np.bincount(held, sizes[codes.own:], codes.groups), np.bincount(held, minlength=codes.groups)])
+    for r in (rare.mapInArrow(counted, "group bigint, n bigint, words bigint")
+              .groupBy("group").agg(F.sum("n"), F.sum("words")).collect()):
+        total[:, r[0]] += r[1:]
+    return total[0] + SMOOTHING * (total[1] + 1)
+
+
 def score_documents(docs: DataFrame, held_out: Column, classes: int = CLASSES,
-                    frequent: int = FREQUENT) -> DataFrame:
+                    frequent: int = FREQUENT, groups: int = GROUPS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text) with the base-10 logarithms of its probability.
 
     Columns: doc_id, held_out, n_tokens (words and one end), n_known (found in training texts),
@@ -208,33 +348,38 @@ def score_documents(docs: DataFrame, held_out: Column, classes: int = CLASSES,
     counts = written(count_words(training), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words, sizes = frequent_words(counts, frequent)
-    model = fit_log_bilinear(count_triples(training, words[:classes - 1], classes))
+    rare = (counts.where(F.col("n") < int(sizes[-1])) if len(sizes) else counts).select("word", "n")
+    own = min(classes - 1, len(words))
+    vectors = company_vectors(training, words, sizes, own)[own:]
+    shared_codes = spark.sparkContext.broadcast(
+        Codes(words, classes, group_words(vectors, sizes[own:], groups), groups))
+    model = fit_log_bilinear(count_triples(training, shared_codes))
 
     all_mass = tokens + SMOOTHING * (distinct + 1)
-    others = max(0, distinct - classes + 1)
-    other_mass = int(tokens - sizes[:classes - 1].sum()) + SMOOTHING * (others + 1)
-    shared = spark.sparkContext.broadcast((words, np.log10(np.append(sizes, 1) + SMOOTHING), model))
+    # A word that is a class of its own has no share to take.
+    share = np.append(np.log10(group_masses(rare, sizes, shared_codes)), np.zeros(own))
+    shared = spark.sparkContext.broadcast((np.log10(np.append(sizes, 1) + SMOOTHING), share, model))
     schema = ("doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", held_out boolean, row bigint, word binary, "
               "times bigint, n_tokens bigint, n_known bigint, base double, score double")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, logs, model = shared.value
-        codes, other = Codes(words, classes), len(words)
+        codes, (logs, share, model) = shared_codes.value, shared.value
+        other = len(codes.rank)
         for batch, documents in _documents(batches, 3):
-            ranks, starts = codes.ranks(documents), _starts(documents)
-            u, v, w = codes.triples(ranks, starts)
+            flat = list(chain.from_iterable(documents))
+            ranks, starts = codes.ranks(flat), _starts(documents)
+            u, v, w = codes.triples(flat, ranks, starts)
             rare = ranks == other
             logs_here = np.where(rare, 0.0, logs[ranks])
             base = np.add.reduceat(logs_here - math.log10(all_mass), starts)
             score = np.add.reduceat(model.log_probability(u, v, w) / math.log(10)
-                                    + np.where(w == 0, logs_here - math.log10(other_mass), 0.0), starts)
+                                    + np.where(w < codes.groups, logs_here - share[w], 0.0), starts)
             lengths = np.diff(np.append(starts, len(ranks)))
             known = lengths - np.add.reduceat(rare.astype(np.int64), starts)
             # A document's own row has a word that no text can contain, so that these rows spread.
             rows = [(k, b" %d" % row, 0) for k, row in enumerate(batch.column(2).to_pylist())]
             places = np.flatnonzero(rare)
             owners = np.searchsorted(starts, places, "right") - 1
-            flat = [word for d in documents for word in d]
             rows += [(k, word, n) for (k, word), n in
                      Counter(zip(owners.tolist(), map(flat.__getitem__, places.tolist()), strict=True)).items()]
             of = pa.array([r[0] for r in rows], pa.int64())
@@ -247,7 +392,6 @@ def score_documents(docs: DataFrame, held_out: Column, classes: int = CLASSES,
 
     numbered = texts.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"), "text")
     rows = numbered.mapInArrow(scored, schema)
-    rare = counts.where(F.col("n") < int(sizes[-1])) if len(sizes) else counts
     rare = rare.select(F.col("word").alias("_word"), F.col("n").alias("_n"))
     log = F.col("times") * F.log10(F.coalesce(F.col("_n"), F.lit(0)) + SMOOTHING)
     return (rows.join(rare, F.col("word") == F.col("_word"), "left")

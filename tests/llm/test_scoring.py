@@ -55,6 +55,33 @@ def test_scores_match_a_plain_count(spark, frequent):
     assert sum(r.score for r in held) > 0.97 * sum(r.base_score for r in held)
 
 
+def test_rare_words_are_expected_in_their_own_company(spark):
+    """Two made-up languages; most of their words are no class of their own, and many are not held in memory."""
+    dice = random.Random(3)
+    words = [["".join(dice.choices(letters, k=6)) for _ in range(400)] for letters in ("abcde", "vwxyz")]
+
+    def text(kind: int) -> list[str]:
+        return [dice.choice(("ba", "xy")[kind]) if dice.random() < 0.3 else
+                words[kind][min(int(dice.expovariate(0.01)), 399)] for _ in range(40)]
+
+    texts = [text(i % 2) for i in range(600)]
+    # The last texts come again with every second word from the other language.
+    mixed = [[a if k % 2 else b for k, (a, b) in enumerate(zip(texts[i], texts[i ^ 1], strict=True))]
+             for i in range(500, 600)]
+    single = sorted({w for t in texts[:500] for w in t})
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts + mixed + [[w] for w in single])]
+    found = {r.doc_id: r for r in score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 500, classes=6, frequent=300,
+        groups=8).collect()}
+    pure, mixed = ([found[i] for i in ids] for ids in (range(500, 600), range(600, 700)))
+    assert sum(r.base_score for r in mixed) == pytest.approx(sum(r.base_score for r in pure))
+    tokens = sum(r.n_tokens for r in pure)
+    assert sum(r.score - r.base_score for r in pure) > 0.2 * tokens
+    assert sum(r.score for r in mixed) < sum(r.score for r in pure) - 0.1 * tokens
+    # Texts of one word are some of all texts.
+    assert sum(10 ** found[700 + i].score for i in range(len(single))) < 1
+
+
 def test_without_rows_or_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert not score_documents(docs.limit(0), F.lit(False)).collect()
