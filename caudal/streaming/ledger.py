@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caudal.functions.ledger import is_valid, money, month_of, norm_kind
 from caudal.operators.planning import split_budget
 from caudal.schemas import LEDGER
-from caudal.streaming.store import BATCH, SLOT, RunTable
+from caudal.streaming.store import BATCH, SLOT, RunTable, kept_on_disk
 
 KEYS = ["user_id", "month"]
 ROW_SCHEMA = "tx_id string, user_id string, month string, kind string, amount decimal(18,2), category string"
@@ -49,10 +49,15 @@ def _apply_batch(results: RunTable, view: Callable[[DataFrame], DataFrame]):
     def run(batch: DataFrame, batch_id: int) -> None:
         valid = batch.filter(is_valid()).select("tx_id", "user_id", month_of("ts").alias("month"),
                                                 norm_kind().alias("kind"), "amount", "category")
-        new = stored.write(valid.distinct(), batch_id)
-        touched = new.select(*KEYS).distinct()
-        rows = new.unionByName(stored.earlier(new, batch_id)).drop(BATCH, SLOT)
-        results.write(view(rows.join(touched, KEYS, "left_semi")), batch_id)
+        # Copies are stored as they come: others arrive in later batches anyway, and the view counts each row once.
+        new = stored.write(valid, batch_id)
+        if not stored.runs_before(batch.sparkSession, batch_id):
+            results.write(view(new.drop(BATCH, SLOT).dropna(subset=KEYS)), batch_id)
+            return
+        # All rows of a user lie in one slot.
+        with kept_on_disk(new.groupBy(*KEYS).agg(F.max(SLOT).alias(SLOT))) as touched:
+            rows = new.unionByName(stored.earlier(touched, batch_id)).drop(BATCH, SLOT)
+            results.write(view(rows.join(touched, KEYS, "left_semi")), batch_id)
     return run
 
 

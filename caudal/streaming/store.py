@@ -15,10 +15,13 @@ batch that reads back the rows of its keys opens only their folders, and skips t
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import operator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,16 @@ SLOTS = 64
 BATCH, SLOT, RUN = "_batch", "_slot", "run"
 
 
+@contextlib.contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for several uses within a batch; they take the executors' disks, not their memory."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @dataclass
 class RunTable:
     """``schema`` lists the columns, ``keys`` those that identify a row, ``by`` the string columns with a folder each."""
@@ -54,6 +67,10 @@ class RunTable:
                 live.append((first, last))
         return live
 
+    def runs_before(self, spark: SparkSession, batch_id: int) -> list[tuple[int, int]]:
+        """The runs that hold rows of earlier batches; none for the first batch."""
+        return [run for run in self.runs(spark) if run[0] < batch_id]
+
     def _read(self, spark: SparkSession, runs: list[tuple[int, int]]) -> DataFrame:
         schema = f"{self.schema}, {BATCH} bigint, {SLOT} int, {RUN} string"
         if not runs:
@@ -107,6 +124,10 @@ class RunTable:
 
     def earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows that earlier batches stored in the folders and slots of ``batch`` (see ``slotted``)."""
+        runs = self.runs_before(batch.sparkSession, batch_id)
+        rows = self._read(batch.sparkSession, runs).where(F.col(BATCH) < batch_id)
+        if not runs:
+            return rows.where(F.lit(False))
         # At most SLOTS numbers for each folder that the batch touches.
         touched = batch.groupBy(*self.by).agg(F.collect_set(SLOT).alias(SLOT)).collect()
 
@@ -114,7 +135,5 @@ class RunTable:
             slots = functools.reduce(operator.or_, [F.col(SLOT) == slot for slot in sorted(row[SLOT])])
             return functools.reduce(operator.and_, [F.col(c).eqNullSafe(row[c]) for c in self.by], slots)
 
-        runs = [run for run in self.runs(batch.sparkSession) if run[0] < batch_id]
-        rows = self._read(batch.sparkSession, runs).where(F.col(BATCH) < batch_id)
         wanted = [inside(row) for row in touched if row[SLOT]]
         return rows.where(functools.reduce(operator.or_, wanted) if wanted else F.lit(False))

@@ -66,3 +66,8 @@ def test_a_batch_reads_only_its_months_and_slots(spark, scratch):
     assert earlier.select("_slot").distinct().count() == 1
     assert all("month=2026-02" in name for name in earlier.select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
     assert table.earlier(table.write(first.limit(0), 2), 2).isEmpty()
+
+
+def test_the_first_batch_looks_for_no_earlier_rows(spark, scratch):
+    unread = spark.range(1).select(F.lit("2026-01").alias("month"), F.raise_error(F.lit("was read")).cast("int").alias("_slot"))
+    assert _table(scratch).earlier(unread, 0).isEmpty()

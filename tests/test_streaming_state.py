@@ -5,8 +5,42 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from caudal.schemas import LEDGER
 from caudal.streaming import ledger as ledger_stream
+from caudal.streaming.store import RunTable
+
+
+@pytest.fixture()
+def tables_read(monkeypatch):
+    """How many stored tables each batch reads for its results, by the name of the results' folder."""
+    found: dict[str, list[int]] = {}
+    write = RunTable.write
+
+    def counted(self, rows, batch_id):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").splitlines()
+        found.setdefault(self.path.rsplit("/", 1)[-1], []).append(sum(line.startswith("Relation ") for line in leaves))
+        return write(self, rows, batch_id)
+
+    monkeypatch.setattr(RunTable, "write", counted)
+    return found
+
+
+@pytest.mark.parametrize("stream", ["monthly_balances", "budget_alerts"])
+def test_a_batch_reads_its_new_rows_once(spark, scratch, tables_read, stream):
+    """Made-up arrivals, with a copy and rows that lack their user or time."""
+    at = datetime(2026, 3, 5)
+    files = [[("a", "u1", at), ("a", "u1", at), ("b", None, at), ("c", "u1", None)], [("d", "u1", at), ("a", "u1", at), ("e", None, at)]]
+    for rows in files:
+        full = [(tx, user, "expense", Decimal("2.00"), None, "🎬 Ocio", None, ts, at) for tx, user, ts in rows]
+        spark.createDataFrame(full, LEDGER).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        getattr(ledger_stream, f"start_{stream}")(spark, f"{scratch}/src", f"{scratch}/res", f"{scratch}/ckpt").awaitTermination()
+    got = getattr(ledger_stream, f"read_{stream}")(spark, f"{scratch}/res").collect()
+    values = {"monthly_balances": ("0.00", "4.00", "-4.00"), "budget_alerts": ("wants", "4.00", "0.00", "4.00")}[stream]
+    assert [tuple(map(str, r)) for r in got] == [("u1", "2026-03", *values)]
+    # The first batch has only its own rows; the second also reads the earlier ones.
+    assert tables_read["res"] == [1, 2]
 
 
 def test_late_rows_and_copies_across_restarts(spark, scratch):
