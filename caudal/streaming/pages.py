@@ -15,10 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caudal.operators.pages import render_lines
 from caudal.schemas import KB_BLOCKS
-from caudal.streaming.store import BATCH, SLOT, RunTable
+from caudal.streaming.store import BATCH, SLOT, RunTable, kept_on_disk
 
 # Where a row stands in the order of arrival: the time and name of its file, and its place there.
 ARRIVAL = ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"]
+# What the text of a block depends on, besides its page and id.
+RENDERED = ["parent_block_id", "pos", "kind", "spans"]
 
 
 def _text_table(path: str) -> RunTable:
@@ -33,23 +35,26 @@ def _apply_batch(blocks_table: str, texts: str):
     text_table = _text_table(texts)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        latest = (batch.groupBy("block_id").agg(F.max_by(F.struct(*columns), "_arrival").alias("_r")).select("_r.*"))
-        homes = home_table.write(latest.select("block_id", "page_id"), batch_id)
+        placed = batch.groupBy("block_id").agg(F.max_by("page_id", "_arrival").alias("page_id"))
+        homes = home_table.write(placed, batch_id)
         earlier = (home_table.earlier(homes, batch_id).groupBy("block_id")
                    .agg(F.max_by("page_id", BATCH).alias("_left")))
         left = homes.join(earlier, "block_id").filter("page_id <> _left").select("block_id", F.col("_left").alias("page_id"))
+        latest = (batch.groupBy("block_id").agg(F.max_by(F.struct(*columns), "_arrival").alias("_r")).select("_r.*"))
         rows = latest.withColumn("_gone", F.lit(False)).unionByName(left.withColumn("_gone", F.lit(True)), True)
         new = block_table.write(rows, batch_id)
 
-        touched = new.select("page_id").distinct()
-        versions = new.unionByName(block_table.earlier(new, batch_id).join(touched, "page_id", "left_semi"))
-        current = (versions.drop(SLOT).groupBy("page_id", "block_id")
-                   .agg(F.max_by(F.struct(*[c for c in columns if c not in ("page_id", "block_id")], "_gone"),
-                                 BATCH).alias("_r"))
-                   .select("page_id", "block_id", "_r.*").filter("not _gone"))
-        rendered = touched.join(render_lines(current), "page_id", "left").select(
-            "page_id", F.coalesce("text", F.lit("")).alias("text"))
-        text_table.write(rendered, batch_id)
+        # All blocks of a page lie in one slot.
+        with kept_on_disk(new.groupBy("page_id").agg(F.max(SLOT).alias(SLOT))) as touched:
+            pages = touched.select("page_id")
+            versions = new.unionByName(block_table.earlier(touched, batch_id).join(pages, "page_id", "left_semi"))
+            current = (versions.groupBy("page_id", "block_id").agg(F.max_by(F.struct(*RENDERED, "_gone"), BATCH).alias("_r"))
+                       .select("page_id", "block_id", "_r.*").filter("not _gone"))
+            # Rendering goes through the blocks several times: for lines, for their children, and to match the two.
+            with kept_on_disk(current):
+                rendered = pages.join(render_lines(current), "page_id", "left").select(
+                    "page_id", F.coalesce("text", F.lit("")).alias("text"))
+                text_table.write(rendered, batch_id)
     return run
 
 

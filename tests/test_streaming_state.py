@@ -140,6 +140,28 @@ def test_a_block_that_moves_leaves_its_old_page(spark, scratch):
     assert found == [{"a": "one\ntwo", "b": ""}, {"a": "two", "b": "moved"}, {"a": "back\ntwo", "b": ""}]
 
 
+def test_a_batch_works_out_its_blocks_once(spark, scratch, tables_read):
+    """Made-up edits: a child and a block without a page, a block without text, and a row that comes twice."""
+    from caudal.schemas import KB_BLOCKS, KB_PAGES
+    from caudal.streaming import pages as page_stream
+
+    def block(name: str, page: str | None, parent: str | None, text: str | None) -> tuple:
+        return (name, page, parent, parent or name, 0, "paragraph", [(text, None, None, None)], {})
+
+    pages = spark.createDataFrame([(p, None, 0, p, p, False) for p in "abc"], KB_PAGES)
+    files = [[block("1", "a", None, "one"), block("2", None, "1", "child"), block("3", None, None, "lost"),
+              block("4", "b", None, None)], [block("5", "b", None, "five"), block("5", "b", None, "five")]]
+    found = []
+    for rows in files:
+        spark.createDataFrame(rows, KB_BLOCKS).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        page_stream.start_page_text(spark, f"{scratch}/src", f"{scratch}/blocks", f"{scratch}/texts",
+                                    f"{scratch}/ckpt").awaitTermination()
+        found.append({r.page_id: r.text for r in page_stream.read_page_text(spark, pages, f"{scratch}/texts").collect()})
+    assert found == [{"a": "one\n  - child", "b": "", "c": ""}, {"a": "one\n  - child", "b": "five", "c": ""}]
+    # Texts come from blocks that were read and brought up to date before, not from the stored tables again.
+    assert tables_read["texts"] == [0, 0]
+
+
 def test_late_messages_extend_and_join_sessions(spark, scratch):
     """Made-up arrivals: a pause of exactly half an hour, copies, a late message that joins two sessions, a restart."""
     from caudal.schemas import CHAT_MESSAGES, CHAT_THREADS
