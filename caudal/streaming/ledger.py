Monthly balances store only the columns that they sum (stream_monthly_balances)

Symptom: The balances read each batch's stored rows three times, and wrote and shuffled a category with every row that no balance uses.
Evidence: On 1.11 million ledger rows in three batches, stream_monthly_balances read 10,046,251 rows and shuffled 260 MB, at 646 CPU seconds per GB.
Fix: Balances now keep their own, narrower rows. The repeated reads had gone with the change to the ledger streams just before, which both streams share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 924 -> 837 s, shuffle 2.73 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.54 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 401 -> 273 MB; at 6 GB of input CPU 3082 -> 2434 s, shuffle 17.79 -> 12.19 GB, spill 0.00 -> 0.00 GB, read 23.87 -> 21.41 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 909 -> 786 s, shuffle 2.56 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.42 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 401 -> 284 MB.

@@ -20,7 +20,9 @@ from caudal.schemas import LEDGER
 from caudal.streaming.store import BATCH, SLOT, RunTable, kept_on_disk
 
 KEYS = ["user_id", "month"]
-ROW_SCHEMA = "tx_id string, user_id string, month string, kind string, amount decimal(18,2), category string"
+# The columns of the stored rows: only what the results are made of.
+BALANCE_ROWS = {"tx_id": "string", "user_id": "string", "month": "string", "kind": "string", "amount": "decimal(18,2)"}
+ALERT_ROWS = BALANCE_ROWS | {"category": "string"}
 RESULT_SCHEMA = "user_id string, month string, income decimal(18,2), expenses decimal(18,2), balance decimal(18,2)"
 ALERT_SCHEMA = ("user_id string, month string, "
                 "alerts array<struct<bucket:string,actual:decimal(18,2),target:decimal(18,2),excess:decimal(18,2)>>")
@@ -30,7 +32,7 @@ def balances(rows: DataFrame) -> DataFrame:
     """Income, expenses and balance per user and month of rows (tx_id, user_id, month, kind, amount)."""
     income = F.sum(F.when(F.col("kind") == "income", F.col("amount")).otherwise(F.lit(0)))
     expense = F.sum(F.when(F.col("kind") == "expense", F.col("amount")).otherwise(F.lit(0)))
-    return (rows.drop("category").distinct().groupBy(*KEYS)
+    return (rows.distinct().groupBy(*KEYS)
             .agg(money(income).alias("income"), money(expense).alias("expenses"))
             .withColumn("balance", money(F.col("income") - F.col("expenses"))))
 
@@ -42,13 +44,12 @@ def budget_alerts(rows: DataFrame) -> DataFrame:
     return split_budget(rows.distinct()).groupBy(*KEYS).agg(F.array_sort(F.collect_list(excess)).alias("alerts"))
 
 
-def _apply_batch(results: RunTable, view: Callable[[DataFrame], DataFrame]):
-    stored = RunTable(f"{results.path.rstrip('/')}-rows", ROW_SCHEMA,
-                      ["tx_id", "user_id", "month", "kind", "amount", "category"], "user_id", ("month",))
+def _apply_batch(results: RunTable, columns: dict[str, str], view: Callable[[DataFrame], DataFrame]):
+    stored = RunTable(f"{results.path.rstrip('/')}-rows", ", ".join(f"{name} {kind}" for name, kind in columns.items()),
+                      list(columns), "user_id", ("month",))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.filter(is_valid()).select("tx_id", "user_id", month_of("ts").alias("month"),
-                                                norm_kind().alias("kind"), "amount", "category")
+        valid = batch.filter(is_valid()).withColumns({"month": month_of("ts"), "kind": norm_kind()}).select(*columns)
         # Copies are stored as they come: others arrive in later batches anyway, and the view counts each row once.
         new = stored.write(valid, batch_id)
         if not stored.runs_before(batch.sparkSession, batch_id):
@@ -61,11 +62,12 @@ def _apply_batch(results: RunTable, view: Callable[[DataFrame], DataFrame]):
     return run
 
 
-def _start(spark: SparkSession, source: str, results: RunTable, checkpoint: str,
+def _start(spark: SparkSession, source: str, results: RunTable, checkpoint: str, columns: dict[str, str],
            view: Callable[[DataFrame], DataFrame], files_per_batch: int, available_now: bool) -> StreamingQuery:
     stream = (spark.readStream.schema(LEDGER).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    writer = stream.writeStream.foreachBatch(_apply_batch(results, view)).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.foreachBatch(_apply_batch(results, columns, view))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -84,13 +86,15 @@ def start_monthly_balances(spark: SparkSession, source: str, results: str, check
 
     The valid rows are stored beside the results, in ``<results>-rows``.
     """
-    return _start(spark, source, _balance_table(results), checkpoint, balances, files_per_batch, available_now)
+    return _start(spark, source, _balance_table(results), checkpoint, BALANCE_ROWS, balances, files_per_batch,
+                  available_now)
 
 
 def start_budget_alerts(spark: SparkSession, source: str, results: str, checkpoint: str,
                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the stream of alerts, likewise."""
-    return _start(spark, source, _alert_table(results), checkpoint, budget_alerts, files_per_batch, available_now)
+    return _start(spark, source, _alert_table(results), checkpoint, ALERT_ROWS, budget_alerts, files_per_batch,
+                  available_now)
 
 
 def read_monthly_balances(spark: SparkSession, results: str) -> DataFrame:

@@ -62,6 +62,19 @@ def test_late_rows_and_copies_across_restarts(spark, scratch):
     assert [tuple(r) for r in got] == [("u1", "2026-03", Decimal("4.00"), Decimal("0.00"), Decimal("4.00"))]
 
 
+def test_balances_store_only_what_they_sum(spark, scratch):
+    """Made-up arrivals: a row comes again with another category, and without one."""
+    at = datetime(2026, 3, 5)
+    for category in ["🎬 Ocio", "👕 Ropa", None]:
+        row = ("a", "u1", " Expense ", Decimal("2.00"), None, category, None, at, at)
+        spark.createDataFrame([row], LEDGER).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        ledger_stream.start_monthly_balances(spark, f"{scratch}/src", f"{scratch}/res", f"{scratch}/ckpt").awaitTermination()
+    got = ledger_stream.read_monthly_balances(spark, f"{scratch}/res").collect()
+    assert [tuple(map(str, r)) for r in got] == [("u1", "2026-03", "0.00", "2.00", "-2.00")]
+    stored = spark.read.parquet(f"{scratch}/res-rows/run=0-0").columns
+    assert set(stored) == {"tx_id", "user_id", "month", "kind", "amount", "_batch", "_slot"}
+
+
 def test_history_keeps_last_turns_of_a_busy_conversation(spark, scratch):
     from caudal.schemas import CHAT_MESSAGES
     from caudal.streaming import history
